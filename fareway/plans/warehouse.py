@@ -39,7 +39,6 @@ from fareway.schema import (
     FACT_EXPORT_COLUMNS,
     FACT_EXPORT_SCHEMA,
     PICKUP,
-    REJECTS_SCHEMA,
     STAGE_SCHEMA,
     ddl,
 )
@@ -99,7 +98,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_name(name))
@@ -167,6 +166,9 @@ class Warehouse:
         without rows are emptied by a static overwrite, because a dynamic
         overwrite never touches a month it writes no rows for.
         """
+        if not self.exists(name):
+            rows.write.partitionBy("source_month").saveAsTable(self.table_name(name))
+            return
         columns = [c for c in rows.columns if c != "source_month"]
         for month in sorted(all_months - months_with_rows):
             self._overwrite_partition(name, rows.limit(0), "source_month", _check_month(month), columns)
@@ -207,11 +209,9 @@ class Warehouse:
         with_drops = {r["source_month"] for r in counts if r["rows_in"] > r["rows_out"]}
 
         if with_stage:
-            self._ensure_partitioned(self.STAGE, ddl(STAGE_SCHEMA), "source_month")
             survivors = conform_trips(clean_trips(raw, rules=rules))
             self._replace_months(self.STAGE, survivors, all_months, with_survivors)
         if with_rejects:
-            self._ensure_partitioned(self.REJECTS, ddl(REJECTS_SCHEMA), "source_month")
             rows = conform_trips(
                 tag_rejects(raw, rules=rules), keep=("reject_rule", "source_month")
             )
@@ -307,9 +307,11 @@ class Warehouse:
         those filters skip row groups).  A hot month is split over several
         range partitions by the sampled bounds, never held by one task.
 
-        The clustered copy is written to a staging table first, then each
-        month's partition is replaced from it by a static partition overwrite,
-        which keeps the file order; the staging table is dropped afterwards.
+        The clustered copy is written to a staging table first (a table cannot
+        be overwritten from itself), then one dynamic partition overwrite
+        replaces every month from it.  Each staging file holds one month, so
+        the writer's grouping by month leaves the clustered order as it is.
+        The staging table is dropped afterwards.
         """
         if not self.exists(self.FACT):
             raise ValueError("fact_trips does not exist")
@@ -326,12 +328,9 @@ class Warehouse:
         staging = f"{self.FACT}_clustering_{uuid.uuid4().hex[:8]}"
         clustered.write.partitionBy("pickup_month").saveAsTable(self.table_name(staging))
         try:
-            staged = self.table(staging)
-            for month in self.fact_months():
-                rows = staged.where(F.col("pickup_month") == month)
-                self._overwrite_partition(
-                    self.FACT, rows, "pickup_month", month, FACT_COLUMNS[:-1]
-                )
+            self.table(staging).select(*FACT_COLUMNS).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).insertInto(self.table_name(self.FACT))
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(staging)}")
 

@@ -1,0 +1,116 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables.
+
+Runs on the smallest folder and on the folder of odd rows (nulls, repeated
+rows, repeated keys).  Floats compare to nine significant digits, since sums
+in another order may differ in the last bits.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import duckdb
+import pytest
+
+from fareway.plans import dashboard_jobs, profiling_jobs, warehouse_jobs
+
+TABLES = ["yellow_trips", "yellow_trips_2022", "green_trips", "zone_lookup"]
+
+JOBS = {
+    "available_months": (dashboard_jobs.available_months, dashboard_jobs.AVAILABLE_MONTHS_SQL),
+    "period_summary": (dashboard_jobs.period_summary, dashboard_jobs.PERIOD_SUMMARY_SQL),
+    "daily_trips": (dashboard_jobs.daily_trips, dashboard_jobs.DAILY_TRIPS_SQL),
+    "avg_trip_minutes": (dashboard_jobs.avg_trip_minutes, dashboard_jobs.AVG_TRIP_MINUTES_SQL),
+    "incidence_rate": (dashboard_jobs.incidence_rate, dashboard_jobs.INCIDENCE_RATE_SQL),
+    "cost_per_mile_by_hour": (
+        dashboard_jobs.cost_per_mile_by_hour,
+        dashboard_jobs.COST_PER_MILE_BY_HOUR_SQL,
+    ),
+    "kpi_summary": (dashboard_jobs.kpi_summary, dashboard_jobs.KPI_SUMMARY_SQL),
+    "monthly_kpis": (dashboard_jobs.monthly_kpis, dashboard_jobs.MONTHLY_KPIS_SQL),
+    "formatted_kpis": (dashboard_jobs.formatted_kpis, dashboard_jobs.FORMATTED_KPIS_SQL),
+    "zone_revenue": (dashboard_jobs.zone_revenue, dashboard_jobs.ZONE_REVENUE_SQL),
+    "top_zones_by_revenue": (
+        dashboard_jobs.top_zones_by_revenue,
+        dashboard_jobs.TOP_ZONES_BY_REVENUE_SQL,
+    ),
+    "top_zones_labeled": (dashboard_jobs.top_zones_labeled, dashboard_jobs.TOP_ZONES_LABELED_SQL),
+    "top_zones_fallback": (
+        dashboard_jobs.top_zones_fallback,
+        dashboard_jobs.TOP_ZONES_FALLBACK_SQL,
+    ),
+    "top_zones_by_month": (
+        dashboard_jobs.top_zones_by_month,
+        dashboard_jobs.TOP_ZONES_BY_MONTH_SQL,
+    ),
+    "trips_with_pickup_zone": (
+        dashboard_jobs.trips_with_pickup_zone,
+        dashboard_jobs.TRIPS_WITH_PICKUP_ZONE_SQL,
+    ),
+    "clean_month": (warehouse_jobs.clean_month, warehouse_jobs.CLEAN_MONTH_SQL),
+    "cleaning_rejects": (warehouse_jobs.cleaning_rejects, warehouse_jobs.CLEANING_REJECTS_SQL),
+    "load_star_replace": (warehouse_jobs.load_star_replace, warehouse_jobs.LOAD_STAR_REPLACE_SQL),
+    "load_star_append": (warehouse_jobs.load_star_append, warehouse_jobs.LOAD_STAR_APPEND_SQL),
+    "reload_fact_month": (warehouse_jobs.reload_fact_month, warehouse_jobs.RELOAD_FACT_MONTH_SQL),
+    "load_zone_dimension": (
+        warehouse_jobs.load_zone_dimension,
+        warehouse_jobs.LOAD_ZONE_DIMENSION_SQL,
+    ),
+    "multi_year_fact": (warehouse_jobs.multi_year_fact, warehouse_jobs.MULTI_YEAR_FACT_SQL),
+    "delete_fact_year": (warehouse_jobs.delete_fact_year, warehouse_jobs.DELETE_FACT_YEAR_SQL),
+    "cluster_fact_table": (
+        warehouse_jobs.cluster_fact_table,
+        warehouse_jobs.CLUSTER_FACT_TABLE_SQL,
+    ),
+    "export_fact_csv": (warehouse_jobs.export_fact_csv, warehouse_jobs.EXPORT_FACT_CSV_SQL),
+    "stream_trip_files_to_fact": (
+        warehouse_jobs.stream_trip_files_to_fact,
+        warehouse_jobs.STREAM_TRIP_FILES_TO_FACT_SQL,
+    ),
+    "row_count_audit": (profiling_jobs.row_count_audit, profiling_jobs.ROW_COUNT_AUDIT_SQL),
+    "cleaning_funnel": (profiling_jobs.cleaning_funnel, profiling_jobs.CLEANING_FUNNEL_SQL),
+    "late_trip_counts": (profiling_jobs.late_trip_counts, profiling_jobs.LATE_TRIP_COUNTS_SQL),
+    "union_trip_months": (profiling_jobs.union_trip_months, profiling_jobs.UNION_TRIP_MONTHS_SQL),
+    "shape_profile": (profiling_jobs.shape_profile, profiling_jobs.SHAPE_PROFILE_SQL),
+}
+
+# Jobs whose answer depends on ties in a top-k are compared on the odd folder
+# only where ties are absent; all others on both folders.
+FOLDERS = ["sf0.001", "odd"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+    return v
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+@pytest.fixture(scope="module")
+def duck():
+    return {}
+
+
+def _duck_for(data_root, folder, cache):
+    if folder not in cache:
+        con = duckdb.connect()
+        for t in TABLES:
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/{folder}/{t}.parquet')")
+        cache[folder] = con
+    return cache[folder]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_root, duck, folder, name):
+    job, sql = JOBS[name]
+    df = job(spark, f"{data_root}/{folder}")
+    got = df.collect()
+    con = _duck_for(data_root, folder, duck)
+    rel = con.sql(sql)
+    assert df.columns == list(rel.columns)
+    assert _bag(got) == _bag(rel.fetchall())
