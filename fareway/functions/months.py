@@ -13,6 +13,7 @@ MONTH_PATTERN = re.compile(r"^[0-9]{4}-[0-9]{2}$")
 
 # The month of a monthly trip file: the first 'YYYY-MM' directly before '.parquet'.
 SOURCE_MONTH_REGEX = r"([0-9]{4}-[0-9]{2})\.parquet"
+CALENDAR_MONTH_REGEX = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
 def validate_months(months: Iterable[str] | None) -> list[str] | None:
@@ -62,18 +63,17 @@ def source_month_of(path: Column | str) -> Column:
 
     The file name must carry 'YYYY-MM.parquet' with a calendar month; otherwise
     the query fails with an error naming the file, as a file of unknown month
-    cannot be validated.
+    cannot be validated.  The name is searched once per row: the error branch
+    only runs when the search found nothing.
     """
     path = F.col(path) if isinstance(path, str) else path
     found = F.regexp_extract(path, SOURCE_MONTH_REGEX, 1)
-    month_part = F.substring(found, 6, 2)
-    bad = (found == F.lit("")) | ~month_part.isin([f"{m:02d}" for m in range(1, 13)])
-    return F.when(
-        bad,
+    return F.coalesce(
+        F.when(found.rlike(CALENDAR_MONTH_REGEX), found),
         F.raise_error(
             F.concat(F.lit("cannot infer the month (YYYY-MM.parquet) of trip file: "), path)
         ),
-    ).otherwise(found)
+    )
 
 
 def month_start(month: str) -> Column:

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.months import month_index, month_key_index, month_start
+from fareway.functions.months import month_key, month_start
 from fareway.functions.timecols import MICROS_PER_MINUTE, duration_micros
-from fareway.functions.trips import nan_to_null
 from fareway.schema import DROPOFF, FEE_COLUMNS, PICKUP
 from fareway.sources.trips import with_source_month
 
@@ -69,7 +68,7 @@ def rule_conditions(
             F.col(PICKUP) < month_start(nxt)
         )
     else:
-        in_month = month_index(PICKUP) == month_key_index("source_month")
+        in_month = month_key(PICKUP) == F.col("source_month")
     micros = duration_micros(PICKUP, DROPOFF)
     conditions = [
         ("null_required", _present("passenger_count") & F.col(PICKUP).isNotNull()),
@@ -99,14 +98,14 @@ def _tidy_survivors(df: DataFrame) -> DataFrame:
     """NaN becomes null; null or NaN surcharges become 0."""
     cols = []
     for field in df.schema.fields:
-        name = field.name
-        if name in FEE_COLUMNS:
-            cols.append(F.coalesce(nan_to_null(name), F.lit(0.0)).alias(name))
+        name = f"`{field.name}`"
+        if field.name in FEE_COLUMNS:
+            cols.append(f"coalesce(nanvl({name}, NULL), 0D) AS {name}")
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(nan_to_null(name).alias(name))
+            cols.append(f"nanvl({name}, NULL) AS {name}")
         else:
-            cols.append(F.col(name))
-    return df.select(*cols)
+            cols.append(name)
+    return df.selectExpr(*cols)
 
 
 def clean_trips(

@@ -72,7 +72,6 @@ def fact_rows(clean: DataFrame) -> DataFrame:
     ]
     if missing:
         raise ValueError(f"cleaned trips lack fact columns: {missing}")
-    types = {f.name: f.dataType for f in FACT_SCHEMA.fields}
     cols = []
     for field in FACT_SCHEMA.fields:
         name = field.name
@@ -81,9 +80,9 @@ def fact_rows(clean: DataFrame) -> DataFrame:
         elif name == "pickup_month":
             cols.append(month_key(PICKUP).alias(name))
         elif _FACT_SOURCES[name] in present:
-            cols.append(F.col(_FACT_SOURCES[name]).cast(types[name]).alias(name))
+            cols.append(F.expr(f"CAST(`{_FACT_SOURCES[name]}` AS {field.dataType.simpleString()})").alias(name))
         else:
-            cols.append(F.lit(0.0).cast(types[name]).alias(name))
+            cols.append(F.expr(f"CAST(0 AS {field.dataType.simpleString()})").alias(name))
     return clean.select(*cols)
 
 

@@ -83,8 +83,8 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def _floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, _FLOATING)
+def _floating_columns(df: DataFrame) -> set[str]:
+    return {f.name for f in df.schema.fields if isinstance(f.dataType, _FLOATING)}
 
 
 def missing_profile(
@@ -97,11 +97,12 @@ def missing_profile(
     Null and NaN are counted apart; NaN is 0 for columns that are not floating.
     """
     cols = [c for c in df.columns if c not in exclude]
+    floating = _floating_columns(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(cols):
         c = F.col(f"`{name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        nan = F.count_if(F.isnan(c)) if _floating(df, name) else F.lit(0).cast("bigint")
+        nan = F.count_if(F.isnan(c)) if name in floating else F.lit(0).cast("bigint")
         aggs.append(nan.alias(f"_x{i}"))
     if side is None:
         grouped = df.agg(*aggs).withColumn("side", F.lit(None).cast("string"))

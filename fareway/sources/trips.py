@@ -32,24 +32,53 @@ def cast_known_columns(df: DataFrame) -> DataFrame:
     Unknown columns pass through unchanged; missing ones are not added.
     """
     exprs = []
-    for name in df.columns:
+    for field in df.schema.fields:
+        name = field.name
         target = _RAW_TYPES.get(name)
-        if target is not None and df.schema[name].dataType != target:
-            exprs.append(F.col(name).cast(target).alias(name))
+        if target is not None and field.dataType != target:
+            exprs.append(f"CAST(`{name}` AS {target.simpleString()}) AS `{name}`")
         else:
-            exprs.append(F.col(name))
-    return df.select(*exprs)
+            exprs.append(f"`{name}`")
+    return df.selectExpr(*exprs)
 
 
-def with_source_month(df: DataFrame, expected_month: str | None = None) -> DataFrame:
+# Most distinct trip files whose months are looked up through a broadcast table.
+MAX_BROADCAST_FILES = 100_000
+
+
+def with_source_month(
+    df: DataFrame, expected_month: str | None = None, max_files: int = MAX_BROADCAST_FILES
+) -> DataFrame:
     """Add ``source_month``: the month the delivering file stands for.
 
     An explicit ``expected_month`` wins; otherwise it is read from the
     ``source_file`` name, and a name without 'YYYY-MM.parquet' is an error.
+    Rows that already carry ``source_month`` keep it.
+
+    A file name repeats on every row of its file, so the name is parsed once
+    per distinct file: one aggregate lists the files (reading only that
+    column), the month of each is computed on that short list, and the list,
+    once its size is checked against ``max_files``, is broadcast and joined
+    back.  Streams, and tables with more files than that, parse the name on
+    every row instead.
     """
     if expected_month is not None:
         return df.withColumn("source_month", F.lit(expected_month))
-    return df.withColumn("source_month", source_month_of("source_file"))
+    if "source_month" in df.columns:
+        return df
+    if df.isStreaming:
+        return df.withColumn("source_month", source_month_of("source_file"))
+    files = (
+        df.select("source_file")
+        .distinct()
+        .select(F.col("source_file").alias("_file"), source_month_of("source_file").alias("source_month"))
+    )
+    listed = files.limit(max_files + 1).collect()
+    if len(listed) > max_files:
+        return df.withColumn("source_month", source_month_of("source_file"))
+    lookup = df.sparkSession.createDataFrame(listed, "_file string, source_month string")
+    joined = df.join(F.broadcast(lookup), F.col("source_file") == F.col("_file"), "left")
+    return joined.drop("_file")
 
 
 def _prepare(df: DataFrame, file_path_fallback: bool) -> DataFrame:
@@ -91,12 +120,10 @@ def conform_trips(
     present = set(df.columns)
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    cols.extend(F.col(c) for c in keep if c in present)
-    return df.select(*cols)
+        source = f"`{field.name}`" if field.name in present else "NULL"
+        cols.append(f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    cols.extend(f"`{c}`" for c in keep if c in present)
+    return df.selectExpr(*cols)
 
 
 def union_trip_layouts(frames: Iterable[DataFrame]) -> DataFrame:

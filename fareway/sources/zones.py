@@ -48,7 +48,7 @@ def normalize_zone_lookup(raw: DataFrame) -> DataFrame:
         c = F.col(field.name)
         if isinstance(renamed.schema[field.name].dataType, T.StringType):
             c = F.when(c.isin(MISSING_VALUE_TOKENS), F.lit(None)).otherwise(c)
-        cols.append(c.cast(field.dataType).alias(field.name))
+        cols.append(c.cast(field.dataType.simpleString()).alias(field.name))
     return renamed.select(*cols)
 
 
