@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.months import month_key, source_month_of
+from fareway.functions.months import month_key
 from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, rule_conditions
 from fareway.schema import PICKUP
 from fareway.sources.trips import with_source_month
@@ -145,17 +145,20 @@ def schema_drift(left: DataFrame, right: DataFrame) -> DataFrame:
     ).orderBy("column")
 
 
-def _year_side(left_year: int, right_year: int) -> Column:
-    year = F.substring(source_month_of("source_file"), 1, 4).cast("int")
-    return F.when(year == left_year, F.lit("left")).when(year == right_year, F.lit("right"))
+def file_year(df: DataFrame) -> Column:
+    """Year of the file each row came from (``df`` carries ``source_month``)."""
+    return F.substring("source_month", 1, 4).cast("int")
 
 
 def missing_forms_by_year(df: DataFrame, left_year: int, right_year: int) -> DataFrame:
     """Null and NaN counts of every column, files of one year against another.
 
-    One pass over ``df``; the year is the month of each row's ``source_file``.
+    One pass over ``df``; the year is that of each row's ``source_file``.
     """
-    prof = missing_profile(df, side=_year_side(left_year, right_year))
+    tagged = with_source_month(df)
+    year = file_year(tagged)
+    side = F.when(year == left_year, F.lit("left")).when(year == right_year, F.lit("right"))
+    prof = missing_profile(tagged, side=side, exclude=("source_file", "source_month"))
     left = prof.where(F.col("side") == "left").select(
         "column",
         F.col("rows").alias("left_rows"),
@@ -168,7 +171,7 @@ def missing_forms_by_year(df: DataFrame, left_year: int, right_year: int) -> Dat
         F.col("nulls").alias("right_null"),
         F.col("nans").alias("right_nan"),
     )
-    cols = [c for c in df.columns if c != "source_file"]
+    cols = [c for c in df.columns if c not in ("source_file", "source_month")]
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
     zero = F.lit(0).cast("bigint")
     out = names.join(left, "column", "left").join(right, "column", "left")
@@ -193,19 +196,24 @@ def _form(nulls: Column, nans: Column) -> Column:
     )
 
 
-def compare_layouts(comparison: str, left: DataFrame, right: DataFrame) -> DataFrame:
+def compare_layouts(
+    comparison: str,
+    left: DataFrame,
+    right: DataFrame,
+    exclude: tuple[str, ...] = ("source_file", "source_month"),
+) -> DataFrame:
     """Column-by-column comparison of two groups of trip files.
 
     Rows: comparison label, column, status (both / left_only / right_only),
     each side's rows, nulls, NaNs and missing-value form.
     """
-    lp = missing_profile(left).select(
+    lp = missing_profile(left, exclude=exclude).select(
         "column",
         F.col("rows").alias("left_rows"),
         F.col("nulls").alias("left_null"),
         F.col("nans").alias("left_nan"),
     )
-    rp = missing_profile(right).select(
+    rp = missing_profile(right, exclude=exclude).select(
         "column",
         F.col("rows").alias("right_rows"),
         F.col("nulls").alias("right_null"),

@@ -30,6 +30,16 @@ from fareway.session import shared_dir
 
 REPORT_COLUMNS = "section string, rank int, item string, label string, borough string, value double"
 
+# Report sections, in the order the dashboard shows them.
+SECTIONS = [
+    "period",
+    "daily_trips",
+    "top_zones",
+    "avg_trip_minutes",
+    "incidence_rate",
+    "cost_per_mile_by_hour",
+]
+
 
 def dashboard_cube(fact: DataFrame, months: Iterable[str] | None = None) -> DataFrame:
     """Additive measures per (date, hour, pickup zone) of the selected trips."""
@@ -174,10 +184,31 @@ def dashboard_report(
         F.col("total_revenue").alias("value"),
     )
 
-    return period.unionByName(daily).unionByName(top).unionByName(scalars).unionByName(hourly)
+    report = period.unionByName(daily).unionByName(top).unionByName(scalars).unionByName(hourly)
+    section_order = F.when(F.col("section") == "period", 0)
+    for i, name in enumerate(SECTIONS[1:], start=1):
+        section_order = section_order.when(F.col("section") == name, i)
+    return report.orderBy(section_order, "rank", "item")
 
 
 def _order(*cols):
     from pyspark.sql import Window
 
     return Window.orderBy(*cols)
+
+
+def top_zones(warehouse, months: Iterable[str] | None = None, k: int = TOP_ZONES) -> DataFrame:
+    """The dashboard's top pickup zones from a warehouse, with chart labels.
+
+    Labels come from ``dim_taxi_zone``; only when that table does not exist
+    are placeholder labels used.  Any other failure is raised, not hidden.
+    """
+    from fareway.operators import analytics
+
+    fact = warehouse.fact()
+    zones = warehouse.zones()
+    if zones is None:
+        top = analytics.top_zones_fallback(fact, months, k)
+    else:
+        top = analytics.top_zones_by_revenue(fact, zones, months, k)
+    return analytics.with_zone_label(top)

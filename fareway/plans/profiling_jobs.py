@@ -118,12 +118,12 @@ def schema_comparison(spark: SparkSession, folder: str) -> DataFrame:
     layout, and green 2023 against green 2025, every column's presence, row
     counts and null and NaN counts with the resulting missing-value form."""
     f = TripFolder(spark, folder)
-    green = f.stored(GREEN)
-    year = F.substring(F.regexp_extract("source_file", r"([0-9]{4})-[0-9]{2}\.parquet", 1), 1, 4)
+    green = with_source_month(f.stored(GREEN))
+    year = profiling.file_year(green)
     yellow = profiling.compare_layouts(
         "yellow 2022 vs 2023-2025", f.stored(YELLOW_2022), f.stored(YELLOW)
     )
     greens = profiling.compare_layouts(
-        "green 2023 vs 2025", green.where(year == "2023"), green.where(year == "2025")
+        "green 2023 vs 2025", green.where(year == 2023), green.where(year == 2025)
     )
     return yellow.unionByName(greens).orderBy("comparison", "column")

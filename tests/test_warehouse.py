@@ -137,3 +137,45 @@ def test_jdbc_month_predicates():
         "tpep_pickup_datetime >= TIMESTAMP '2024-12-01 00:00:00' "
         "AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'"
     ]
+
+
+def test_dashboard_falls_back_only_without_zone_table(wh, odd):
+    from fareway.plans.dashboard import top_zones
+
+    wh.load_fact(fact_rows(clean_trips(odd.trips())), "replace")
+    fallback = top_zones(wh, ["2025-01"]).collect()
+    assert fallback and all(r.zone_name == "Zona desconocida" and r.borough == "N/A" for r in fallback)
+    wh.load_zones(odd.zones())
+    labelled = top_zones(wh, ["2025-01"]).collect()
+    assert any(r.zone_name != "Zona desconocida" for r in labelled)
+    assert all(r.zone_label.endswith(f"({r.location_id})") for r in labelled)
+
+
+def _plan(df) -> str:
+    jvm = df.sparkSession._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted"
+    )
+
+
+def test_month_selection_prunes_partitions(wh, odd):
+    from fareway.operators import analytics
+
+    wh.load_fact(fact_rows(clean_trips(odd.trips())), "replace")
+    df = analytics.daily_trips(wh.fact(), ["2025-01", "2025-03"])
+    plan = _plan(df)
+    assert "PartitionFilters: [pickup_month" in plan
+    assert "IN (2025-01,2025-03)" in plan
+
+
+def test_no_python_functions_in_plans(wh, odd):
+    from fareway.operators import analytics
+
+    wh.load_fact(fact_rows(clean_trips(odd.trips())), "replace")
+    for df in (
+        analytics.kpi_summary(wh.fact()),
+        analytics.top_zones_by_month(wh.fact(), odd.zones()),
+        clean_trips(odd.trips()),
+    ):
+        plan = _plan(df)
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
