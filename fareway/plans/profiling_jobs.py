@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareway.operators import profiling
 from fareway.operators.cleaning import cleaning_funnel as _cleaning_funnel
-from fareway.plans.reference_sql import KEEP_SQL, raw_sql, rule_ok
+from fareway.plans.reference_sql import KEEP_SQL, is_nan, raw_sql, rule_ok
 from fareway.sources.folder import GREEN, YELLOW, YELLOW_2022, TripFolder
 from fareway.sources.trips import union_trip_layouts, with_source_month
 
@@ -85,11 +84,91 @@ def schema_drift_yellow(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.schema_drift(f.stored(YELLOW_2022), f.stored(YELLOW))
 
 
+# Stored columns of each layout (source_file aside) and whether they are floating.
+_YELLOW_2022_COLUMNS = [
+    ("VendorID", False), ("tpep_pickup_datetime", False), ("tpep_dropoff_datetime", False),
+    ("passenger_count", False), ("trip_distance", True), ("RatecodeID", True),
+    ("store_and_fwd_flag", False), ("PULocationID", False), ("DOLocationID", False),
+    ("payment_type", False), ("fare_amount", True), ("extra", True), ("mta_tax", True),
+    ("tip_amount", True), ("tolls_amount", True), ("improvement_surcharge", True),
+    ("total_amount", True), ("congestion_surcharge", True), ("airport_fee", True),
+]
+_YELLOW_COLUMNS = [
+    ("VendorID", False), ("tpep_pickup_datetime", False), ("tpep_dropoff_datetime", False),
+    ("passenger_count", True), ("trip_distance", True), ("RatecodeID", True),
+    ("store_and_fwd_flag", False), ("PULocationID", False), ("DOLocationID", False),
+    ("payment_type", False), ("fare_amount", True), ("extra", True), ("mta_tax", True),
+    ("tip_amount", True), ("tolls_amount", True), ("improvement_surcharge", True),
+    ("total_amount", True), ("congestion_surcharge", True), ("Airport_fee", True),
+    ("cbd_congestion_fee", True),
+]
+_GREEN_COLUMNS = [
+    ("VendorID", False), ("lpep_pickup_datetime", False), ("lpep_dropoff_datetime", False),
+    ("store_and_fwd_flag", False), ("RatecodeID", True), ("PULocationID", False),
+    ("DOLocationID", False), ("passenger_count", True), ("trip_distance", True),
+    ("fare_amount", True), ("extra", True), ("mta_tax", True), ("tip_amount", True),
+    ("tolls_amount", True), ("ehail_fee", True), ("improvement_surcharge", True),
+    ("total_amount", True), ("payment_type", True), ("trip_type", True),
+    ("congestion_surcharge", True), ("cbd_congestion_fee", True),
+]
+
+
+def _missing_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for name, floating in columns:
+        q = f'"{name}"'
+        cond = f"{q} IS NULL" + (f" OR {is_nan(q)}" if floating else "")
+        parts.append(f"SELECT '{name}' AS col, count(*) FILTER (WHERE {cond}) AS m FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+SCHEMA_DRIFT_YELLOW_SQL = f"""
+WITH l AS ({_missing_sql('yellow_trips_2022', _YELLOW_2022_COLUMNS)}),
+     r AS ({_missing_sql('yellow_trips', _YELLOW_COLUMNS)})
+SELECT coalesce(l.col, r.col) AS "column",
+       CASE WHEN l.col IS NOT NULL AND r.col IS NOT NULL THEN 'both'
+            WHEN l.col IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS status,
+       l.m AS left_missing, r.m AS right_missing
+FROM l FULL OUTER JOIN r ON l.col = r.col
+ORDER BY 1"""
+
+
 def schema_drift_green_years(spark: SparkSession, folder: str) -> DataFrame:
     """Green trip files of 2023 against those of 2025, null and NaN counted apart."""
     return profiling.missing_forms_by_year(TripFolder(spark, folder).stored(GREEN), 2023, 2025)
 
 
+def _nan_count_sql(q: str, side: str, floating: bool) -> str:
+    return f"count(*) FILTER (WHERE side = '{side}' AND {is_nan(q)})" if floating else "0"
+
+
+def _forms_sql(columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for name, floating in columns:
+        q = f'"{name}"'
+        parts.append(
+            f"SELECT '{name}' AS \"column\", "
+            f"count(*) FILTER (WHERE side = 'l') AS left_rows, "
+            f"count(*) FILTER (WHERE side = 'r') AS right_rows, "
+            f"count(*) FILTER (WHERE side = 'l' AND {q} IS NULL) AS left_null, "
+            f"count(*) FILTER (WHERE side = 'r' AND {q} IS NULL) AS right_null, "
+            f"CAST({_nan_count_sql(q, 'l', floating)} AS BIGINT) AS left_nan, "
+            f"CAST({_nan_count_sql(q, 'r', floating)} AS BIGINT) AS right_nan "
+            f"FROM sided"
+        )
+    return " UNION ALL ".join(parts)
+
+
+SCHEMA_DRIFT_GREEN_YEARS_SQL = f"""
+WITH sided AS (
+  SELECT *, CASE substr(regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}})\\.parquet', 1), 1, 4)
+              WHEN '2023' THEN 'l' WHEN '2025' THEN 'r' END AS side
+  FROM green_trips
+)
+{_forms_sql(_GREEN_COLUMNS)}
+ORDER BY 1"""
+
+
 def shape_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of every trip file across the three trip tables."""
     f = TripFolder(spark, folder)

@@ -420,16 +420,40 @@ def month_range_predicates(months: Iterable[str], column: str = PICKUP) -> list[
 def read_fact_jdbc(
     spark: SparkSession,
     url: str,
-    months: Iterable[str],
+    months: Iterable[str] | None = None,
     table: str = "fact_trips",
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read fact rows of the selected months from a relational table, one
-    partition (and one database range query) per month."""
+    partition (and one database range query) per month.
+
+    Without a selection, every month between the table's first and last pickup
+    is read; the bounds come from one small aggregate query.
+    """
+    props = properties or {}
+    if months is None:
+        bounds = spark.read.jdbc(
+            url,
+            f"(SELECT MIN({PICKUP}) AS lo, MAX({PICKUP}) AS hi FROM {table}) bounds",
+            properties=props,
+        ).first()
+        if bounds is None or bounds["lo"] is None:
+            return spark.createDataFrame([], FACT_EXPORT_SCHEMA)
+        months = months_between(bounds["lo"], bounds["hi"])
     preds = month_range_predicates(months)
     if not preds:
         raise ValueError("select at least one calendar month")
-    df = spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
+    df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return df.select(
         *[F.col(f.name).cast(f.dataType.simpleString()).alias(f.name) for f in FACT_EXPORT_SCHEMA.fields]
     )
+
+
+def months_between(first, last) -> list[str]:
+    """Every 'YYYY-MM' from the month of ``first`` to that of ``last``."""
+    year, mon = first.year, first.month
+    out = []
+    while (year, mon) <= (last.year, last.month):
+        out.append(f"{year:04d}-{mon:02d}")
+        year, mon = (year + 1, 1) if mon == 12 else (year, mon + 1)
+    return out

@@ -73,10 +73,16 @@ JOBS = {
     "late_trip_counts": (profiling_jobs.late_trip_counts, profiling_jobs.LATE_TRIP_COUNTS_SQL),
     "union_trip_months": (profiling_jobs.union_trip_months, profiling_jobs.UNION_TRIP_MONTHS_SQL),
     "shape_profile": (profiling_jobs.shape_profile, profiling_jobs.SHAPE_PROFILE_SQL),
+    "schema_drift_yellow": (
+        profiling_jobs.schema_drift_yellow,
+        profiling_jobs.SCHEMA_DRIFT_YELLOW_SQL,
+    ),
+    "schema_drift_green_years": (
+        profiling_jobs.schema_drift_green_years,
+        profiling_jobs.SCHEMA_DRIFT_GREEN_YEARS_SQL,
+    ),
 }
 
-# Jobs whose answer depends on ties in a top-k are compared on the odd folder
-# only where ties are absent; all others on both folders.
 FOLDERS = ["sf0.001", "odd"]
 
 

@@ -131,6 +131,16 @@ def test_csv_round_trip(spark, scratch, odd):
     assert bag(read_fact_csv(spark, out)) == bag(fact.drop("pickup_month"))
 
 
+def test_months_between():
+    from datetime import datetime
+
+    from fareway.plans.warehouse import months_between
+
+    assert months_between(datetime(2024, 11, 30), datetime(2025, 2, 1)) == [
+        "2024-11", "2024-12", "2025-01", "2025-02"
+    ]
+
+
 def test_jdbc_month_predicates():
     preds = month_range_predicates(["2024-12", "2025-13"])
     assert preds == [
