@@ -246,15 +246,25 @@ class Warehouse:
 
     # -- facts ------------------------------------------------------------
 
-    def load_fact(self, fact: DataFrame, mode: str = "replace") -> None:
+    def load_fact(self, fact: DataFrame, mode: str = "replace", rebalance: bool = False) -> None:
         """Write fact rows to ``fact_trips``, partitioned by ``pickup_month``.
 
         'replace' discards every earlier fact row of any month; 'append' adds
         rows without deduplication (loading a month twice doubles it) and
         creates the table when absent.
+
+        Rows are written by the tasks that cleaned them, with no shuffle: read
+        from monthly files, each task holds one month and writes one file.
+        When every task holds many months (a combined table, say), pass
+        ``rebalance=True``: one shuffle by month lets adaptive execution split
+        a hot month over several tasks and merge small ones, so files come out
+        near the advisory size instead of one per task and month.
         """
         check_load_mode(mode)
-        writer = fact.select(*FACT_COLUMNS).write.partitionBy("pickup_month")
+        rows = fact.select(*FACT_COLUMNS)
+        if rebalance:
+            rows = rows.hint("rebalance", "pickup_month")
+        writer = rows.write.partitionBy("pickup_month")
         if mode == "replace" or not self.exists(self.FACT):
             writer.mode("overwrite").saveAsTable(self.table_name(self.FACT))
         else:

@@ -49,6 +49,12 @@ def test_replace_then_append_doubles_a_month(wh, odd):
         assert n == first[row] * (2 if row[-1] == month else 1)
 
 
+def test_rebalanced_load_keeps_rows(wh, odd):
+    fact = fact_rows(clean_trips(odd.trips()))
+    wh.load_fact(fact, "replace", rebalance=True)
+    assert bag(wh.fact()) == bag(fact)
+
+
 def test_unknown_mode_rejected_before_any_write(wh, odd):
     with pytest.raises(ValueError):
         wh.load_star(clean_trips(odd.trips()), mode="upsert")
