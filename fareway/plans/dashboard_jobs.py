@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareway.functions.months import validate_months
 from fareway.operators import analytics
 from fareway.operators.joins import enrich_pickup_zone
 from fareway.plans.dashboard import dashboard_report as _dashboard_report
@@ -25,6 +26,19 @@ from fareway.sources.folder import TripFolder
 Months = Iterable[str] | None
 
 
+def _fact(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Fact rows of the folder's yellow trips, after checking the month
+    selection, so that a bad selection fails before any Spark job runs."""
+    validate_months(months)
+    return TripFolder(spark, folder).fact()
+
+
+def _fact_and_zones(spark: SparkSession, folder: str, months: Months = None):
+    validate_months(months)
+    f = TripFolder(spark, folder)
+    return f.fact(), f.zones()
+
+
 def available_months(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup months present in the fact rows, for the month filter."""
     return analytics.available_months(TripFolder(spark, folder).fact())
@@ -35,7 +49,7 @@ AVAILABLE_MONTHS_SQL = FACT_CTE + "SELECT DISTINCT pickup_month AS month FROM fa
 
 def period_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """First and last pickup date and trip count of the selected months."""
-    return analytics.period_summary(TripFolder(spark, folder).fact(), months)
+    return analytics.period_summary(_fact(spark, folder, months), months)
 
 
 PERIOD_SUMMARY_SQL = FACT_CTE + """
@@ -47,7 +61,7 @@ FROM fact"""
 
 def daily_trips(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trips per pickup date of the selected months."""
-    return analytics.daily_trips(TripFolder(spark, folder).fact(), months)
+    return analytics.daily_trips(_fact(spark, folder, months), months)
 
 
 DAILY_TRIPS_SQL = FACT_CTE + """
@@ -57,7 +71,7 @@ FROM fact GROUP BY 1 ORDER BY 1"""
 
 def avg_trip_minutes(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Mean trip duration in minutes of the selected months."""
-    return analytics.avg_trip_minutes(TripFolder(spark, folder).fact(), months)
+    return analytics.avg_trip_minutes(_fact(spark, folder, months), months)
 
 
 _MINUTES = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0::DOUBLE"
@@ -67,7 +81,7 @@ AVG_TRIP_MINUTES_SQL = FACT_CTE + f"SELECT avg({_MINUTES}) AS avg_minutes FROM f
 
 def incidence_rate(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Percentage of selected trips that are incidents."""
-    return analytics.incidence_rate(TripFolder(spark, folder).fact(), months)
+    return analytics.incidence_rate(_fact(spark, folder, months), months)
 
 
 _INCIDENT = (
@@ -81,7 +95,7 @@ INCIDENCE_RATE_SQL = FACT_CTE + f"SELECT {_RATE} AS incidence_rate FROM fact"
 
 def cost_per_mile_by_hour(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Mean per-trip cost per mile for each pickup hour."""
-    return analytics.cost_per_mile_by_hour(TripFolder(spark, folder).fact(), months)
+    return analytics.cost_per_mile_by_hour(_fact(spark, folder, months), months)
 
 
 COST_PER_MILE_BY_HOUR_SQL = FACT_CTE + """
@@ -93,7 +107,7 @@ GROUP BY 1 ORDER BY 1"""
 
 def kpi_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Period, trip count, mean duration and incidence rate in one row."""
-    return analytics.kpi_summary(TripFolder(spark, folder).fact(), months)
+    return analytics.kpi_summary(_fact(spark, folder, months), months)
 
 
 KPI_SUMMARY_SQL = FACT_CTE + f"""
@@ -107,7 +121,7 @@ FROM fact"""
 
 def monthly_kpis(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trip count, mean duration and incidence rate of each selected month."""
-    return analytics.monthly_kpis(TripFolder(spark, folder).fact(), months)
+    return analytics.monthly_kpis(_fact(spark, folder, months), months)
 
 
 MONTHLY_KPIS_SQL = FACT_CTE + f"""
@@ -118,7 +132,7 @@ FROM fact GROUP BY 1 ORDER BY 1"""
 
 def formatted_kpis(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trip count, mean duration and incidence rate as display text."""
-    return analytics.formatted_kpis(TripFolder(spark, folder).fact(), months)
+    return analytics.formatted_kpis(_fact(spark, folder, months), months)
 
 
 FORMATTED_KPIS_SQL = FACT_CTE + f"""
@@ -130,8 +144,8 @@ FROM fact"""
 
 def zone_revenue(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Revenue of every pickup zone label group, largest first."""
-    f = TripFolder(spark, folder)
-    return analytics.zone_revenue(f.fact(), f.zones(), months)
+    fact, zones = _fact_and_zones(spark, folder, months)
+    return analytics.zone_revenue(fact, zones, months)
 
 
 _ZONE_GROUPS = """
@@ -147,8 +161,8 @@ ZONE_REVENUE_SQL = FACT_CTE + _ZONE_GROUPS + " ORDER BY total_revenue DESC, loca
 
 def top_zones_by_revenue(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The ten pickup zone label groups with the largest revenue."""
-    f = TripFolder(spark, folder)
-    return analytics.top_zones_by_revenue(f.fact(), f.zones(), months)
+    fact, zones = _fact_and_zones(spark, folder, months)
+    return analytics.top_zones_by_revenue(fact, zones, months)
 
 
 TOP_ZONES_BY_REVENUE_SQL = (
@@ -158,8 +172,8 @@ TOP_ZONES_BY_REVENUE_SQL = (
 
 def top_zones_labeled(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The top ten revenue zones with the chart label 'zone name (id)'."""
-    f = TripFolder(spark, folder)
-    return analytics.with_zone_label(analytics.top_zones_by_revenue(f.fact(), f.zones(), months))
+    fact, zones = _fact_and_zones(spark, folder, months)
+    return analytics.with_zone_label(analytics.top_zones_by_revenue(fact, zones, months))
 
 
 TOP_ZONES_LABELED_SQL = FACT_CTE + f"""
@@ -171,7 +185,7 @@ ORDER BY total_revenue DESC, location_id, zone_name, borough LIMIT 10"""
 def top_zones_fallback(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Top ten pickup zones by revenue with placeholder labels, for when no
     zone dimension exists."""
-    return analytics.top_zones_fallback(TripFolder(spark, folder).fact(), months)
+    return analytics.top_zones_fallback(_fact(spark, folder, months), months)
 
 
 TOP_ZONES_FALLBACK_SQL = FACT_CTE + """
@@ -183,8 +197,8 @@ ORDER BY total_revenue DESC, location_id LIMIT 10"""
 
 def top_zones_by_month(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The ten highest-revenue pickup zone label groups of every month."""
-    f = TripFolder(spark, folder)
-    return analytics.top_zones_by_month(f.fact(), f.zones(), months)
+    fact, zones = _fact_and_zones(spark, folder, months)
+    return analytics.top_zones_by_month(fact, zones, months)
 
 
 TOP_ZONES_BY_MONTH_SQL = FACT_CTE + """
@@ -216,5 +230,5 @@ FROM fact f LEFT JOIN zones z ON z.location_id = f.pulocationid"""
 
 def dashboard_report(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The period summary and the five dashboard questions in one run."""
-    f = TripFolder(spark, folder)
-    return _dashboard_report(f.fact(), f.zones(), months)
+    fact, zones = _fact_and_zones(spark, folder, months)
+    return _dashboard_report(fact, zones, months)

@@ -52,6 +52,11 @@ CLUSTER_KEYS = (PICKUP, "pulocationid", "payment_type_id", "ratecode_id")
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Table option of every partitioned table: an overwrite that writes partitions
+# (``insertInto(..., overwrite=True)``) replaces only the partitions it writes.
+# Stored with the table, because the writer ignores it as a per-write option.
+_DYNAMIC = ("partitionOverwriteMode", "dynamic")
+
 
 def check_load_mode(mode: str) -> str:
     """'replace' or 'append'; anything else is an error raised before any write."""
@@ -123,7 +128,7 @@ class Warehouse:
     def _ensure_partitioned(self, name: str, schema_ddl: str, partition: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema_ddl}) "
-            f"USING parquet PARTITIONED BY ({partition})"
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"
         )
 
     def _overwrite_partition(
@@ -167,13 +172,15 @@ class Warehouse:
         overwrite never touches a month it writes no rows for.
         """
         if not self.exists(name):
-            rows.write.partitionBy("source_month").saveAsTable(self.table_name(name))
+            rows.write.option(*_DYNAMIC).partitionBy("source_month").saveAsTable(
+                self.table_name(name)
+            )
             return
         columns = [c for c in rows.columns if c != "source_month"]
         for month in sorted(all_months - months_with_rows):
             self._overwrite_partition(name, rows.limit(0), "source_month", _check_month(month), columns)
         if months_with_rows:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(
+            rows.write.mode("overwrite").insertInto(
                 self.table_name(name)
             )
 
@@ -264,7 +271,7 @@ class Warehouse:
         rows = fact.select(*FACT_COLUMNS)
         if rebalance:
             rows = rows.hint("rebalance", "pickup_month")
-        writer = rows.write.partitionBy("pickup_month")
+        writer = rows.write.option(*_DYNAMIC).partitionBy("pickup_month")
         if mode == "replace" or not self.exists(self.FACT):
             writer.mode("overwrite").saveAsTable(self.table_name(self.FACT))
         else:
@@ -307,7 +314,9 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.table_name(self.FACT)} DROP IF EXISTS {specs}")
         return months
 
-    def cluster_fact(self, num_partitions: int | None = None) -> None:
+    def cluster_fact(
+        self, num_partitions: int | None = None, months: Iterable[str] | None = None
+    ) -> None:
         """Rewrite ``fact_trips`` so filters on pickup time, pickup zone, payment
         type and rate code skip unrelated data; the rows do not change.
 
@@ -322,10 +331,17 @@ class Warehouse:
         replaces every month from it.  Each staging file holds one month, so
         the writer's grouping by month leaves the clustered order as it is.
         The staging table is dropped afterwards.
+
+        With ``months`` only those partitions are read and rewritten (after a
+        monthly load, say), so the shuffle is the size of the new months, not
+        of the table.
         """
         if not self.exists(self.FACT):
             raise ValueError("fact_trips does not exist")
         fact = self.fact()
+        chosen = validate_months(months)
+        if chosen is not None:
+            fact = fact.where(F.col("pickup_month").isin(chosen))
         keys = ["pickup_month", PICKUP]
         shuffled = (
             fact.repartitionByRange(num_partitions, *keys)
@@ -338,9 +354,9 @@ class Warehouse:
         staging = f"{self.FACT}_clustering_{uuid.uuid4().hex[:8]}"
         clustered.write.partitionBy("pickup_month").saveAsTable(self.table_name(staging))
         try:
-            self.table(staging).select(*FACT_COLUMNS).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).insertInto(self.table_name(self.FACT))
+            self.table(staging).select(*FACT_COLUMNS).write.mode("overwrite").insertInto(
+                self.table_name(self.FACT)
+            )
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(staging)}")
 

@@ -26,6 +26,7 @@ class TripFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._trips: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -35,8 +36,13 @@ class TripFolder:
         return self.spark.read.parquet(self.path(name))
 
     def trips(self, name: str = YELLOW) -> DataFrame:
-        """Raw trips with lower-cased, standard-typed columns and ``source_month``."""
-        return with_source_month(read_trip_table(self.spark, self.path(name)))
+        """Raw trips with lower-cased, standard-typed columns and ``source_month``.
+
+        The file months are looked up once per table and folder object.
+        """
+        if name not in self._trips:
+            self._trips[name] = with_source_month(read_trip_table(self.spark, self.path(name)))
+        return self._trips[name]
 
     def zones(self) -> DataFrame:
         """The zone lookup shaped as ``dim_taxi_zone``."""

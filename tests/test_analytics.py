@@ -127,3 +127,18 @@ def test_zone_join_is_broadcast(spark, data_root):
     f = TripFolder(spark, f"{data_root}/sf0.001")
     plan = enrich_pickup_zone(f.fact(), f.zones())._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_job_rejects_bad_selection_before_any_spark_job(spark, data_root):
+    from fareway.plans import dashboard_jobs
+
+    group = "fareway-bad-selection"
+    spark.sparkContext.setJobGroup(group, "bad month selection")
+    try:
+        for job in (dashboard_jobs.daily_trips, dashboard_jobs.kpi_summary, dashboard_jobs.top_zones_by_revenue):
+            for bad in ([], ["2025/01"]):
+                with pytest.raises(ValueError):
+                    job(spark, f"{data_root}/sf0.001", bad)
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

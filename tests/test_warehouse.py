@@ -98,6 +98,13 @@ def test_cluster_keeps_rows_and_months(wh, odd):
     assert not [t for t in wh.spark.catalog.listTables(wh.database) if "clustering" in t.name]
 
 
+def test_cluster_selected_months_only(wh, odd):
+    fact = fact_rows(clean_trips(odd.trips()))
+    wh.load_fact(fact, "replace")
+    wh.cluster_fact(months=["2025-01", "2025-02"])
+    assert bag(wh.fact()) == bag(fact)
+
+
 def test_stage_rewrite_replaces_month_even_when_empty(wh, spark):
     raw = boundary_trips(spark)
     counts = {r.source_month: (r.rows_in, r.rows_out) for r in wh.stage_clean(raw).collect()}
@@ -195,3 +202,20 @@ def test_no_python_functions_in_plans(wh, odd):
     ):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_restaging_some_months_keeps_the_others(wh, odd):
+    raw = odd.trips()
+    wh.stage_clean(raw)
+    before = bag(wh.stage())
+    wh.stage_clean(raw.where(F.col("source_month") == "2025-01"))
+    assert bag(wh.stage()) == before
+
+
+def test_replace_discards_months_not_reloaded(wh, odd):
+    fact = fact_rows(clean_trips(odd.trips()))
+    wh.load_fact(fact, "replace")
+    only = fact.where(F.col("pickup_month") == "2024-05")
+    wh.load_fact(only, "replace")
+    assert bag(wh.fact()) == bag(only)
+    assert wh.fact_months() == ["2024-05"]
