@@ -58,6 +58,13 @@ def month_key_index(key: Column | str) -> Column:
     return F.substring(key, 1, 4).cast("int") * 12 + F.substring(key, 6, 2).cast("int") - 1
 
 
+def source_month_or_null(path: Column | str) -> Column:
+    """The month a trip file delivers, or null when its name carries none."""
+    path = F.col(path) if isinstance(path, str) else path
+    found = F.regexp_extract(path, SOURCE_MONTH_REGEX, 1)
+    return F.when(found.rlike(CALENDAR_MONTH_REGEX), found)
+
+
 def source_month_of(path: Column | str) -> Column:
     """The month a trip file delivers, read from its name.
 
@@ -67,9 +74,8 @@ def source_month_of(path: Column | str) -> Column:
     only runs when the search found nothing.
     """
     path = F.col(path) if isinstance(path, str) else path
-    found = F.regexp_extract(path, SOURCE_MONTH_REGEX, 1)
     return F.coalesce(
-        F.when(found.rlike(CALENDAR_MONTH_REGEX), found),
+        source_month_or_null(path),
         F.raise_error(
             F.concat(F.lit("cannot infer the month (YYYY-MM.parquet) of trip file: "), path)
         ),

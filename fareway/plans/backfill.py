@@ -53,18 +53,21 @@ class FileMonthSource:
 class TableMonthSource:
     """Months of a combined trip table: month M is the rows whose
     ``source_file`` names M.  The months present are found once, by one
-    aggregate over the file names."""
+    aggregate over the file names; a file name without a month belongs to no
+    month, so it cannot fail the months that have one."""
 
     def __init__(self, raw: DataFrame):
         from fareway.sources.trips import with_source_month
 
-        self.raw = raw if "source_month" in raw.columns else with_source_month(raw)
+        self.raw = with_source_month(raw, strict=False)
         self._present: set[str] | None = None
 
     def __call__(self, month: str) -> DataFrame:
         if self._present is None:
             self._present = {
-                r[0] for r in self.raw.select("source_month").distinct().collect()
+                r[0]
+                for r in self.raw.select("source_month").distinct().collect()
+                if r[0] is not None
             }
         if month not in self._present:
             raise MonthSourceMissing(f"no trip file for {month}")

@@ -178,11 +178,10 @@ class Warehouse:
             return
         columns = [c for c in rows.columns if c != "source_month"]
         for month in sorted(all_months - months_with_rows):
-            self._overwrite_partition(name, rows.limit(0), "source_month", _check_month(month), columns)
+            empty = rows.limit(0)
+            self._overwrite_partition(name, empty, "source_month", _check_month(month), columns)
         if months_with_rows:
-            rows.write.mode("overwrite").insertInto(
-                self.table_name(name)
-            )
+            rows.write.mode("overwrite").insertInto(self.table_name(name))
 
     def stage_clean(
         self,
@@ -196,9 +195,9 @@ class Warehouse:
         A month present in ``raw`` replaces its earlier stage, also when none of
         its rows survive; other months are untouched.  With ``with_rejects`` the
         dropped rows go to ``clean_rejects`` the same way (``with_stage=False``
-        writes only those).  Returns the per-month
-        counts (``source_month, rows_in, rows_out``) from one aggregate pass,
-        which also tells which months have no survivors.
+        writes only those).  Returns the per-month counts (``source_month,
+        rows_in, rows_out``) from one aggregate pass, which also tells which
+        months have no survivors.
         """
         if "source_month" not in raw.columns:
             raw = with_source_month(raw)

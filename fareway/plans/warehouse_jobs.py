@@ -27,7 +27,7 @@ from fareway.plans.reference_sql import (
 from fareway.plans.warehouse import Warehouse, export_fact_csv as _export_fact_csv, read_fact_csv
 from fareway.session import new_work_dir
 from fareway.sources.folder import YELLOW, YELLOW_2022, TripFolder
-from fareway.sources.trips import union_trip_layouts, with_source_month
+from fareway.sources.trips import read_trip_table, union_trip_layouts, with_source_month
 from fareway.streaming.ingest import stream_trip_files_to_fact as _stream_to_fact
 
 
@@ -134,7 +134,8 @@ def backfill_year(spark: SparkSession, folder: str, year: int = BACKFILL_YEAR) -
     one outcome row per month."""
     wh = Warehouse.scratch(spark, "backfill")
     f = TripFolder(spark, folder)
-    return _backfill_year(wh, year, TableMonthSource(f.trips()), zones=f.zones())
+    raw = read_trip_table(spark, f.path(YELLOW))
+    return _backfill_year(wh, year, TableMonthSource(raw), zones=f.zones())
 
 
 def load_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:

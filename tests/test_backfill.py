@@ -74,3 +74,13 @@ def test_file_source_and_corrupt_month(spark, wh, data_root, scratch):
         "2025-01",
         "2025-03",
     ]
+
+
+def test_file_without_month_fails_no_month(spark, wh):
+    from tests.trip_rows import boundary_trips
+
+    good = boundary_trips(spark)
+    bad = boundary_trips(spark, "landing/yellow_tripdata_latest.parquet")
+    out = {r.month: r for r in backfill_year(wh, 2025, TableMonthSource(good.unionByName(bad))).collect()}
+    assert out["2025-01"].status == "loaded" and out["2025-01"].rows == 6
+    assert out["2025-02"].status == "failed"
