@@ -84,3 +84,16 @@ def test_file_without_month_fails_no_month(spark, wh):
     out = {r.month: r for r in backfill_year(wh, 2025, TableMonthSource(good.unionByName(bad))).collect()}
     assert out["2025-01"].status == "loaded" and out["2025-01"].rows == 6
     assert out["2025-02"].status == "failed"
+
+
+def test_month_with_every_row_rejected_counts_as_loaded(spark, wh):
+    from tests.trip_rows import boundary_trips
+
+    good = boundary_trips(spark)
+    rejected = boundary_trips(spark, "landing/yellow_tripdata_2025-02.parquet").withColumn(
+        "fare_amount", F.lit(0.0)
+    )
+    out = {r.month: r for r in backfill_year(wh, 2025, TableMonthSource(good.unionByName(rejected))).collect()}
+    assert out["2025-02"].status == "loaded" and out["2025-02"].rows == 0
+    assert out["2025-01"].rows == 6
+    assert wh.fact().count() == 6
