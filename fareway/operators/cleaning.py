@@ -52,11 +52,17 @@ def _positive(c: str) -> Column:
 
 
 def rule_conditions(
-    df: DataFrame, rules: CleaningRules = DEFAULT_RULES, expected_month: str | None = None
+    df: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    expected_month: str | None = None,
+    null_safe: bool = True,
 ) -> list[tuple[str, Column]]:
     """The cleaning rules as ``(name, condition)`` pairs, in order.
 
-    Each condition is true for a row that passes and never null.  With an
+    Each condition is true for a row that passes.  With ``null_safe`` an
+    unknown result is false (needed to name a failed rule); without it the
+    conditions are plain conjunctions of comparisons, which a filter pushes to
+    the Parquet reader, and a filter drops unknown rows anyway.  With an
     ``expected_month`` the month rule is a pickup range (which Parquet can use
     to skip data); otherwise it compares the pickup month with each row's
     ``source_month``.
@@ -84,6 +90,8 @@ def rule_conditions(
         ),
         ("month", in_month),
     ]
+    if not null_safe:
+        return conditions
     return [(name, F.coalesce(cond, F.lit(False))) for name, cond in conditions]
 
 
@@ -119,7 +127,7 @@ def clean_trips(
     """
     if "source_month" not in raw.columns or expected_month is not None:
         raw = with_source_month(raw, expected_month)
-    conditions = rule_conditions(raw, rules, expected_month)
+    conditions = rule_conditions(raw, rules, expected_month, null_safe=False)
     return _tidy_survivors(raw.where(_passes_all(conditions)))
 
 
