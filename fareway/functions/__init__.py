@@ -7,7 +7,6 @@ and never pass through the session time zone.
 
 from fareway.functions.months import (
     MONTH_PATTERN,
-    month_index,
     month_key,
     month_start,
     months_predicate,
@@ -50,7 +49,6 @@ __all__ = [
     "duration_micros",
     "duration_minutes",
     "incident_flag",
-    "month_index",
     "month_key",
     "month_start",
     "months_predicate",

@@ -46,18 +46,6 @@ def month_key(ts: Column | str) -> Column:
     )
 
 
-def month_index(ts: Column | str) -> Column:
-    """Months since year 0 of a timestamp: equal indexes mean the same calendar month."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.year(ts) * 12 + F.month(ts) - 1
-
-
-def month_key_index(key: Column | str) -> Column:
-    """Months since year 0 of a validated 'YYYY-MM' key."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.substring(key, 1, 4).cast("int") * 12 + F.substring(key, 6, 2).cast("int") - 1
-
-
 def source_month_or_null(path: Column | str) -> Column:
     """The month a trip file delivers, or null when its name carries none."""
     path = F.col(path) if isinstance(path, str) else path

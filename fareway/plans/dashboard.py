@@ -28,8 +28,6 @@ from fareway.operators.joins import DEFAULT_BROADCAST_ROWS
 from fareway.schema import DROPOFF, PICKUP
 from fareway.session import shared_dir
 
-REPORT_COLUMNS = "section string, rank int, item string, label string, borough string, value double"
-
 # Report sections, in the order the dashboard shows them.
 SECTIONS = [
     "period",

@@ -47,7 +47,8 @@ from fareway.sources.trips import conform_trips, with_source_month
 
 LOAD_MODES = ("replace", "append")
 
-# Columns a clustered fact table keeps close together within each month.
+# Columns a clustered fact table keeps close together within each month: files
+# split by the first, rows within a file sorted by the others (then the first).
 CLUSTER_KEYS = (PICKUP, "pulocationid", "payment_type_id", "ratecode_id")
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -347,9 +348,7 @@ class Warehouse:
             if num_partitions
             else fact.repartitionByRange(*keys)
         )
-        clustered = shuffled.sortWithinPartitions(
-            "pickup_month", "pulocationid", "payment_type_id", "ratecode_id", PICKUP
-        )
+        clustered = shuffled.sortWithinPartitions("pickup_month", *CLUSTER_KEYS[1:], PICKUP)
         staging = f"{self.FACT}_clustering_{uuid.uuid4().hex[:8]}"
         clustered.write.partitionBy("pickup_month").saveAsTable(self.table_name(staging))
         try:

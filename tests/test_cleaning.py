@@ -7,7 +7,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fareway.operators.cleaning import clean_trips, cleaning_funnel, tag_rejects
+from fareway.operators.cleaning import (
+    RULE_NAMES,
+    clean_trips,
+    cleaning_funnel,
+    rule_conditions,
+    tag_rejects,
+)
 from fareway.operators.model import fact_rows
 from fareway.sources.trips import with_source_month
 from tests.trip_rows import BOUNDARY_REJECTS, boundary_trips
@@ -31,6 +37,11 @@ def test_rejects_name_first_failed_rule(spark):
     assert math.isnan(nan_row.trip_distance)
 
 
+def test_rules_apply_in_order(spark):
+    raw = with_source_month(boundary_trips(spark))
+    assert [name for name, _ in rule_conditions(raw)] == RULE_NAMES
+
+
 def test_expected_month_beats_file_name(spark):
     raw = boundary_trips(spark, "landing/yellow_tripdata_2024-12.parquet")
     by_name = {r.vendorid for r in clean_trips(raw).collect()}

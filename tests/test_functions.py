@@ -79,6 +79,12 @@ def test_time_functions_ignore_session_zone(spark):
         assert row.t == datetime(2025, 3, 9, 2, 30, 0)
         assert row.m == pytest.approx(60.5 / 60)
         assert row.k == "2025-03"
+        # Across the spring-forward gap the wall-clock duration still counts.
+        gap = spark.createDataFrame(
+            [(datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 9, 3, 30))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert gap.select(duration_minutes("a", "b").alias("m")).first().m == 120.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
