@@ -278,7 +278,11 @@ class Warehouse:
             writer.mode("append").saveAsTable(self.table_name(self.FACT))
 
     def load_star(
-        self, clean: DataFrame, mode: str = "replace", create_dimensions: bool = True
+        self,
+        clean: DataFrame,
+        mode: str = "replace",
+        create_dimensions: bool = True,
+        rebalance: bool = False,
     ) -> None:
         """Load cleaned trips as fact rows, writing the static dimensions first.
 
@@ -287,7 +291,7 @@ class Warehouse:
         check_load_mode(mode)
         if create_dimensions:
             self.write_static_dimensions()
-        self.load_fact(fact_rows(clean), mode)
+        self.load_fact(fact_rows(clean), mode, rebalance=rebalance)
 
     def reload_month(self, fact: DataFrame, month: str) -> None:
         """Make ``fact``'s rows of ``month`` the only rows of that month.
