@@ -1,4 +1,5 @@
-"""Command-line entry: ``spark-submit -m fareway <command> ...`` or ``python -m fareway``.
+"""Command-line entry: ``spark-submit --py-files fareway.zip fareway/__main__.py <command>``
+or ``python -m fareway <command>``.
 
 Commands work on a warehouse database (``--database``, optional ``--location``):
 
