@@ -261,3 +261,39 @@ def top_zones_by_month(
     return ranked.select(
         "month", "rank", "location_id", "zone_name", "borough", "total_revenue"
     ).orderBy("month", "rank")
+
+
+def payment_type_summary(
+    fact: DataFrame, payment_types: DataFrame, months: Iterable[str] | None = None
+) -> DataFrame:
+    """Trips, revenue and mean tip per payment type, with its description.
+
+    Aggregated per code first, then joined to the dimension (broadcast once its
+    size is checked); codes without a description keep a null one.
+    """
+    sel = select_months(fact, months)
+    by_code = sel.groupBy("payment_type_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg("tip_amount").alias("avg_tip"),
+    )
+    labelled = by_code.join(broadcast_if_small(payment_types), "payment_type_id", "left")
+    return labelled.select(
+        "payment_type_id", "payment_description", "trips", "total_revenue", "avg_tip"
+    ).orderBy("payment_type_id")
+
+
+def ratecode_summary(
+    fact: DataFrame, ratecodes: DataFrame, months: Iterable[str] | None = None
+) -> DataFrame:
+    """Trips, revenue and mean distance per rate code, with its description."""
+    sel = select_months(fact, months)
+    by_code = sel.groupBy("ratecode_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+    labelled = by_code.join(broadcast_if_small(ratecodes), "ratecode_id", "left")
+    return labelled.select(
+        "ratecode_id", "ratecode_description", "trips", "total_revenue", "avg_distance"
+    ).orderBy(F.asc_nulls_first("ratecode_id"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareway.functions.months import validate_months
 from fareway.operators import analytics
 from fareway.operators.joins import enrich_pickup_zone
+from fareway.operators.model import PAYMENT_TYPES, RATE_CODES, payment_type_dim, ratecode_dim
 from fareway.plans.dashboard import dashboard_report as _dashboard_report
 from fareway.plans.reference_sql import FACT_CTE
 from fareway.sources.folder import TripFolder
@@ -232,3 +233,39 @@ def dashboard_report(spark: SparkSession, folder: str, months: Months = None) ->
     """The period summary and the five dashboard questions in one run."""
     fact, zones = _fact_and_zones(spark, folder, months)
     return _dashboard_report(fact, zones, months)
+
+
+def payment_type_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Trips, revenue and mean tip per payment type, labelled from dim_payment_type."""
+    return analytics.payment_type_summary(
+        _fact(spark, folder, months), payment_type_dim(spark), months
+    )
+
+
+_PAYMENT_VALUES = ", ".join(f"({code}, '{text}')" for code, text in PAYMENT_TYPES)
+
+PAYMENT_TYPE_SUMMARY_SQL = FACT_CTE.rstrip("\n") + f""",
+payments(payment_type_id, payment_description) AS (VALUES {_PAYMENT_VALUES})
+SELECT f.payment_type_id, p.payment_description, f.trips, f.total_revenue, f.avg_tip
+FROM (SELECT payment_type_id, count(*) AS trips, sum(total_amount) AS total_revenue,
+             avg(tip_amount) AS avg_tip
+      FROM fact GROUP BY payment_type_id) f
+LEFT JOIN payments p ON p.payment_type_id = f.payment_type_id
+ORDER BY 1"""
+
+
+def ratecode_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Trips, revenue and mean distance per rate code, labelled from dim_ratecode."""
+    return analytics.ratecode_summary(_fact(spark, folder, months), ratecode_dim(spark), months)
+
+
+_RATE_VALUES = ", ".join(f"({code!r}::DOUBLE, '{text}')" for code, text in RATE_CODES)
+
+RATECODE_SUMMARY_SQL = FACT_CTE.rstrip("\n") + f""",
+rates(ratecode_id, ratecode_description) AS (VALUES {_RATE_VALUES})
+SELECT f.ratecode_id, r.ratecode_description, f.trips, f.total_revenue, f.avg_distance
+FROM (SELECT ratecode_id, count(*) AS trips, sum(total_amount) AS total_revenue,
+             avg(trip_distance) AS avg_distance
+      FROM fact GROUP BY ratecode_id) f
+LEFT JOIN rates r ON r.ratecode_id = f.ratecode_id
+ORDER BY 1 NULLS FIRST"""

@@ -48,6 +48,11 @@ JOBS = {
         dashboard_jobs.trips_with_pickup_zone,
         dashboard_jobs.TRIPS_WITH_PICKUP_ZONE_SQL,
     ),
+    "payment_type_summary": (
+        dashboard_jobs.payment_type_summary,
+        dashboard_jobs.PAYMENT_TYPE_SUMMARY_SQL,
+    ),
+    "ratecode_summary": (dashboard_jobs.ratecode_summary, dashboard_jobs.RATECODE_SUMMARY_SQL),
     "clean_month": (warehouse_jobs.clean_month, warehouse_jobs.CLEAN_MONTH_SQL),
     "cleaning_rejects": (warehouse_jobs.cleaning_rejects, warehouse_jobs.CLEANING_REJECTS_SQL),
     "load_star_replace": (warehouse_jobs.load_star_replace, warehouse_jobs.LOAD_STAR_REPLACE_SQL),
