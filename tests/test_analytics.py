@@ -142,3 +142,14 @@ def test_job_rejects_bad_selection_before_any_spark_job(spark, data_root):
         assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
+    f = TripFolder(spark, f"{data_root}/odd")
+    fact, zones = f.fact(), f.zones()
+    small = sorted(tuple(r) for r in analytics.zone_revenue(fact, zones).collect())
+    big = sorted(tuple(r) for r in analytics.zone_revenue(fact, zones, max_broadcast_rows=2).collect())
+    assert [r[:3] for r in small] == [r[:3] for r in big]
+    assert [r[3] for r in small] == pytest.approx([r[3] for r in big])
+    joined = enrich_pickup_zone(fact, zones, max_broadcast_rows=2)
+    assert joined.count() == enrich_pickup_zone(fact, zones).count()
