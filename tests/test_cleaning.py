@@ -50,6 +50,12 @@ def test_expected_month_beats_file_name(spark):
     assert explicit == {1, 2, 3, 4, 5, 6}
 
 
+def test_bad_expected_month_is_rejected(spark):
+    for bad in ("2025-13", "2025-1", "January"):
+        with pytest.raises(ValueError):
+            clean_trips(boundary_trips(spark), expected_month=bad)
+
+
 def test_file_without_month_is_an_error(spark):
     raw = boundary_trips(spark, "landing/yellow_tripdata_latest.parquet")
     with pytest.raises(Exception, match="cannot infer the month"):
