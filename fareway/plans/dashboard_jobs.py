@@ -21,7 +21,7 @@ from fareway.operators import analytics
 from fareway.operators.joins import enrich_pickup_zone
 from fareway.operators.model import PAYMENT_TYPES, RATE_CODES, payment_type_dim, ratecode_dim
 from fareway.plans.dashboard import dashboard_report as _dashboard_report
-from fareway.plans.reference_sql import FACT_CTE
+from fareway.plans.result_sql import FACT_CTE
 from fareway.sources.folder import TripFolder
 
 Months = Iterable[str] | None

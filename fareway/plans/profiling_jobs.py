@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareway.operators import profiling
 from fareway.operators.cleaning import cleaning_funnel as _cleaning_funnel
-from fareway.plans.reference_sql import KEEP_SQL, is_nan, raw_sql, rule_ok
+from fareway.plans.result_sql import KEEP_SQL, is_nan, raw_sql, rule_ok
 from fareway.sources.folder import GREEN, YELLOW, YELLOW_2022, TripFolder
 from fareway.sources.trips import union_trip_layouts, with_source_month
 

@@ -1,9 +1,9 @@
 """Builders of plain-SQL statements of the cleaning, fact and zone rules.
 
-The jobs' reference SQL constants are assembled from these pieces.  They are
-written for DuckDB over the raw tables registered as views under their
-dataset names, and state each result independently of the Spark code, for
-comparison in tests.
+The SQL statement of each job's result is assembled from these pieces.  The
+statements are written for DuckDB over the raw tables registered as views
+under their dataset names, and state each result independently of the Spark
+code, for comparison in tests.
 """
 
 from __future__ import annotations

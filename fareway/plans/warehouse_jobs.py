@@ -14,7 +14,7 @@ from fareway.operators.cleaning import clean_trips
 from fareway.operators.model import fact_rows
 from fareway.plans.backfill import TableMonthSource
 from fareway.plans.backfill import backfill_year as _backfill_year
-from fareway.plans.reference_sql import (
+from fareway.plans.result_sql import (
     FACT_CTE,
     KEEP_SQL,
     RULES_SQL,

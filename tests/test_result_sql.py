@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against the SQL statement of its result, run by DuckDB over the same tables.
 
 Runs on the smallest folder and on the folder of odd rows (nulls, repeated
 rows, repeated keys).  Floats compare to nine significant digits, since sums
@@ -117,7 +117,7 @@ def _duck_for(data_root, folder, cache):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, duck, folder, name):
+def test_job_matches_result_sql(spark, data_root, duck, folder, name):
     job, sql = JOBS[name]
     df = job(spark, f"{data_root}/{folder}")
     got = df.collect()
