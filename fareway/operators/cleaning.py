@@ -69,7 +69,9 @@ def rule_conditions(
     """
     if expected_month is not None:
         if not MONTH_PATTERN.match(expected_month) or not 1 <= int(expected_month[5:7]) <= 12:
-            raise ValueError(f"expected month must be a calendar month 'YYYY-MM': {expected_month!r}")
+            raise ValueError(
+                f"expected month must be a calendar month 'YYYY-MM': {expected_month!r}"
+            )
         year, mon = int(expected_month[:4]), int(expected_month[5:7])
         nxt = f"{year + 1:04d}-01" if mon == 12 else f"{year:04d}-{mon + 1:02d}"
         in_month = (F.col(PICKUP) >= month_start(expected_month)) & (

@@ -80,7 +80,8 @@ def fact_rows(clean: DataFrame) -> DataFrame:
         elif name == "pickup_month":
             cols.append(month_key(PICKUP).alias(name))
         elif _FACT_SOURCES[name] in present:
-            cols.append(F.expr(f"CAST(`{_FACT_SOURCES[name]}` AS {field.dataType.simpleString()})").alias(name))
+            source = _FACT_SOURCES[name]
+            cols.append(F.expr(f"CAST(`{source}` AS {field.dataType.simpleString()})").alias(name))
         else:
             cols.append(F.expr(f"CAST(0 AS {field.dataType.simpleString()})").alias(name))
     return clean.select(*cols)

@@ -112,7 +112,14 @@ def dashboard_report(
                 ),
             )
         )
-    ).select(F.lit("period").alias("section"), "rank", "item", "label", null_str.alias("borough"), "value")
+    ).select(
+        F.lit("period").alias("section"),
+        "rank",
+        "item",
+        "label",
+        null_str.alias("borough"),
+        "value",
+    )
 
     scalars = totals.select(
         F.inline(
@@ -129,7 +136,14 @@ def dashboard_report(
                 ),
             )
         )
-    ).select("section", F.lit(1).alias("rank"), "item", null_str.alias("label"), null_str.alias("borough"), "value")
+    ).select(
+        "section",
+        F.lit(1).alias("rank"),
+        "item",
+        null_str.alias("label"),
+        null_str.alias("borough"),
+        "value",
+    )
 
     daily = (
         cube.groupBy("date")

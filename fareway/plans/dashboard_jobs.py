@@ -75,7 +75,9 @@ def avg_trip_minutes(spark: SparkSession, folder: str, months: Months = None) ->
     return analytics.avg_trip_minutes(_fact(spark, folder, months), months)
 
 
-_MINUTES = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0::DOUBLE"
+_MINUTES = (
+    "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0::DOUBLE"
+)
 
 AVG_TRIP_MINUTES_SQL = FACT_CTE + f"SELECT avg({_MINUTES}) AS avg_minutes FROM fact"
 
@@ -167,7 +169,9 @@ def top_zones_by_revenue(spark: SparkSession, folder: str, months: Months = None
 
 
 TOP_ZONES_BY_REVENUE_SQL = (
-    FACT_CTE + _ZONE_GROUPS + " ORDER BY total_revenue DESC, location_id, zone_name, borough LIMIT 10"
+    FACT_CTE
+    + _ZONE_GROUPS
+    + " ORDER BY total_revenue DESC, location_id, zone_name, borough LIMIT 10"
 )
 
 

@@ -31,7 +31,8 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 CLEANING_FUNNEL_SQL = (
     "SELECT source_month, count(*) AS rows_raw, "
     + ", ".join(
-        f"count(*) FILTER (WHERE {' AND '.join(rule_ok(j) for j in range(i + 1))}) AS after_f{i + 1}"
+        f"count(*) FILTER (WHERE {' AND '.join(rule_ok(j) for j in range(i + 1))}) "
+        f"AS after_f{i + 1}"
         for i in range(6)
     )
     + f" FROM ({raw_sql('yellow_trips')}) raw GROUP BY 1 ORDER BY 1"

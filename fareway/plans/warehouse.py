@@ -473,7 +473,10 @@ def read_fact_jdbc(
         raise ValueError("select at least one calendar month")
     df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return df.select(
-        *[F.col(f.name).cast(f.dataType.simpleString()).alias(f.name) for f in FACT_EXPORT_SCHEMA.fields]
+        *[
+            F.col(f.name).cast(f.dataType.simpleString()).alias(f.name)
+            for f in FACT_EXPORT_SCHEMA.fields
+        ]
     )
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from fareway.operators.model import fact_rows
@@ -30,12 +31,13 @@ def trip_file_stream(
     landing: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Raw trips of the files arriving in ``landing``, as a streaming DataFrame.
 
-    The schema is taken from the files already present (one layout per
-    stream).  Rows without a ``source_file`` column are tagged with the path
-    of their file.
+    One layout per stream: ``schema`` gives it, or it is taken from the files
+    already present.  Rows without a ``source_file`` column are tagged with the
+    path of their file.
     """
     batch = spark.read
     stream = spark.readStream.format("parquet")
@@ -44,7 +46,8 @@ def trip_file_stream(
         stream = stream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = batch.parquet(landing).schema
+    if schema is None:
+        schema = batch.parquet(landing).schema
     raw = lowercase_columns(stream.schema(schema).load(landing))
     if "source_file" not in raw.columns:
         raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
@@ -61,6 +64,7 @@ def start_fact_stream(
     rules: CleaningRules = DEFAULT_RULES,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Start the ingest query.
 
@@ -68,7 +72,7 @@ def start_fact_stream(
     scheduled incremental load); otherwise it keeps polling the landing
     folder every ``processing_time``.
     """
-    raw = trip_file_stream(spark, landing, file_glob, max_files_per_trigger)
+    raw = trip_file_stream(spark, landing, file_glob, max_files_per_trigger, schema)
     fact = fact_rows(clean_trips(raw, rules=rules))
     writer = (
         fact.writeStream.format("parquet")
@@ -92,10 +96,18 @@ def stream_trip_files_to_fact(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Load every file that has landed so far, then return the whole fact table."""
     query = start_fact_stream(
-        spark, landing, fact_path, checkpoint, file_glob, max_files_per_trigger, rules
+        spark,
+        landing,
+        fact_path,
+        checkpoint,
+        file_glob,
+        max_files_per_trigger,
+        rules,
+        schema=schema,
     )
     query.awaitTermination()
     if query.exception() is not None:
