@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.labels import (
@@ -23,7 +23,13 @@ from fareway.functions.labels import (
 )
 from fareway.functions.timecols import duration_minutes, pickup_date, pickup_hour
 from fareway.functions.trips import cost_per_mile, incident_flag
-from fareway.operators.analytics import TOP_ZONES, _label_zone_revenue, select_months
+from fareway.operators.analytics import (
+    TOP_ZONES,
+    _label_zone_revenue,
+    _revenue_order,
+    select_months,
+    top_k,
+)
 from fareway.operators.joins import DEFAULT_BROADCAST_ROWS
 from fareway.schema import DROPOFF, PICKUP
 from fareway.session import shared_dir
@@ -60,118 +66,39 @@ def dashboard_cube(fact: DataFrame, months: Iterable[str] | None = None) -> Data
     )
 
 
-def dashboard_report(
+def dashboard_sections(
     fact: DataFrame,
     zones: DataFrame | None,
     months: Iterable[str] | None = None,
     k: int = TOP_ZONES,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """The period summary and the five questions as one long table.
-
-    Sections: ``period`` (first and last date, trip count), ``daily_trips``,
-    ``top_zones`` (with placeholder labels when ``zones`` is None),
-    ``avg_trip_minutes``, ``incidence_rate`` and ``cost_per_mile_by_hour``.
-    Columns: section, rank (position in a ranked section: top zones 1 to k,
-    hours 1 to 24; daily rows sort by their ISO date), item (date, hour, zone
-    id or figure name), label (display text), borough, value.
+) -> dict[str, DataFrame]:
+    """Every dashboard answer as its own DataFrame, all from one checkpointed cube.
+
+    Keys and columns follow the single-question functions:
+    ``period`` (min_date, max_date, total_trips), ``daily_trips`` (date,
+    trips), ``top_zones`` (location_id, zone_name, borough, total_revenue,
+    zone_label; placeholder labels when ``zones`` is None),
+    ``avg_trip_minutes`` (avg_minutes), ``incidence_rate`` (incidence_rate) and
+    ``cost_per_mile_by_hour`` (hour_of_day, avg_cost_per_mile).
     """
-    spark = fact.sparkSession
-    shared_dir(spark)
+    shared_dir(fact.sparkSession)
     cube = dashboard_cube(fact, months).checkpoint(eager=True)
 
     totals = cube.agg(
-        F.min(F.col("date")).alias("min_date"),
-        F.max(F.col("date")).alias("max_date"),
-        F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("total_trips"),
         F.try_divide(F.sum("minutes_sum"), F.sum("minutes_n")).alias("avg_minutes"),
-        F.try_divide(F.sum("incidents") * F.lit(100.0), F.sum("trips")).alias("rate"),
-    )
-    null_str = F.lit(None).cast("string")
-    null_dbl = F.lit(None).cast("double")
-    period = totals.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit(1).alias("rank"),
-                    F.lit("min_date").alias("item"),
-                    F.col("min_date").cast("string").alias("label"),
-                    null_dbl.alias("value"),
-                ),
-                F.struct(
-                    F.lit(2).alias("rank"),
-                    F.lit("max_date").alias("item"),
-                    F.col("max_date").cast("string").alias("label"),
-                    null_dbl.alias("value"),
-                ),
-                F.struct(
-                    F.lit(3).alias("rank"),
-                    F.lit("total_trips").alias("item"),
-                    F.format_number("trips", 0).alias("label"),
-                    F.col("trips").cast("double").alias("value"),
-                ),
-            )
-        )
-    ).select(
-        F.lit("period").alias("section"),
-        "rank",
-        "item",
-        "label",
-        null_str.alias("borough"),
-        "value",
-    )
-
-    scalars = totals.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("avg_trip_minutes").alias("section"),
-                    F.lit("avg_minutes").alias("item"),
-                    F.col("avg_minutes").alias("value"),
-                ),
-                F.struct(
-                    F.lit("incidence_rate").alias("section"),
-                    F.lit("incidence_rate").alias("item"),
-                    F.col("rate").alias("value"),
-                ),
-            )
-        )
-    ).select(
-        "section",
-        F.lit(1).alias("rank"),
-        "item",
-        null_str.alias("label"),
-        null_str.alias("borough"),
-        "value",
-    )
-
-    daily = (
-        cube.groupBy("date")
-        .agg(F.sum("trips").alias("trips"))
-        .select(
-            F.lit("daily_trips").alias("section"),
-            F.lit(None).cast("int").alias("rank"),
-            F.col("date").cast("string").alias("item"),
-            null_str.alias("label"),
-            null_str.alias("borough"),
-            F.col("trips").cast("double").alias("value"),
-        )
+        F.try_divide(F.sum("incidents") * F.lit(100.0), F.sum("trips")).alias("incidence_rate"),
     )
-
+    daily = cube.groupBy("date").agg(F.sum("trips").alias("trips")).orderBy("date")
     hourly = (
         cube.where(F.col("cpm_n") > 0)
         .groupBy("hour_of_day")
         .agg((F.sum("cpm_sum") / F.sum("cpm_n")).alias("avg_cost_per_mile"))
-        .select(
-            F.lit("cost_per_mile_by_hour").alias("section"),
-            (F.col("hour_of_day") + 1).alias("rank"),
-            F.col("hour_of_day").cast("string").alias("item"),
-            null_str.alias("label"),
-            null_str.alias("borough"),
-            F.col("avg_cost_per_mile").alias("value"),
-        )
+        .orderBy("hour_of_day")
     )
-
     by_zone = cube.groupBy("pulocationid").agg(F.sum("revenue").alias("_revenue"))
     if zones is not None:
         labelled = _label_zone_revenue(by_zone, zones, [], max_broadcast_rows)
@@ -182,33 +109,97 @@ def dashboard_report(
             F.lit(UNKNOWN_BOROUGH).alias("borough"),
             F.col("_revenue").alias("total_revenue"),
         )
-    ranked = labelled.orderBy(
-        F.desc_nulls_last("total_revenue"), "location_id", "zone_name", "borough"
-    ).limit(k)
+    top = top_k(labelled, k).withColumn("zone_label", zone_label("zone_name", "location_id"))
+    return {
+        "period": totals.select("min_date", "max_date", "total_trips"),
+        "daily_trips": daily,
+        "top_zones": top,
+        "avg_trip_minutes": totals.select("avg_minutes"),
+        "incidence_rate": totals.select("incidence_rate"),
+        "cost_per_mile_by_hour": hourly,
+    }
+
+
+def dashboard_report(
+    fact: DataFrame,
+    zones: DataFrame | None,
+    months: Iterable[str] | None = None,
+    k: int = TOP_ZONES,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The period summary and the five questions as one long table.
+
+    Built from ``dashboard_sections``.  Columns: section, rank (position in a
+    ranked section: top zones 1 to k, hours 1 to 24; daily rows sort by their
+    ISO date), item (date, hour, zone id or figure name), label (display
+    text), borough, value.
+    """
+    parts = dashboard_sections(fact, zones, months, k, max_broadcast_rows)
+    null_str = F.lit(None).cast("string")
+    null_int = F.lit(None).cast("int")
+    null_dbl = F.lit(None).cast("double")
+
+    def row(section, rank, item, label, borough, value):
+        return F.struct(
+            F.lit(section).alias("section"),
+            rank.alias("rank"),
+            item.alias("item"),
+            label.alias("label"),
+            borough.alias("borough"),
+            value.alias("value"),
+        )
+
+    period = parts["period"].select(
+        F.inline(
+            F.array(
+                row("period", F.lit(1), F.lit("min_date"), F.col("min_date").cast("string"),
+                    null_str, null_dbl),
+                row("period", F.lit(2), F.lit("max_date"), F.col("max_date").cast("string"),
+                    null_str, null_dbl),
+                row("period", F.lit(3), F.lit("total_trips"), F.format_number("total_trips", 0),
+                    null_str, F.col("total_trips").cast("double")),
+            )
+        )
+    )
+    minutes = parts["avg_trip_minutes"].select(
+        F.inline(F.array(row("avg_trip_minutes", F.lit(1), F.lit("avg_minutes"), null_str,
+                             null_str, F.col("avg_minutes"))))
+    )
+    rate = parts["incidence_rate"].select(
+        F.inline(F.array(row("incidence_rate", F.lit(1), F.lit("incidence_rate"), null_str,
+                             null_str, F.col("incidence_rate"))))
+    )
+    daily = parts["daily_trips"].select(
+        F.inline(F.array(row("daily_trips", null_int, F.col("date").cast("string"), null_str,
+                             null_str, F.col("trips").cast("double"))))
+    )
+    hourly = parts["cost_per_mile_by_hour"].select(
+        F.inline(F.array(row("cost_per_mile_by_hour", F.col("hour_of_day") + 1,
+                             F.col("hour_of_day").cast("string"), null_str, null_str,
+                             F.col("avg_cost_per_mile"))))
+    )
+    ranked = parts["top_zones"].withColumn(
+        "_rank",
+        F.row_number().over(Window.orderBy(*_revenue_order())),
+    )
     top = ranked.select(
-        F.lit("top_zones").alias("section"),
-        F.row_number()
-        .over(_order(F.desc_nulls_last("total_revenue"), "location_id", "zone_name", "borough"))
-        .alias("rank"),
-        F.col("location_id").cast("string").alias("item"),
-        zone_label("zone_name", "location_id").alias("label"),
-        "borough",
-        F.col("total_revenue").alias("value"),
+        F.inline(F.array(row("top_zones", F.col("_rank"), F.col("location_id").cast("string"),
+                             F.col("zone_label"), F.col("borough"), F.col("total_revenue"))))
     )
 
-    report = period.unionByName(daily).unionByName(top).unionByName(scalars).unionByName(hourly)
+    report = (
+        period.unionByName(daily)
+        .unionByName(top)
+        .unionByName(minutes)
+        .unionByName(rate)
+        .unionByName(hourly)
+    )
     section_order = F.when(F.col("section") == "period", 0)
     for i, name in enumerate(SECTIONS[1:], start=1):
         section_order = section_order.when(F.col("section") == name, i)
     return report.orderBy(section_order, "rank", "item")
 
 
-def _order(*cols):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def top_zones(warehouse, months: Iterable[str] | None = None, k: int = TOP_ZONES) -> DataFrame:
     """The dashboard's top pickup zones from a warehouse, with chart labels.
 

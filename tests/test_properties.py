@@ -118,3 +118,31 @@ def test_preview_rows_occur_in_input(spark, data_root):
                 c = F.col(name) == F.lit(value)
             cond = c if cond is None else cond & c
         assert stored.where(cond).count() >= n
+
+
+def test_sections_match_single_questions(spark, data_root):
+    from fareway.plans.dashboard import dashboard_sections
+
+    f = TripFolder(spark, f"{data_root}/odd")
+    fact, zones = f.fact(), f.zones()
+    months = ["2023-07", "2025-02"]
+    parts = dashboard_sections(fact, zones, months)
+    single = {
+        "period": analytics.period_summary(fact, months),
+        "daily_trips": analytics.daily_trips(fact, months),
+        "top_zones": analytics.with_zone_label(analytics.top_zones_by_revenue(fact, zones, months)),
+        "avg_trip_minutes": analytics.avg_trip_minutes(fact, months),
+        "incidence_rate": analytics.incidence_rate(fact, months),
+        "cost_per_mile_by_hour": analytics.cost_per_mile_by_hour(fact, months),
+    }
+    for name, expected in single.items():
+        got = parts[name]
+        assert got.columns == expected.columns, name
+        a, b = got.collect(), expected.collect()
+        assert len(a) == len(b), name
+        for x, y in zip(a, b):
+            for u, v in zip(x, y):
+                if isinstance(v, float):
+                    assert u == pytest.approx(v), name
+                else:
+                    assert u == v, name
