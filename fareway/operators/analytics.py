@@ -189,8 +189,10 @@ def zone_revenue(
 
 
 def _revenue_order() -> list[Column]:
+    """Largest revenue first (an unknown revenue before all, as in SQL's
+    descending order), ties by zone id and labels."""
     return [
-        F.desc_nulls_last("total_revenue"),
+        F.desc_nulls_first("total_revenue"),
         F.asc("location_id"),
         F.asc("zone_name"),
         F.asc("borough"),
@@ -224,7 +226,7 @@ def top_zones_fallback(
     by_zone = sel.groupBy(F.col("pulocationid").alias("location_id")).agg(
         F.sum("total_amount").alias("total_revenue")
     )
-    ranked = by_zone.orderBy(F.desc_nulls_last("total_revenue"), F.asc("location_id")).limit(k)
+    ranked = by_zone.orderBy(F.desc_nulls_first("total_revenue"), F.asc("location_id")).limit(k)
     return ranked.select(
         "location_id",
         "total_revenue",
@@ -296,4 +298,4 @@ def ratecode_summary(
     labelled = by_code.join(broadcast_if_small(ratecodes), "ratecode_id", "left")
     return labelled.select(
         "ratecode_id", "ratecode_description", "trips", "total_revenue", "avg_distance"
-    ).orderBy(F.asc_nulls_first("ratecode_id"))
+    ).orderBy(F.asc_nulls_last("ratecode_id"))

@@ -272,4 +272,4 @@ FROM (SELECT ratecode_id, count(*) AS trips, sum(total_amount) AS total_revenue,
              avg(trip_distance) AS avg_distance
       FROM fact GROUP BY ratecode_id) f
 LEFT JOIN rates r ON r.ratecode_id = f.ratecode_id
-ORDER BY 1 NULLS FIRST"""
+ORDER BY 1 NULLS LAST"""
