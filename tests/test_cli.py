@@ -41,3 +41,21 @@ def test_commands_end_to_end(spark, data_root, scratch):
     files = [f"{scratch}/landing/yellow_tripdata_2025-01.parquet"]
     assert main(base + ["load", "--files", *files, "--mode", "append"], spark) == 0
     assert wh.fact_months() == ["2025-01"]
+
+
+def test_zones_and_rebalanced_load(spark, data_root, scratch):
+    folder = TripFolder(spark, f"{data_root}/sf0.001")
+    stored = folder.stored("yellow_trips")
+    part = stored.where(F.col("source_file").endswith("2024-06.parquet")).drop("source_file")
+    part.write.parquet(f"{scratch}/yellow_tripdata_2024-06.parquet")
+    zones_csv = f"{scratch}/zones_csv"
+    folder.stored("zone_lookup").coalesce(1).write.option("header", True).csv(zones_csv)
+
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    base = ["--database", db, "--location", f"{scratch}/{db}.db"]
+    files = [f"{scratch}/yellow_tripdata_2024-06.parquet"]
+    assert main(base + ["load", "--files", *files, "--rebalance"], spark) == 0
+    assert main(base + ["zones", "--csv", zones_csv], spark) == 0
+    wh = Warehouse(spark, db)
+    assert wh.fact_months() == ["2024-06"]
+    assert wh.zones().count() == folder.zones().count()
