@@ -153,7 +153,7 @@ def _zone_label_groups(zones: DataFrame, max_broadcast_rows: int) -> DataFrame:
     groups = zones.groupBy(
         F.col("location_id").alias("_zone_id"), "zone_name", "borough"
     ).agg(F.count(F.lit(1)).alias("_copies"))
-    return broadcast_if_small(groups, max_broadcast_rows)
+    return broadcast_if_small(groups, max_broadcast_rows, bounded_by=zones)
 
 
 def _label_zone_revenue(

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to the
-    planner, which shuffles both sides (with adaptive skew handling) instead.
+    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` when given
+    (a frame with at least as many rows as ``df``, such as the input of an
+    aggregate), else of ``df``.  A larger side is left to the planner, which
+    shuffles both sides (with adaptive skew handling) instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
