@@ -86,10 +86,11 @@ def without_shared_lines(
     keys = stored(
         rows.select("doc", "text").mapInArrow(_keys(min_letters), "doc long, key binary, positions array<int>")
     )
-    shared = (
+    shared = stored(  # apart from the join, so that Spark can split a very common key there
         keys.groupBy("key")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
         .where((F.col("n") >= min_docs) & (F.col("first") < F.col("last")))
+        .select("key", "first")
     )
     gone = (
         keys.join(shared, "key").where("doc != first").groupBy("doc").agg(F.collect_list("positions").alias("gone"))

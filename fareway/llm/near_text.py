@@ -209,7 +209,7 @@ def near_duplicates(
     sketches = stored(
         texts.mapInArrow(_sketches, "doc long, n_shingles long, print binary, bands array<long>")
     )
-    classes = sketches.where("print is not null").groupBy("print").agg(F.min("doc").alias("same"))
+    classes = stored(sketches.where("print is not null").groupBy("print").agg(F.min("doc").alias("same")))
     buckets = sketches.join(classes, F.col("doc") == F.col("same"), "leftsemi").select(
         "doc", F.explode("bands").alias("key")
     )

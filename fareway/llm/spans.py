@@ -116,7 +116,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = stored(rows.select("doc", "text").mapInArrow(_spans, "doc long, spans array<long>")).select(
         "doc", F.explode("spans").alias("span")
     ).where("span != 0")
-    repeated = (
+    repeated = stored(  # apart from the join, so that Spark can split a very common span there
         spans.groupBy("span").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     gone = spans.join(repeated, "span").where("doc != first").groupBy("doc").agg(F.collect_list("span").alias("gone"))
