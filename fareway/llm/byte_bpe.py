@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fareway.llm.word_tokens import byte_letters, joined_ids, shared_file, slices, tokenizer_path
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CACHED_WORD_LETTERS = 40
 
 #: How byte-level vocabularies of this family cut a text into words.

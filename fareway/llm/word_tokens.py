@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CACHED_WORD_LETTERS = 40
 SLICE_BYTES = 4_000_000
 
