@@ -1,6 +1,6 @@
 """Remove passages that repeat across documents, by sliding spans of sentences.
 
-Every run of three consecutive sentences is hashed.  A run found in several
+Every run of four consecutive sentences is hashed.  A run found in several
 documents stays in the one with the smallest id, and a run found twice in a
 document stays in its first place; each sentence that another such run covers
 goes.  Sliding by one sentence finds a passage wherever it starts.
@@ -19,18 +19,18 @@ from pyspark.sql.types import LongType, StringType, StructType
 from fareway.llm.hashing import ODD, mixed, word_codes
 from fareway.llm.storage import stored
 
-SPAN_SENTENCES = 3
+SPAN_SENTENCES = 4
 SPAN_WORDS = 10
-CUT_WORDS = np.uint64(12)
+CUT_WORDS = np.uint64(6)
 _POWERS = np.cumprod(np.full(4096, ODD[3], np.uint64))
 
 
 def sentence_spans(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Where the sentences of a UTF-8 text start, and a hash for the run from each one on.
 
-    The hash is 0 where fewer than ten words or three sentences follow.  A
+    The hash is 0 where fewer than four sentences follow or they have fewer than ten words.  A
     sentence ends with a stop or its line, and also after words chosen by their
-    hash, one in twelve: a passage pasted into the middle of a sentence is so
+    hash, one in six: a passage pasted into the middle of a sentence is so
     cut in the same places wherever it stands.
     """
     codes = word_codes(text)
@@ -105,7 +105,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     (what is left, otherwise unchanged), ``n_sentences`` (before), ``n_removed``
     and ``rest``, a struct with the input's other columns under their own names.
     Ids are unique integers.  A null text stays null; a copy of an earlier
-    document becomes empty if it has three sentences or more; an empty table
+    document becomes empty if it has four sentences and ten words or more; an empty table
     gives no rows.
 
     Spans are compared by 64-bit hashes: among a trillion different spans one
