@@ -6,7 +6,7 @@ Commands work on a warehouse database (``--database``, optional ``--location``):
 * ``backfill --year Y --files PATTERN [--zones CSV]`` - load the twelve months
   of a year, one file per month (``PATTERN`` holds ``{month}``); prints each
   month's outcome.
-* ``load --files PATH [PATH ...] [--mode replace|append] [--rebalance]`` - clean
+* ``load --files PATH [PATH ...] [--mode replace|append]`` - clean
   files of one layout and load them.
 * ``zones --csv PATH`` - replace the zone dimension.
 * ``report [--months M,M] [--output PATH]`` - the dashboard report, shown or
@@ -43,7 +43,6 @@ def build_parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load", help="clean and load trip files of one layout")
     load.add_argument("--files", nargs="+", required=True)
     load.add_argument("--mode", default="replace", choices=["replace", "append"])
-    load.add_argument("--rebalance", action="store_true")
 
     zones = sub.add_parser("zones", help="replace the zone dimension")
     zones.add_argument("--csv", required=True)
@@ -77,7 +76,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         backfill_year(wh, args.year, FileMonthSource(spark, args.files), zones).show(12, False)
     elif args.command == "load":
         clean = clean_trips(read_trip_files(spark, args.files))
-        wh.load_star(clean, args.mode, rebalance=args.rebalance)
+        wh.load_star(clean, args.mode)
     elif args.command == "zones":
         wh.load_zones(read_zone_csv(spark, args.csv))
     elif args.command == "report":
@@ -85,7 +84,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:
-            result.show(1000, False)
+            result = result.cache()
+            result.show(result.count(), False)
     elif args.command == "cluster":
         wh.cluster_fact(months=_months(args.months))
     elif args.command == "delete-year":

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month selection entry: four digits, '-', two digits.
-MONTH_PATTERN = re.compile(r"^[0-9]{4}-[0-9]{2}$")
+MONTH_PATTERN = re.compile(r"[0-9]{4}-[0-9]{2}")
 
 # The month of a monthly trip file: the first 'YYYY-MM' directly before '.parquet'.
 SOURCE_MONTH_REGEX = r"([0-9]{4}-[0-9]{2})\.parquet"
@@ -30,7 +30,7 @@ def validate_months(months: Iterable[str] | None) -> list[str] | None:
     chosen = list(months)
     if not chosen:
         raise ValueError("select at least one month")
-    bad = [m for m in chosen if not isinstance(m, str) or not MONTH_PATTERN.match(m)]
+    bad = [m for m in chosen if not isinstance(m, str) or not MONTH_PATTERN.fullmatch(m)]
     if bad:
         raise ValueError(f"malformed month selection (expected YYYY-MM): {bad!r}")
     return list(dict.fromkeys(chosen))

@@ -27,7 +27,6 @@ from fareway.functions.labels import (
 from fareway.functions.months import months_predicate, validate_months
 from fareway.functions.timecols import duration_minutes, pickup_date, pickup_hour
 from fareway.functions.trips import cost_per_mile, incident_flag
-from fareway.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from fareway.schema import DROPOFF, PICKUP
 
 TOP_ZONES = 10
@@ -147,24 +146,24 @@ def formatted_kpis(fact: DataFrame, months: Iterable[str] | None = None) -> Data
     )
 
 
-def _zone_label_groups(zones: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _zone_label_groups(zones: DataFrame) -> DataFrame:
     """Zone rows counted per (id, zone name, borough): a repeated id with the
     same labels is one group whose revenue counts once per copy."""
     groups = zones.groupBy(
         F.col("location_id").alias("_zone_id"), "zone_name", "borough"
     ).agg(F.count(F.lit(1)).alias("_copies"))
-    return broadcast_if_small(groups, max_broadcast_rows, bounded_by=zones)
+    return groups
 
 
 def _label_zone_revenue(
-    by_zone: DataFrame, zones: DataFrame, keys: list[str], max_broadcast_rows: int
+    by_zone: DataFrame, zones: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Join revenue per pickup zone to the zone labels, one row per label group.
 
     Equal to summing ``total_amount`` over trips left-joined to every matching
     zone row, grouped by pickup zone and raw labels.
     """
-    groups = _zone_label_groups(zones, max_broadcast_rows)
+    groups = _zone_label_groups(zones)
     joined = by_zone.join(groups, by_zone["pulocationid"] == groups["_zone_id"], "left")
     return joined.select(
         *keys,
@@ -179,12 +178,11 @@ def zone_revenue(
     fact: DataFrame,
     zones: DataFrame,
     months: Iterable[str] | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Revenue (sum of ``total_amount``) of every pickup zone label group, largest first."""
     sel = select_months(fact, months)
     by_zone = sel.groupBy("pulocationid").agg(F.sum("total_amount").alias("_revenue"))
-    out = _label_zone_revenue(by_zone, zones, [], max_broadcast_rows)
+    out = _label_zone_revenue(by_zone, zones, [])
     return out.orderBy(*_revenue_order())
 
 
@@ -212,10 +210,9 @@ def top_zones_by_revenue(
     zones: DataFrame,
     months: Iterable[str] | None = None,
     k: int = TOP_ZONES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The ``k`` pickup zone label groups with the largest revenue."""
-    return top_k(zone_revenue(fact, zones, months, max_broadcast_rows), k)
+    return top_k(zone_revenue(fact, zones, months), k)
 
 
 def top_zones_fallback(
@@ -245,7 +242,6 @@ def top_zones_by_month(
     zones: DataFrame,
     months: Iterable[str] | None = None,
     k: int = TOP_ZONES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The ``k`` highest-revenue pickup zone label groups of every month at once.
 
@@ -257,7 +253,7 @@ def top_zones_by_month(
     by_zone = sel.groupBy(F.col("pickup_month").alias("month"), "pulocationid").agg(
         F.sum("total_amount").alias("_revenue")
     )
-    labelled = _label_zone_revenue(by_zone, zones, ["month"], max_broadcast_rows)
+    labelled = _label_zone_revenue(by_zone, zones, ["month"])
     window = Window.partitionBy("month").orderBy(*_revenue_order())
     ranked = labelled.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select(
@@ -279,7 +275,7 @@ def payment_type_summary(
         F.sum("total_amount").alias("total_revenue"),
         F.avg("tip_amount").alias("avg_tip"),
     )
-    labelled = by_code.join(broadcast_if_small(payment_types), "payment_type_id", "left")
+    labelled = by_code.join(payment_types, "payment_type_id", "left")
     return labelled.select(
         "payment_type_id", "payment_description", "trips", "total_revenue", "avg_tip"
     ).orderBy("payment_type_id")
@@ -295,7 +291,7 @@ def ratecode_summary(
         F.sum("total_amount").alias("total_revenue"),
         F.avg("trip_distance").alias("avg_distance"),
     )
-    labelled = by_code.join(broadcast_if_small(ratecodes), "ratecode_id", "left")
+    labelled = by_code.join(ratecodes, "ratecode_id", "left")
     return labelled.select(
         "ratecode_id", "ratecode_description", "trips", "total_revenue", "avg_distance"
     ).orderBy(F.asc_nulls_last("ratecode_id"))

@@ -5,41 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
-) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` when given
-    (a frame with at least as many rows as ``df``, such as the input of an
-    aggregate), else of ``df``.  A larger side is left to the planner, which
-    shuffles both sides (with adaptive skew handling) instead.
-    """
-    probe = df if bounded_by is None else bounded_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def enrich_pickup_zone(
-    fact: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def enrich_pickup_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact rows with their pickup zone's borough, zone name and service zone.
 
     Left outer equi-join on ``pulocationid = location_id``: a trip matching k
     zone rows appears k times, a trip matching none once with null labels.
-    The zone side is broadcast when small, so the fact side is never shuffled
-    and a hot pickup zone costs nothing extra.
+    The planner knows the size of the zone side and broadcasts it when small, so
+    the fact side is not shuffled then.
     """
     dim = zones.select(
         F.col("location_id").alias("_zone_id"), "borough", "zone_name", "service_zone"
     )
     joined = fact.join(
-        broadcast_if_small(dim, max_broadcast_rows),
+        dim,
         fact["pulocationid"] == F.col("_zone_id"),
         "left",
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
@@ -108,15 +108,12 @@ def backfill_year(
     loaded = 0
     for month in staged:
         try:
-            observed = Observation(f"load_{month.replace('-', '_')}")
-            rows = fact_rows(warehouse.stage([month])).observe(
-                observed, F.count(F.lit(1)).alias("rows")
-            )
+            clean = warehouse.stage([month])
             first = loaded == 0
             if first:
                 warehouse.write_static_dimensions()
-            warehouse.load_fact(rows, "replace" if first else "append")
-            outcomes[month] = MonthOutcome(month, "loaded", int(observed.get["rows"]), None)
+            warehouse.load_fact(fact_rows(clean), "replace" if first else "append")
+            outcomes[month] = MonthOutcome(month, "loaded", clean.count(), None)
             loaded += 1
         except Exception as exc:
             outcomes[month] = MonthOutcome(month, "failed", None, _message(exc))
@@ -132,5 +129,4 @@ def backfill_year(
 
 
 def _message(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return f"{type(exc).__name__}: {text[0] if text else ''}"[:500]
+    return f"{type(exc).__name__}: {exc}"

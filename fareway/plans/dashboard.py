@@ -30,7 +30,6 @@ from fareway.operators.analytics import (
     select_months,
     top_k,
 )
-from fareway.operators.joins import DEFAULT_BROADCAST_ROWS
 from fareway.schema import DROPOFF, PICKUP
 from fareway.session import shared_dir
 
@@ -71,7 +70,6 @@ def dashboard_sections(
     zones: DataFrame | None,
     months: Iterable[str] | None = None,
     k: int = TOP_ZONES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> dict[str, DataFrame]:
     """Every dashboard answer as its own DataFrame, all from one checkpointed cube.
 
@@ -101,7 +99,7 @@ def dashboard_sections(
     )
     by_zone = cube.groupBy("pulocationid").agg(F.sum("revenue").alias("_revenue"))
     if zones is not None:
-        labelled = _label_zone_revenue(by_zone, zones, [], max_broadcast_rows)
+        labelled = _label_zone_revenue(by_zone, zones, [])
     else:
         labelled = by_zone.select(
             F.col("pulocationid").alias("location_id"),
@@ -125,7 +123,6 @@ def dashboard_report(
     zones: DataFrame | None,
     months: Iterable[str] | None = None,
     k: int = TOP_ZONES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The period summary and the five questions as one long table.
 
@@ -134,7 +131,7 @@ def dashboard_report(
     ISO date), item (date, hour, zone id or figure name), label (display
     text), borough, value.
     """
-    parts = dashboard_sections(fact, zones, months, k, max_broadcast_rows)
+    parts = dashboard_sections(fact, zones, months, k)
     null_str = F.lit(None).cast("string")
     null_int = F.lit(None).cast("int")
     null_dbl = F.lit(None).cast("double")

@@ -27,17 +27,18 @@ from fareway.sources.folder import TripFolder
 Months = Iterable[str] | None
 
 
-def _fact(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
-    """Fact rows of the folder's yellow trips, after checking the month
-    selection, so that a bad selection fails before any Spark job runs."""
-    validate_months(months)
-    return TripFolder(spark, folder).fact()
+def _selected(spark: SparkSession, folder: str, months: Months = None):
+    """Fact rows of the selected months of the folder's yellow trips, and the months.
 
+    A bad selection fails before any Spark job runs.
+    """
+    chosen = validate_months(months)
+    return TripFolder(spark, folder).fact(months=chosen), chosen
 
-def _fact_and_zones(spark: SparkSession, folder: str, months: Months = None):
-    validate_months(months)
-    f = TripFolder(spark, folder)
-    return f.fact(), f.zones()
+
+def _selected_with_zones(spark: SparkSession, folder: str, months: Months = None):
+    fact, chosen = _selected(spark, folder, months)
+    return fact, TripFolder(spark, folder).zones(), chosen
 
 
 def available_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,7 @@ AVAILABLE_MONTHS_SQL = FACT_CTE + "SELECT DISTINCT pickup_month AS month FROM fa
 
 def period_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """First and last pickup date and trip count of the selected months."""
-    return analytics.period_summary(_fact(spark, folder, months), months)
+    return analytics.period_summary(*_selected(spark, folder, months))
 
 
 PERIOD_SUMMARY_SQL = FACT_CTE + """
@@ -62,7 +63,7 @@ FROM fact"""
 
 def daily_trips(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trips per pickup date of the selected months."""
-    return analytics.daily_trips(_fact(spark, folder, months), months)
+    return analytics.daily_trips(*_selected(spark, folder, months))
 
 
 DAILY_TRIPS_SQL = FACT_CTE + """
@@ -72,7 +73,7 @@ FROM fact GROUP BY 1 ORDER BY 1"""
 
 def avg_trip_minutes(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Mean trip duration in minutes of the selected months."""
-    return analytics.avg_trip_minutes(_fact(spark, folder, months), months)
+    return analytics.avg_trip_minutes(*_selected(spark, folder, months))
 
 
 _MINUTES = (
@@ -84,7 +85,7 @@ AVG_TRIP_MINUTES_SQL = FACT_CTE + f"SELECT avg({_MINUTES}) AS avg_minutes FROM f
 
 def incidence_rate(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Percentage of selected trips that are incidents."""
-    return analytics.incidence_rate(_fact(spark, folder, months), months)
+    return analytics.incidence_rate(*_selected(spark, folder, months))
 
 
 _INCIDENT = (
@@ -98,7 +99,7 @@ INCIDENCE_RATE_SQL = FACT_CTE + f"SELECT {_RATE} AS incidence_rate FROM fact"
 
 def cost_per_mile_by_hour(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Mean per-trip cost per mile for each pickup hour."""
-    return analytics.cost_per_mile_by_hour(_fact(spark, folder, months), months)
+    return analytics.cost_per_mile_by_hour(*_selected(spark, folder, months))
 
 
 COST_PER_MILE_BY_HOUR_SQL = FACT_CTE + """
@@ -110,7 +111,7 @@ GROUP BY 1 ORDER BY 1"""
 
 def kpi_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Period, trip count, mean duration and incidence rate in one row."""
-    return analytics.kpi_summary(_fact(spark, folder, months), months)
+    return analytics.kpi_summary(*_selected(spark, folder, months))
 
 
 KPI_SUMMARY_SQL = FACT_CTE + f"""
@@ -124,7 +125,7 @@ FROM fact"""
 
 def monthly_kpis(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trip count, mean duration and incidence rate of each selected month."""
-    return analytics.monthly_kpis(_fact(spark, folder, months), months)
+    return analytics.monthly_kpis(*_selected(spark, folder, months))
 
 
 MONTHLY_KPIS_SQL = FACT_CTE + f"""
@@ -135,7 +136,7 @@ FROM fact GROUP BY 1 ORDER BY 1"""
 
 def formatted_kpis(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trip count, mean duration and incidence rate as display text."""
-    return analytics.formatted_kpis(_fact(spark, folder, months), months)
+    return analytics.formatted_kpis(*_selected(spark, folder, months))
 
 
 FORMATTED_KPIS_SQL = FACT_CTE + f"""
@@ -147,7 +148,7 @@ FROM fact"""
 
 def zone_revenue(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Revenue of every pickup zone label group, largest first."""
-    fact, zones = _fact_and_zones(spark, folder, months)
+    fact, zones, months = _selected_with_zones(spark, folder, months)
     return analytics.zone_revenue(fact, zones, months)
 
 
@@ -164,7 +165,7 @@ ZONE_REVENUE_SQL = FACT_CTE + _ZONE_GROUPS + " ORDER BY total_revenue DESC, loca
 
 def top_zones_by_revenue(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The ten pickup zone label groups with the largest revenue."""
-    fact, zones = _fact_and_zones(spark, folder, months)
+    fact, zones, months = _selected_with_zones(spark, folder, months)
     return analytics.top_zones_by_revenue(fact, zones, months)
 
 
@@ -177,7 +178,7 @@ TOP_ZONES_BY_REVENUE_SQL = (
 
 def top_zones_labeled(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The top ten revenue zones with the chart label 'zone name (id)'."""
-    fact, zones = _fact_and_zones(spark, folder, months)
+    fact, zones, months = _selected_with_zones(spark, folder, months)
     return analytics.with_zone_label(analytics.top_zones_by_revenue(fact, zones, months))
 
 
@@ -190,7 +191,7 @@ ORDER BY total_revenue DESC, location_id, zone_name, borough LIMIT 10"""
 def top_zones_fallback(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Top ten pickup zones by revenue with placeholder labels, for when no
     zone dimension exists."""
-    return analytics.top_zones_fallback(_fact(spark, folder, months), months)
+    return analytics.top_zones_fallback(*_selected(spark, folder, months))
 
 
 TOP_ZONES_FALLBACK_SQL = FACT_CTE + """
@@ -202,7 +203,7 @@ ORDER BY total_revenue DESC, location_id LIMIT 10"""
 
 def top_zones_by_month(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The ten highest-revenue pickup zone label groups of every month."""
-    fact, zones = _fact_and_zones(spark, folder, months)
+    fact, zones, months = _selected_with_zones(spark, folder, months)
     return analytics.top_zones_by_month(fact, zones, months)
 
 
@@ -235,15 +236,14 @@ FROM fact f LEFT JOIN zones z ON z.location_id = f.pulocationid"""
 
 def dashboard_report(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """The period summary and the five dashboard questions in one run."""
-    fact, zones = _fact_and_zones(spark, folder, months)
+    fact, zones, months = _selected_with_zones(spark, folder, months)
     return _dashboard_report(fact, zones, months)
 
 
 def payment_type_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trips, revenue and mean tip per payment type, labelled from dim_payment_type."""
-    return analytics.payment_type_summary(
-        _fact(spark, folder, months), payment_type_dim(spark), months
-    )
+    fact, months = _selected(spark, folder, months)
+    return analytics.payment_type_summary(fact, payment_type_dim(spark), months)
 
 
 _PAYMENT_VALUES = ", ".join(f"({code}, '{text}')" for code, text in PAYMENT_TYPES)
@@ -260,7 +260,8 @@ ORDER BY 1"""
 
 def ratecode_summary(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Trips, revenue and mean distance per rate code, labelled from dim_ratecode."""
-    return analytics.ratecode_summary(_fact(spark, folder, months), ratecode_dim(spark), months)
+    fact, months = _selected(spark, folder, months)
+    return analytics.ratecode_summary(fact, ratecode_dim(spark), months)
 
 
 _RATE_VALUES = ", ".join(f"({code!r}::DOUBLE, '{text}')" for code, text in RATE_CODES)

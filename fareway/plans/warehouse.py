@@ -47,11 +47,10 @@ from fareway.sources.trips import conform_trips, with_source_month
 
 LOAD_MODES = ("replace", "append")
 
-# Columns a clustered fact table keeps close together within each month: files
-# split by the first, rows within a file sorted by the others (then the first).
-CLUSTER_KEYS = (PICKUP, "pulocationid", "payment_type_id", "ratecode_id")
+# The order of a clustered fact table within each month.
+CLUSTER_KEYS = ("payment_type_id", "ratecode_id", "pulocationid", PICKUP)
 
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 # Table option of every partitioned table: an overwrite that writes partitions
 # (``insertInto(..., overwrite=True)``) replaces only the partitions it writes.
@@ -85,7 +84,7 @@ class Warehouse:
     REJECTS = "clean_rejects"
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
-        if not _NAME.match(database):
+        if not _NAME.fullmatch(database):
             raise ValueError(f"database name must be a plain identifier, not {database!r}")
         self.spark = spark
         self.database = database
@@ -172,6 +171,7 @@ class Warehouse:
         without rows are emptied by a static overwrite, because a dynamic
         overwrite never touches a month it writes no rows for.
         """
+        rows = rows.hint("rebalance", "source_month")
         if not self.exists(name):
             rows.write.option(*_DYNAMIC).partitionBy("source_month").saveAsTable(
                 self.table_name(name)
@@ -253,36 +253,41 @@ class Warehouse:
 
     # -- facts ------------------------------------------------------------
 
-    def load_fact(self, fact: DataFrame, mode: str = "replace", rebalance: bool = False) -> None:
+    def load_fact(self, fact: DataFrame, mode: str = "replace") -> None:
         """Write fact rows to ``fact_trips``, partitioned by ``pickup_month``.
 
         'replace' discards every earlier fact row of any month; 'append' adds
         rows without deduplication (loading a month twice doubles it) and
         creates the table when absent.
 
-        Rows are written by the tasks that cleaned them, with no shuffle: read
-        from monthly files, each task holds one month and writes one file.
-        When every task holds many months (a combined table, say), pass
-        ``rebalance=True``: one shuffle by month lets adaptive execution split
-        a hot month over several tasks and merge small ones, so files come out
-        near the advisory size instead of one per task and month.
+        One shuffle by month lets adaptive execution split a hot month over
+        several tasks and merge small ones, so a month has files near the
+        advisory size, not one per task.  A replacement first overwrites the
+        months it has and then drops the others, so a load that fails while
+        writing leaves the earlier rows in place.
         """
         check_load_mode(mode)
-        rows = fact.select(*FACT_COLUMNS)
-        if rebalance:
-            rows = rows.hint("rebalance", "pickup_month")
-        writer = rows.write.option(*_DYNAMIC).partitionBy("pickup_month")
-        if mode == "replace" or not self.exists(self.FACT):
-            writer.mode("overwrite").saveAsTable(self.table_name(self.FACT))
+        rows = fact.select(*FACT_COLUMNS).hint("rebalance", "pickup_month")
+        table = self.table_name(self.FACT)
+        if not self.exists(self.FACT):
+            rows.write.option(*_DYNAMIC).partitionBy("pickup_month").saveAsTable(table)
+        elif mode == "append":
+            rows.write.insertInto(table)
         else:
-            writer.mode("append").saveAsTable(self.table_name(self.FACT))
+            loaded = {r[0] for r in fact.select("pickup_month").distinct().collect()}
+            rows.write.mode("overwrite").insertInto(table)
+            self._drop_months([m for m in self.fact_months() if m not in loaded])
+
+    def _drop_months(self, months: list[str]) -> None:
+        if months:
+            specs = ", ".join(f"PARTITION (pickup_month = '{_check_month(m)}')" for m in months)
+            self.spark.sql(f"ALTER TABLE {self.table_name(self.FACT)} DROP IF EXISTS {specs}")
 
     def load_star(
         self,
         clean: DataFrame,
         mode: str = "replace",
         create_dimensions: bool = True,
-        rebalance: bool = False,
     ) -> None:
         """Load cleaned trips as fact rows, writing the static dimensions first.
 
@@ -291,7 +296,7 @@ class Warehouse:
         check_load_mode(mode)
         if create_dimensions:
             self.write_static_dimensions()
-        self.load_fact(fact_rows(clean), mode, rebalance=rebalance)
+        self.load_fact(fact_rows(clean), mode)
 
     def reload_month(self, fact: DataFrame, month: str) -> None:
         """Make ``fact``'s rows of ``month`` the only rows of that month.
@@ -313,9 +318,7 @@ class Warehouse:
         """
         prefix = f"{int(year):04d}-"
         months = [m for m in self.fact_months() if m.startswith(prefix)]
-        if months:
-            specs = ", ".join(f"PARTITION (pickup_month = '{_check_month(m)}')" for m in months)
-            self.spark.sql(f"ALTER TABLE {self.table_name(self.FACT)} DROP IF EXISTS {specs}")
+        self._drop_months(months)
         return months
 
     def cluster_fact(
@@ -324,17 +327,12 @@ class Warehouse:
         """Rewrite ``fact_trips`` so filters on pickup time, pickup zone, payment
         type and rate code skip unrelated data; the rows do not change.
 
-        Within each month, rows are range-partitioned by pickup time into files
-        (so a time filter skips whole files) and each file is sorted by pickup
-        zone, payment type, rate code and time (so row-group statistics let
-        those filters skip row groups).  A hot month is split over several
-        range partitions by the sampled bounds, never held by one task.
-
-        The clustered copy is written to a staging table first (a table cannot
-        be overwritten from itself), then one dynamic partition overwrite
-        replaces every month from it.  Each staging file holds one month, so
-        the writer's grouping by month leaves the clustered order as it is.
-        The staging table is dropped afterwards.
+        Within each month, rows are ordered by payment type, rate code, pickup
+        zone and time, the keys of few values first, so the statistics of files
+        and row groups let a filter on any of them skip most of a month.  A hot
+        month is split by sampled bounds, never held by one task.  One dynamic
+        partition overwrite replaces the months; until it commits, the earlier
+        files stay.
 
         With ``months`` only those partitions are read and rewritten (after a
         monthly load, say), so the shuffle is the size of the new months, not
@@ -346,21 +344,13 @@ class Warehouse:
         chosen = validate_months(months)
         if chosen is not None:
             fact = fact.where(F.col("pickup_month").isin(chosen))
-        keys = ["pickup_month", PICKUP]
         shuffled = (
-            fact.repartitionByRange(num_partitions, *keys)
+            fact.repartitionByRange(num_partitions, "pickup_month", *CLUSTER_KEYS)
             if num_partitions
-            else fact.repartitionByRange(*keys)
+            else fact.repartitionByRange("pickup_month", *CLUSTER_KEYS)
         )
-        clustered = shuffled.sortWithinPartitions("pickup_month", *CLUSTER_KEYS[1:], PICKUP)
-        staging = f"{self.FACT}_clustering_{uuid.uuid4().hex[:8]}"
-        clustered.write.partitionBy("pickup_month").saveAsTable(self.table_name(staging))
-        try:
-            self.table(staging).select(*FACT_COLUMNS).write.mode("overwrite").insertInto(
-                self.table_name(self.FACT)
-            )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(staging)}")
+        clustered = shuffled.sortWithinPartitions("pickup_month", *CLUSTER_KEYS)
+        clustered.select(*FACT_COLUMNS).write.mode("overwrite").insertInto(self.table_name(self.FACT))
 
     def reset(self) -> None:
         """Drop the fact table and the three dimensions if present."""

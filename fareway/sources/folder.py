@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fareway.functions.months import months_predicate, validate_months
 from fareway.operators.cleaning import clean_trips
 from fareway.operators.model import fact_rows
+from fareway.schema import PICKUP
 from fareway.sources.trips import read_trip_table, with_source_month
 from fareway.sources.zones import read_zone_lookup
 
@@ -36,10 +40,7 @@ class TripFolder:
         return self.spark.read.parquet(self.path(name))
 
     def trips(self, name: str = YELLOW) -> DataFrame:
-        """Raw trips with lower-cased, standard-typed columns and ``source_month``.
-
-        The file months are looked up once per table and folder object.
-        """
+        """Raw trips with lower-cased, standard-typed columns and ``source_month``."""
         if name not in self._trips:
             self._trips[name] = with_source_month(read_trip_table(self.spark, self.path(name)))
         return self._trips[name]
@@ -48,10 +49,15 @@ class TripFolder:
         """The zone lookup shaped as ``dim_taxi_zone``."""
         return read_zone_lookup(self.spark, self.path(ZONE_LOOKUP))
 
-    def fact(self, name: str = YELLOW) -> DataFrame:
+    def fact(self, name: str = YELLOW, months: Iterable[str] | None = None) -> DataFrame:
         """Fact rows built from raw trips on the fly: clean, then shape.
 
         The same rows a load writes to ``fact_trips``, computed in one narrow
-        stage over the scan, for questions asked straight from the files.
+        stage over the scan, for questions asked straight from the files.  With
+        ``months`` the range of raw pickup times reaches the Parquet reader.
         """
-        return fact_rows(clean_trips(self.trips(name)))
+        trips = self.trips(name)
+        chosen = validate_months(months)
+        if chosen is not None:
+            trips = trips.where(months_predicate(PICKUP, chosen))
+        return fact_rows(clean_trips(trips))

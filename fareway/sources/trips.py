@@ -42,48 +42,22 @@ def cast_known_columns(df: DataFrame) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-# Most distinct trip files whose months are looked up through a broadcast table.
-MAX_BROADCAST_FILES = 100_000
-
-
 def with_source_month(
-    df: DataFrame,
-    expected_month: str | None = None,
-    max_files: int = MAX_BROADCAST_FILES,
-    strict: bool = True,
+    df: DataFrame, expected_month: str | None = None, strict: bool = True
 ) -> DataFrame:
     """Add ``source_month``: the month the delivering file stands for.
 
-    An explicit ``expected_month`` wins; otherwise it is read from the
-    ``source_file`` name, and a name without 'YYYY-MM.parquet' is an error.
-    Rows that already carry ``source_month`` keep it.  With ``strict=False`` a
-    name without a month gives a null month instead of an error.
-
-    A file name repeats on every row of its file, so the name is parsed once
-    per distinct file: one aggregate lists the files (reading only that
-    column), the month of each is computed on that short list, and the list,
-    once its size is checked against ``max_files``, is broadcast and joined
-    back.  Streams, and tables with more files than that, parse the name on
-    every row instead.
+    An explicit ``expected_month`` wins; otherwise it is read from the row's
+    ``source_file``, and a name without 'YYYY-MM.parquet' is an error.  Rows
+    that already carry ``source_month`` keep it.  With ``strict=False`` a name
+    without a month gives a null month instead of an error.
     """
     if expected_month is not None:
         return df.withColumn("source_month", F.lit(expected_month))
     if "source_month" in df.columns:
         return df
     month_of = source_month_of if strict else source_month_or_null
-    if df.isStreaming:
-        return df.withColumn("source_month", month_of("source_file"))
-    files = (
-        df.select("source_file")
-        .distinct()
-        .select(F.col("source_file").alias("_file"), month_of("source_file").alias("source_month"))
-    )
-    listed = files.limit(max_files + 1).collect()
-    if len(listed) > max_files:
-        return df.withColumn("source_month", month_of("source_file"))
-    lookup = df.sparkSession.createDataFrame(listed, "_file string, source_month string")
-    joined = df.join(F.broadcast(lookup), F.col("source_file") == F.col("_file"), "left")
-    return joined.drop("_file")
+    return df.withColumn("source_month", month_of("source_file"))
 
 
 def _prepare(df: DataFrame, file_path_fallback: bool) -> DataFrame:

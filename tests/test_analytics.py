@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators import analytics
 from fareway.operators.cleaning import clean_trips
+from fareway.functions.months import validate_months
 from fareway.operators.joins import enrich_pickup_zone
 from fareway.operators.model import fact_rows
 from fareway.sources.folder import TripFolder
@@ -144,12 +145,18 @@ def test_job_rejects_bad_selection_before_any_spark_job(spark, data_root):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
-    f = TripFolder(spark, f"{data_root}/odd")
-    fact, zones = f.fact(), f.zones()
-    small = sorted(tuple(r) for r in analytics.zone_revenue(fact, zones).collect())
-    big = sorted(tuple(r) for r in analytics.zone_revenue(fact, zones, max_broadcast_rows=2).collect())
-    assert [r[:3] for r in small] == [r[:3] for r in big]
-    assert [r[3] for r in small] == pytest.approx([r[3] for r in big])
-    joined = enrich_pickup_zone(fact, zones, max_broadcast_rows=2)
-    assert joined.count() == enrich_pickup_zone(fact, zones).count()
+def test_selected_months_reach_the_scan(spark, data_root):
+    from fareway.plans import dashboard_jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    january = dashboard_jobs.daily_trips(spark, f"{data_root}/sf0.001", (m for m in ["2025-01"]))
+    plan = january._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2025-01-01" in pushed
+    assert {str(r.date)[:7] for r in january.collect()} == {"2025-01"}
+
+
+def test_month_with_trailing_newline_is_malformed():
+    with pytest.raises(ValueError):
+        validate_months(["2025-01\n"])

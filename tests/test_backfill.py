@@ -94,6 +94,21 @@ def test_month_with_every_row_rejected_counts_as_loaded(spark, wh):
         "fare_amount", F.lit(0.0)
     )
     out = {r.month: r for r in backfill_year(wh, 2025, TableMonthSource(good.unionByName(rejected))).collect()}
+    assert out["2025-02"].error is None
     assert out["2025-02"].status == "loaded" and out["2025-02"].rows == 0
     assert out["2025-01"].rows == 6
     assert wh.fact().count() == 6
+
+
+def test_failed_publishing_keeps_the_earlier_facts(spark, wh, monkeypatch):
+    from tests.trip_rows import boundary_trips
+
+    rows = boundary_trips(spark)
+    backfill_year(wh, 2025, TableMonthSource(rows))
+    before = sorted(map(tuple, wh.fact().collect()))
+    stage = wh.stage
+    unreadable = F.raise_error(F.lit("unreadable")).cast("double")
+    monkeypatch.setattr(wh, "stage", lambda months=None: stage(months).withColumn("total_amount", unreadable))
+    with pytest.raises(RuntimeError):
+        backfill_year(wh, 2025, TableMonthSource(rows))
+    assert sorted(map(tuple, wh.fact().collect())) == before

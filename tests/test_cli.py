@@ -43,7 +43,7 @@ def test_commands_end_to_end(spark, data_root, scratch):
     assert wh.fact_months() == ["2025-01"]
 
 
-def test_zones_and_rebalanced_load(spark, data_root, scratch):
+def test_zones_and_load(spark, data_root, scratch):
     folder = TripFolder(spark, f"{data_root}/sf0.001")
     stored = folder.stored("yellow_trips")
     part = stored.where(F.col("source_file").endswith("2024-06.parquet")).drop("source_file")
@@ -54,7 +54,7 @@ def test_zones_and_rebalanced_load(spark, data_root, scratch):
     db = f"cli_{uuid.uuid4().hex[:8]}"
     base = ["--database", db, "--location", f"{scratch}/{db}.db"]
     files = [f"{scratch}/yellow_tripdata_2024-06.parquet"]
-    assert main(base + ["load", "--files", *files, "--rebalance"], spark) == 0
+    assert main(base + ["load", "--files", *files], spark) == 0
     assert main(base + ["zones", "--csv", zones_csv], spark) == 0
     wh = Warehouse(spark, db)
     assert wh.fact_months() == ["2024-06"]

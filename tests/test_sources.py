@@ -46,14 +46,3 @@ def test_layouts_with_different_types_and_names_combine(spark, scratch):
     )
     assert got == Counter({(1, 2.0, 0.5, None, "2022-01"): 1, (2, 1.0, 1.25, 0.75, "2025-01"): 1})
     assert dict(both.dtypes)["passenger_count"] == "double" and dict(both.dtypes)["vendorid"] == "int"
-
-
-def test_many_files_fall_back_to_per_row_months(spark, data_root):
-    from fareway.sources.trips import read_trip_table
-
-    raw = read_trip_table(spark, f"{data_root}/odd/yellow_trips.parquet")
-    looked_up = with_source_month(raw).select("source_file", "source_month")
-    per_row = with_source_month(raw, max_files=3).select("source_file", "source_month")
-    assert Counter(tuple(r) for r in looked_up.collect()) == Counter(
-        tuple(r) for r in per_row.collect()
-    )

@@ -49,12 +49,30 @@ def test_replace_then_append_doubles_a_month(wh, odd):
         assert n == first[row] * (2 if row[-1] == month else 1)
 
 
-def test_rebalanced_load_keeps_rows(wh, odd):
+def test_mixed_tasks_write_few_files_per_month(wh, odd):
+    fact = fact_rows(clean_trips(odd.trips())).repartition(8).persist()
+    wh.load_fact(fact, "replace")
+    assert bag(wh.fact()) == bag(fact)
+    assert len(wh.fact().inputFiles()) <= 2 * len(wh.fact_months())
+
+
+def test_failed_replacement_keeps_the_earlier_rows(wh, odd):
     fact = fact_rows(clean_trips(odd.trips()))
-    wh.load_fact(fact, "replace", rebalance=True)
+    wh.load_fact(fact, "replace")
+    broken = fact.withColumn("total_amount", F.raise_error(F.lit("unreadable")).cast("double"))
+    with pytest.raises(Exception, match="unreadable"):
+        wh.load_fact(broken, "replace")
     assert bag(wh.fact()) == bag(fact)
 
 
+def test_replacement_drops_months_it_lacks(wh, odd):
+    fact = fact_rows(clean_trips(odd.trips()))
+    wh.load_fact(fact, "replace")
+    january = fact.where(F.col("pickup_month") == "2025-01")
+    wh.load_fact(january, "replace")
+    assert wh.fact_months() == ["2025-01"] and bag(wh.fact()) == bag(january)
+
+
 def test_unknown_mode_rejected_before_any_write(wh, odd):
     with pytest.raises(ValueError):
         wh.load_star(clean_trips(odd.trips()), mode="upsert")
@@ -95,7 +113,8 @@ def test_cluster_keeps_rows_and_months(wh, odd):
     wh.cluster_fact(num_partitions=6)
     assert bag(wh.fact()) == bag(fact)
     assert wh.fact_months() == months
-    assert not [t for t in wh.spark.catalog.listTables(wh.database) if "clustering" in t.name]
+    kinds = [r.payment_type_id for r in wh.spark.read.parquet(wh.fact().inputFiles()[0]).collect()]
+    assert kinds == sorted(kinds)
 
 
 def test_cluster_selected_months_only(wh, odd):
