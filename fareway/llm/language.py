@@ -65,7 +65,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).dropna()
     share = rows.groupBy("lang").agg((F.lit(DOCS_PER_LANGUAGE) / F.count("*")).alias("share"))
-    sample = rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # A row for each language, as many as the model has columns: small enough to go to every task.
+    sample = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, counts = letter_codes(), {}
