@@ -13,6 +13,7 @@ Commands work on a warehouse database (``--database``, optional ``--location``):
   written as Parquet.
 * ``cluster [--months M,M]`` - rewrite the fact table for data skipping.
 * ``delete-year --year Y`` - drop a pickup year.
+* ``reset`` - drop the fact table and the dimensions.
 
 The session comes from the submit command's configuration.
 """
@@ -56,6 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     delete = sub.add_parser("delete-year", help="drop a pickup year from fact_trips")
     delete.add_argument("--year", type=int, required=True)
+
+    sub.add_parser("reset", help="drop the fact table and the dimensions")
     return parser
 
 
@@ -90,6 +93,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         wh.cluster_fact(months=_months(args.months))
     elif args.command == "delete-year":
         print("removed months:", ", ".join(wh.delete_year(args.year)) or "none")
+    elif args.command == "reset":
+        wh.reset().show(truncate=False)
     return 0
 
 

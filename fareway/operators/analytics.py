@@ -86,6 +86,18 @@ def avg_trip_minutes(fact: DataFrame, months: Iterable[str] | None = None) -> Da
     return sel.agg(F.avg(_trip_minutes()).alias("avg_minutes"))
 
 
+def zone_flows(fact: DataFrame, months: Iterable[str] | None = None) -> DataFrame:
+    """Trips, revenue and mean minutes from each pickup zone to each drop-off zone."""
+    sel = select_months(fact, months)
+    return sel.groupBy(
+        F.col("pulocationid").alias("pickup_location_id"), F.col("dolocationid").alias("dropoff_location_id")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg(_trip_minutes()).alias("avg_minutes"),
+    )
+
+
 def incidence_rate(fact: DataFrame, months: Iterable[str] | None = None) -> DataFrame:
     """One row: percentage of trips that are disputes, non-positive fares or
     card payments without tip (null if nothing is selected)."""

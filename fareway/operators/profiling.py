@@ -21,24 +21,24 @@ from fareway.sources.trips import with_source_month
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
-def row_count_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows read, kept by cleaning and loaded as fact rows, per source month.
+def row_count_audit(raw: DataFrame, fact: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows read, kept by cleaning and found in the fact table, per source month.
 
-    Each kept row becomes exactly one fact row, so ``rows_loaded`` counts the
-    kept rows that the fact projection emits.
+    A kept row lies in the month of its file, so ``rows_loaded`` counts the rows
+    that ``fact`` holds of that month; a load that lost or doubled rows shows.
     """
     if "source_month" not in raw.columns:
         raw = with_source_month(raw)
     kept = None
     for _, cond in rule_conditions(raw, rules):
         kept = cond if kept is None else (kept & cond)
+    read = raw.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(kept).alias("rows_out")
+    )
+    loaded = fact.groupBy(F.col("pickup_month").alias("source_month")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        raw.groupBy("source_month")
-        .agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(kept).alias("rows_out"),
-            F.count_if(kept).alias("rows_loaded"),
-        )
+        read.join(loaded, "source_month", "left")
+        .select("source_month", "rows_in", "rows_out", F.coalesce("n", F.lit(0).cast("bigint")).alias("rows_loaded"))
         .orderBy("source_month")
     )
 

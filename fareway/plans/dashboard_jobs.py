@@ -83,6 +83,17 @@ _MINUTES = (
 AVG_TRIP_MINUTES_SQL = FACT_CTE + f"SELECT avg({_MINUTES}) AS avg_minutes FROM fact"
 
 
+def zone_flows(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """Trips, revenue and mean duration between every pair of zones."""
+    return analytics.zone_flows(*_selected(spark, folder, months))
+
+
+ZONE_FLOWS_SQL = FACT_CTE + f"""
+SELECT pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id, count(*) AS trips,
+       sum(total_amount) AS total_revenue, avg({_MINUTES}) AS avg_minutes
+FROM fact GROUP BY 1, 2"""
+
+
 def incidence_rate(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Percentage of selected trips that are incidents."""
     return analytics.incidence_rate(*_selected(spark, folder, months))

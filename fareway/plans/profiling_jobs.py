@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway.operators import profiling
+from fareway.operators.cleaning import clean_trips
 from fareway.operators.cleaning import cleaning_funnel as _cleaning_funnel
 from fareway.plans.result_sql import KEEP_SQL, is_nan, raw_sql, rule_ok
+from fareway.plans.warehouse import Warehouse
 from fareway.sources.folder import GREEN, YELLOW, YELLOW_2022, TripFolder
 from fareway.sources.trips import union_trip_layouts, with_source_month
 
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, kept by cleaning and loaded, per source month."""
-    return profiling.row_count_audit(TripFolder(spark, folder).trips())
+    """Load the fact table, then count rows read, kept and loaded per source month."""
+    raw = TripFolder(spark, folder).trips()
+    wh = Warehouse.scratch(spark, "audit")
+    wh.load_star(clean_trips(raw))
+    return profiling.row_count_audit(raw, wh.fact())
 
 
 ROW_COUNT_AUDIT_SQL = f"""

@@ -38,6 +38,7 @@ from fareway.schema import (
     FACT_COLUMNS,
     FACT_EXPORT_COLUMNS,
     FACT_EXPORT_SCHEMA,
+    FACT_SCHEMA,
     PICKUP,
     STAGE_SCHEMA,
     ddl,
@@ -278,6 +279,52 @@ class Warehouse:
             rows.write.mode("overwrite").insertInto(table)
             self._drop_months([m for m in self.fact_months() if m not in loaded])
 
+    def append_batch(self, fact: DataFrame, batch: str) -> list[str]:
+        """Append fact rows so that running the same batch again changes nothing.
+
+        The earlier rows of the batch's months are first copied to a table named
+        for the batch, which exists only once it is complete.  The months are
+        then written anew from that copy and the batch's rows, so a repeat after
+        a failure starts from the same rows.  Until the batch is done no other
+        job should write these months.  Returns the copy's name if this call
+        made it, for the caller to drop once the batch will not be repeated.
+        """
+        self._ensure_partitioned(self.FACT, ddl(FACT_SCHEMA), "pickup_month")
+        fact = fact.select(*FACT_COLUMNS)
+        before, made = f"{self.FACT}_before_{batch}", []
+        if not self.exists(before):
+            months = [r[0] for r in fact.select("pickup_month").distinct().collect()]
+            earlier = self.fact().where(F.col("pickup_month").isin(months))
+            earlier.write.mode("overwrite").saveAsTable(self.table_name(before))
+            made.append(before)
+        rows = self.table(before).select(*FACT_COLUMNS).union(fact).hint("rebalance", "pickup_month")
+        rows.write.mode("overwrite").insertInto(self.table_name(self.FACT))
+        return made
+
+    def load_missing_months(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+        """Load the source months of ``raw`` that ``fact_trips`` has no row of.
+
+        Months already loaded stay untouched.  New months are moved into place
+        one partition at a time, so a run that stops leaves each of them whole
+        or absent and the next run completes the table.  Returns ``month``,
+        ``status`` ('present' or 'loaded') and ``rows`` (held afterwards).
+        """
+        self._ensure_partitioned(self.FACT, ddl(FACT_SCHEMA), "pickup_month")
+        present = {r[0] for r in self.fact().select("pickup_month").distinct().collect()}
+        months = {r[0] for r in raw.select("source_month").distinct().collect()}
+        missing = raw.where(F.col("source_month").isin(sorted(months - present)))
+        rows = fact_rows(clean_trips(missing, rules=rules)).select(*FACT_COLUMNS)
+        rows.hint("rebalance", "pickup_month").write.mode("overwrite").insertInto(self.table_name(self.FACT))
+        status = self.spark.createDataFrame(
+            [(m, "present" if m in present else "loaded") for m in sorted(months)], "month string, status string"
+        )
+        held = self.fact().groupBy(F.col("pickup_month").alias("month")).agg(F.count("*").alias("rows"))
+        return (
+            status.join(held, "month", "left")
+            .select("month", "status", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+            .orderBy("month")
+        )
+
     def _drop_months(self, months: list[str]) -> None:
         if months:
             specs = ", ".join(f"PARTITION (pickup_month = '{_check_month(m)}')" for m in months)
@@ -352,10 +399,22 @@ class Warehouse:
         clustered = shuffled.sortWithinPartitions("pickup_month", *CLUSTER_KEYS)
         clustered.select(*FACT_COLUMNS).write.mode("overwrite").insertInto(self.table_name(self.FACT))
 
-    def reset(self) -> None:
-        """Drop the fact table and the three dimensions if present."""
+    def drop_table(self, name: str) -> None:
+        """Drop a table of this warehouse if present."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+
+    def reset(self) -> DataFrame:
+        """Drop the fact table and the three dimensions; other tables stay.
+
+        Returns ``table_name``, ``rows_dropped`` (null for a table that did not
+        exist) and ``exists_after`` for each of the four.
+        """
+        outcome = []
         for name in (self.FACT, self.PAYMENT, self.RATECODE, self.ZONES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+            rows = self.table(name).count() if self.exists(name) else None
+            self.drop_table(name)
+            outcome.append((name, rows, self.exists(name)))
+        return self.spark.createDataFrame(outcome, "table_name string, rows_dropped bigint, exists_after boolean")
 
 
 # -- exports ----------------------------------------------------------------

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.operators.checks import compare_fact_rows, undescribed_keys
 from fareway.operators.cleaning import clean_trips
-from fareway.operators.model import fact_rows
+from fareway.operators.model import fact_rows, payment_type_dim, ratecode_dim
 from fareway.plans.backfill import TableMonthSource
 from fareway.plans.backfill import backfill_year as _backfill_year
 from fareway.plans.result_sql import (
@@ -208,15 +209,101 @@ EXPORT_FACT_CSV_SQL = FACT_CTE + "SELECT * EXCLUDE (pickup_month) FROM fact"
 
 
 def stream_trip_files_to_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed yellow trip files as a stream into a fact table."""
-    work = new_work_dir(spark, "stream")
-    return _stream_to_fact(
-        spark,
-        folder,
-        fact_path=f"{work}/fact_trips",
-        checkpoint=f"{work}/_checkpoint",
-        file_glob=f"{YELLOW}.parquet",
-    )
+    """Ingest the landed yellow trip files as a stream into ``fact_trips``."""
+    checkpoint = new_work_dir(spark, "stream")
+    return _stream_to_fact(Warehouse.scratch(spark, "stream"), folder, checkpoint, file_glob=f"{YELLOW}.parquet")
 
 
 STREAM_TRIP_FILES_TO_FACT_SQL = FACT_CTE + "SELECT * FROM fact"
+
+
+def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the loaded fact table and dimensions; one outcome row per table."""
+    wh, f = _loaded(spark, folder, "reset")
+    wh.load_zones(f.zones())
+    return wh.reset()
+
+
+RESET_TABLES_SQL = FACT_CTE + """
+SELECT 'fact_trips' AS table_name, count(*) AS rows_dropped, false AS exists_after FROM fact
+UNION ALL SELECT 'dim_taxi_zone', count(*), false FROM zones
+UNION ALL VALUES ('dim_payment_type', 6, false), ('dim_ratecode', 6, false)"""
+
+
+FIRST_YEAR_LOADED = 2024
+
+
+def load_missing_months(spark: SparkSession, folder: str, year: int = FIRST_YEAR_LOADED) -> DataFrame:
+    """Complete a fact table that holds one year; one outcome row per source month."""
+    wh = Warehouse.scratch(spark, "missing")
+    f = TripFolder(spark, folder)
+    wh.load_fact(f.fact().where(F.col("pickup_month").startswith(f"{year}-")))
+    return wh.load_missing_months(f.trips())
+
+
+LOAD_MISSING_MONTHS_SQL = FACT_CTE + f"""
+SELECT m.source_month AS month,
+       CASE WHEN m.source_month LIKE '{FIRST_YEAR_LOADED}-%' AND count(f.pickup_month) > 0
+            THEN 'present' ELSE 'loaded' END AS status,
+       count(f.pickup_month) AS rows
+FROM (SELECT DISTINCT source_month FROM ({raw_sql('yellow_trips')}) raw) m
+LEFT JOIN fact f ON f.pickup_month = m.source_month
+GROUP BY m.source_month"""
+
+
+RECONCILED_WITHOUT_YEAR = 2023
+
+
+def reconcile_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare a fact table with a doubled month and a deleted year to its source."""
+    wh, f = _loaded(spark, folder, "reconcile")
+    again = clean_trips(f.trips().where(F.col("source_month") == APPEND_MONTH))
+    wh.load_star(again, mode="append", create_dimensions=False)
+    wh.delete_year(RECONCILED_WITHOUT_YEAR)
+    return compare_fact_rows(f.fact(), wh.fact())
+
+
+RECONCILE_FACT_TABLE_SQL = FACT_CTE + f"""
+SELECT pickup_month AS month, count(*) AS expected_rows, count(*) * copies AS stored_rows,
+       CASE WHEN copies = 0 THEN count(*) ELSE 0 END AS missing_rows,
+       CASE WHEN copies = 2 THEN count(*) ELSE 0 END AS surplus_rows
+FROM (SELECT pickup_month, CASE WHEN pickup_month = '{APPEND_MONTH}' THEN 2
+             WHEN pickup_month LIKE '{RECONCILED_WITHOUT_YEAR}-%' THEN 0 ELSE 1 END AS copies FROM fact) f
+GROUP BY pickup_month, copies"""
+
+
+def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys that no dimension row or more than one describes."""
+    f = TripFolder(spark, folder)
+    zones = (f.zones(), "location_id")
+    return undescribed_keys(
+        f.fact(),
+        {
+            "payment_type_id": (payment_type_dim(spark), "payment_type_id"),
+            "ratecode_id": (ratecode_dim(spark), "ratecode_id"),
+            "pulocationid": zones,
+            "dolocationid": zones,
+        },
+    )
+
+
+_KEY_CHECK = """
+SELECT '{column}' AS fact_column, CAST(f.{column} AS DOUBLE) AS key_value,
+       (SELECT count(*) FROM {dimension} d WHERE d.{key} = f.{column}) AS dimension_rows,
+       f.trips, f.total_revenue
+FROM (SELECT {column}, count(*) AS trips, sum(total_amount) AS total_revenue FROM fact GROUP BY 1) f"""
+
+STAR_KEY_CHECK_SQL = (
+    FACT_CTE
+    + "SELECT * FROM ("
+    + " UNION ALL ".join(
+        _KEY_CHECK.format(column=column, dimension=dimension, key=key)
+        for column, dimension, key in (
+            ("payment_type_id", "range(1, 7)", "range"),
+            ("ratecode_id", "range(1, 7)", "range"),
+            ("pulocationid", "zones", "location_id"),
+            ("dolocationid", "zones", "location_id"),
+        )
+    )
+    + ") k WHERE dimension_rows <> 1"
+)

@@ -1,70 +1,64 @@
-"""Ingest monthly trip files as they land, appending cleaned fact rows.
-
-A Structured Streaming file source lists the landing folder, and each
-micro-batch takes the files that arrived since the last one.  Rows are
-cleaned against the month of their own file and shaped as fact rows; the
-Parquet file sink appends them partitioned by ``pickup_month``.
-
-Progress is durable: the checkpoint records which files each batch read and
-the sink's commit log records which batches were written, so a restart after
-a stop (or a lost driver) resumes where it left off and no file is loaded
-twice or skipped.  There is no watermark: late rows are loaded whenever they
-pass the month rule.  Batch readers read the sink folder with
-``spark.read.parquet``, which honours the commit log.
+"""Ingest monthly trip files as they land, appending cleaned rows to ``fact_trips``.
+
+The stream carries only the names of new files.  Each micro-batch reads its
+files with the layout each of them has, cleans their rows against the month of
+their own file and appends them to the warehouse's fact table.
+
+The checkpoint records which files each batch holds.  A batch that was stopped
+runs again on the same files after a restart, and the warehouse makes such a
+repeat harmless, so no file is skipped or loaded twice.  There is no
+watermark: late rows are loaded whenever they pass the month rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from fareway.operators.model import fact_rows
-from fareway.schema import FACT_COLUMNS
-from fareway.sources.trips import cast_known_columns, lowercase_columns
+from fareway.plans.warehouse import Warehouse
+from fareway.sources.trips import read_trip_table, union_trip_layouts, with_source_month
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-def trip_file_stream(
-    spark: SparkSession,
-    landing: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Raw trips of the files arriving in ``landing``, as a streaming DataFrame.
+#: Files of one micro-batch, each read with its own schema.
+MAX_FILES = 24
 
-    One layout per stream: ``schema`` gives it, or it is taken from the files
-    already present.  Rows without a ``source_file`` column are tagged with the
-    path of their file.
-    """
-    batch = spark.read
-    stream = spark.readStream.format("parquet")
-    if file_glob:
-        batch = batch.option("pathGlobFilter", file_glob)
-        stream = stream.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    if schema is None:
-        schema = batch.parquet(landing).schema
-    raw = lowercase_columns(stream.schema(schema).load(landing))
-    if "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
-    return cast_known_columns(raw)
+
+class FactLoader:
+    """Loads the files of each micro-batch into a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, checkpoint: str, rules: CleaningRules = DEFAULT_RULES):
+        self.warehouse = warehouse
+        self.stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+        self.rules = rules
+        self.saved: list[str] = []
+
+    def __call__(self, files: DataFrame, batch_id: int) -> None:
+        self.close()  # a new batch starts only after the one before is recorded
+        paths = [row.path for row in files.select("path").collect()]
+        if paths:
+            raw = [with_source_month(read_trip_table(self.warehouse.spark, path)) for path in paths]
+            rows = fact_rows(clean_trips(union_trip_layouts(raw), rules=self.rules))
+            self.saved += self.warehouse.append_batch(rows, f"{self.stream}_{batch_id}")
+
+    def close(self) -> None:
+        """Drop the copies kept for a repeat of the last batch."""
+        while self.saved:
+            self.warehouse.drop_table(self.saved.pop())
 
 
 def start_fact_stream(
-    spark: SparkSession,
+    loader: FactLoader,
     landing: str,
-    fact_path: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    rules: CleaningRules = DEFAULT_RULES,
+    max_files_per_trigger: int = MAX_FILES,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Start the ingest query.
 
@@ -72,49 +66,30 @@ def start_fact_stream(
     scheduled incremental load); otherwise it keeps polling the landing
     folder every ``processing_time``.
     """
-    raw = trip_file_stream(spark, landing, file_glob, max_files_per_trigger, schema)
-    fact = fact_rows(clean_trips(raw, rules=rules))
-    writer = (
-        fact.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("pickup_month")
-        .option("checkpointLocation", checkpoint)
-    )
+    files = loader.warehouse.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        files = files.option("pathGlobFilter", file_glob)
     writer = (
-        writer.trigger(availableNow=True)
-        if available_now
-        else writer.trigger(processingTime=processing_time)
+        files.load(landing).select("path").writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
     )
-    return writer.start(fact_path)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return writer.trigger(**trigger).start()
 
 
 def stream_trip_files_to_fact(
-    spark: SparkSession,
+    warehouse: Warehouse,
     landing: str,
-    fact_path: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     rules: CleaningRules = DEFAULT_RULES,
-    schema: StructType | None = None,
 ) -> DataFrame:
-    """Load every file that has landed so far, then return the whole fact table."""
-    query = start_fact_stream(
-        spark,
-        landing,
-        fact_path,
-        checkpoint,
-        file_glob,
-        max_files_per_trigger,
-        rules,
-        schema=schema,
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"trip ingest failed: {query.exception()}")
-    return read_streamed_fact(spark, fact_path)
+    """Load every file that has landed so far, then return the whole fact table.
 
-
-def read_streamed_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The fact rows committed by the ingest query so far."""
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    Each landing folder has its own ``checkpoint``; a new stream needs a new one.
+    """
+    loader = FactLoader(warehouse, checkpoint, rules)
+    start_fact_stream(loader, landing, checkpoint, file_glob, max_files_per_trigger).awaitTermination()
+    loader.close()
+    return warehouse.fact()

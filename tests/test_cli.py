@@ -42,6 +42,10 @@ def test_commands_end_to_end(spark, data_root, scratch):
     assert main(base + ["load", "--files", *files, "--mode", "append"], spark) == 0
     assert wh.fact_months() == ["2025-01"]
 
+    assert main(base + ["reset"], spark) == 0
+    assert not any(wh.exists(t) for t in (wh.FACT, wh.PAYMENT, wh.RATECODE, wh.ZONES))
+    assert [r.rows_dropped for r in wh.reset().collect()] == [None] * 4
+
 
 def test_zones_and_load(spark, data_root, scratch):
     folder = TripFolder(spark, f"{data_root}/sf0.001")

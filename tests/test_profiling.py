@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 from fareway.operators import profiling
+from fareway.operators.cleaning import clean_trips
+from fareway.operators.model import fact_rows
 from fareway.sources.trips import with_source_month
 from tests.trip_rows import boundary_trips
 
@@ -43,8 +45,21 @@ def test_late_trips_and_audit(spark):
     raw = with_source_month(boundary_trips(spark))
     late = {(r.source_month, r.pickup_month): r.trips for r in profiling.late_trip_counts(raw).collect()}
     assert late == {("2025-01", "2025-02"): 1, ("2025-01", "2024-12"): 1}
-    audit = profiling.row_count_audit(raw).first()
-    assert (audit.rows_in, audit.rows_out, audit.rows_loaded) == (17, 6, 6)
+    fact = fact_rows(clean_trips(raw))
+    assert tuple(profiling.row_count_audit(raw, fact).first())[1:] == (17, 6, 6)
+    lost = fact.where("vendorid > 2")
+    assert tuple(profiling.row_count_audit(raw, lost).first())[1:] == (17, 6, 4)
+
+
+def test_layout_comparison(spark):
+    left = spark.createDataFrame([(1, None), (2, math.nan)], "id int, fee double")
+    right = spark.createDataFrame([(1, "x")], "id int, flag string")
+    got = {r.column: tuple(r)[2:] for r in profiling.compare_layouts("a/b", left, right).collect()}
+    assert got == {
+        "id": ("both", 2, 1, 0, 0, 0, 0, "none", "none"),
+        "fee": ("left_only", 2, None, 1, None, 1, None, "null+NaN", None),
+        "flag": ("right_only", None, 1, None, 0, None, 0, None, "none"),
+    }
 
 
 def test_shape_profile(spark):

@@ -73,6 +73,11 @@ JOBS = {
         warehouse_jobs.stream_trip_files_to_fact,
         warehouse_jobs.STREAM_TRIP_FILES_TO_FACT_SQL,
     ),
+    "zone_flows": (dashboard_jobs.zone_flows, dashboard_jobs.ZONE_FLOWS_SQL),
+    "reset_tables": (warehouse_jobs.reset_tables, warehouse_jobs.RESET_TABLES_SQL),
+    "load_missing_months": (warehouse_jobs.load_missing_months, warehouse_jobs.LOAD_MISSING_MONTHS_SQL),
+    "reconcile_fact_table": (warehouse_jobs.reconcile_fact_table, warehouse_jobs.RECONCILE_FACT_TABLE_SQL),
+    "star_key_check": (warehouse_jobs.star_key_check, warehouse_jobs.STAR_KEY_CHECK_SQL),
     "row_count_audit": (profiling_jobs.row_count_audit, profiling_jobs.ROW_COUNT_AUDIT_SQL),
     "cleaning_funnel": (profiling_jobs.cleaning_funnel, profiling_jobs.CLEANING_FUNNEL_SQL),
     "late_trip_counts": (profiling_jobs.late_trip_counts, profiling_jobs.LATE_TRIP_COUNTS_SQL),
