@@ -24,6 +24,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareway.functions.months import MONTH_PATTERN, month_ranges, validate_months
 from fareway.operators.cleaning import (
@@ -74,6 +75,12 @@ def _check_month(month: str) -> str:
     return month
 
 
+def _new_columns(df: DataFrame) -> list[str]:
+    """Source columns beyond the standard trip layout."""
+    known = {*STAGE_SCHEMA.fieldNames(), "reject_rule"}
+    return [c for c in df.columns if c not in known]
+
+
 class Warehouse:
     """Star-schema tables in one database of the session catalog."""
 
@@ -151,8 +158,9 @@ class Warehouse:
         """Write one cleaned month to ``clean_stage``, replacing only that month."""
         month = _check_month(month)
         self._ensure_partitioned(self.STAGE, ddl(STAGE_SCHEMA), "source_month")
-        rows = conform_trips(clean.where(F.col("source_month") == month))
-        cols = [f.name for f in STAGE_SCHEMA.fields if f.name != "source_month"]
+        clean = clean.where(F.col("source_month") == month)
+        rows = self._matched(self.STAGE, conform_trips(clean, keep=(*_new_columns(clean), "source_month")))
+        cols = [c for c in rows.columns if c != "source_month"]
         self._overwrite_partition(self.STAGE, rows, "source_month", month, cols)
 
     def stage(self, months: Iterable[str] | None = None) -> DataFrame:
@@ -161,7 +169,16 @@ class Warehouse:
         chosen = validate_months(months)
         if chosen is not None:
             df = df.where(F.col("source_month").isin(chosen))
-        return df.select(*[f.name for f in STAGE_SCHEMA.fields])
+        return df.select(*[f.name for f in STAGE_SCHEMA.fields], *_new_columns(df))
+
+    def _matched(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` in the column order of a table, which gains the columns it lacks."""
+        held = self.table(name).columns
+        new = StructType([f for f in rows.schema.fields if f.name not in held])
+        if new.fields:
+            self.spark.sql(f"ALTER TABLE {self.table_name(name)} ADD COLUMNS ({ddl(new)})")
+        present = set(rows.columns)
+        return rows.select(*(c if c in present else F.lit(None).alias(c) for c in self.table(name).columns))
 
     def _replace_months(
         self, name: str, rows: DataFrame, all_months: set[str], months_with_rows: set[str]
@@ -172,18 +189,18 @@ class Warehouse:
         without rows are emptied by a static overwrite, because a dynamic
         overwrite never touches a month it writes no rows for.
         """
-        rows = rows.hint("rebalance", "source_month")
         if not self.exists(name):
-            rows.write.option(*_DYNAMIC).partitionBy("source_month").saveAsTable(
+            rows.hint("rebalance", "source_month").write.option(*_DYNAMIC).partitionBy("source_month").saveAsTable(
                 self.table_name(name)
             )
             return
+        rows = self._matched(name, rows)
         columns = [c for c in rows.columns if c != "source_month"]
         for month in sorted(all_months - months_with_rows):
             empty = rows.limit(0)
             self._overwrite_partition(name, empty, "source_month", _check_month(month), columns)
         if months_with_rows:
-            rows.write.mode("overwrite").insertInto(self.table_name(name))
+            rows.hint("rebalance", "source_month").write.mode("overwrite").insertInto(self.table_name(name))
 
     def stage_clean(
         self,
@@ -197,7 +214,8 @@ class Warehouse:
         A month present in ``raw`` replaces its earlier stage, also when none of
         its rows survive; other months are untouched.  With ``with_rejects`` the
         dropped rows go to ``clean_rejects`` the same way (``with_stage=False``
-        writes only those).  Returns the per-month counts (``source_month,
+        writes only those).  Columns that no earlier file had are added to both
+        tables.  Returns the per-month counts (``source_month,
         rows_in, rows_out``) from one aggregate pass, which also tells which
         months have no survivors.
         """
@@ -217,11 +235,13 @@ class Warehouse:
         with_drops = {r["source_month"] for r in counts if r["rows_in"] > r["rows_out"]}
 
         if with_stage:
-            survivors = conform_trips(clean_trips(raw, rules=rules))
+            survivors = conform_trips(
+                clean_trips(raw, rules=rules), keep=(*_new_columns(raw), "source_month")
+            )
             self._replace_months(self.STAGE, survivors, all_months, with_survivors)
         if with_rejects:
             rows = conform_trips(
-                tag_rejects(raw, rules=rules), keep=("reject_rule", "source_month")
+                tag_rejects(raw, rules=rules), keep=(*_new_columns(raw), "reject_rule", "source_month")
             )
             self._replace_months(self.REJECTS, rows, all_months, with_drops)
         return self.spark.createDataFrame(
@@ -232,8 +252,8 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         """Rows cleaning dropped, values unchanged, with ``source_month`` and
         ``reject_rule``."""
-        cols = [f.name for f in STAGE_SCHEMA.fields] + ["reject_rule"]
-        return self.table(self.REJECTS).select(*cols)
+        df = self.table(self.REJECTS)
+        return df.select(*[f.name for f in STAGE_SCHEMA.fields], "reject_rule", *_new_columns(df))
 
     # -- dimensions -------------------------------------------------------
 

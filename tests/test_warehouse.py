@@ -238,3 +238,16 @@ def test_replace_discards_months_not_reloaded(wh, odd):
     wh.load_fact(only, "replace")
     assert bag(wh.fact()) == bag(only)
     assert wh.fact_months() == ["2024-05"]
+
+
+def test_new_source_columns_reach_stage_and_rejects(spark):
+    wh = Warehouse.scratch(spark, "columns_test")
+    raw = boundary_trips(spark)
+    wh.stage_clean(raw, with_rejects=True)
+    later = boundary_trips(spark, "yellow_tripdata_2025-02.parquet").withColumn("night_fee", F.lit(1.5))
+    wh.stage_clean(later, with_rejects=True)
+    fees = wh.stage().groupBy("source_month").agg(F.sum("night_fee"), F.count("*")).collect()
+    assert {tuple(r) for r in fees} == {("2025-01", None, 6), ("2025-02", 1.5, 1)}
+    assert wh.rejects().where("night_fee = 1.5").count() == 16
+    wh.stage_month(clean_trips(raw.withColumn("toll_tag", F.lit("t"))), "2025-01")
+    assert wh.stage().where("toll_tag = 't' AND night_fee IS NULL").count() == 6
