@@ -1,15 +1,13 @@
-"""Main text of web pages through wrappers inferred for each host.
-
-The pages of a host are read as one stream of block elements after another and
-aligned element by element into one pattern without alternatives, the host's
-wrapper: an element that some page lacks is optional, one that follows itself is
-repeated, and a place whose text differs between pages is a slot, otherwise it
-is template text.  Aligning is a merge in any order, so tasks align the pages
-they read and only wrappers are shuffled, whatever a host's number of pages.
-
-The wrapper decides which places hold content: not those inside navigation,
-forms, adverts and the like, not lists of links, and not template text outside
-the article.  Each page's text is then read from the places that stay.
+"""Main text of web pages, with what the pages of a host share left out.
+
+A page's text is that of its article.  A page without one gives all its text
+but navigation, forms, adverts and the like, lists of links, and template text:
+what most pages of the host repeat word for word in the same place.
+
+Texts are compared between pages by their place, the path of elements around
+them.  Counting them is a sum in any order, so no task needs all pages of a
+host, and a fixed notice is told from the main text beside it even where both
+have the same place.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -33,8 +32,8 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-WORDS = re.compile("[a-z]+")
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NUMBERS = re.compile(r"[-_]*\d+")
 
 #: Elements that run inside a line of text.
 INLINE = frozenset(
@@ -48,33 +47,56 @@ SELF_CLOSING = {
     "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
 }
-#: Elements and parts of class names that hold no main text.
-CHROME_TAGS = frozenset("head title nav footer aside form button menu dialog iframe object figure".split())
-CHROME_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
-    "consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
-    "promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget complementary contentinfo".split()
+ARTICLE_TAGS = ("main", "article")
+#: Elements that hold no main text, and those that hold none outside an article.
+CHROME_TAGS = frozenset("head title nav footer aside form button menu dialog iframe object".split())
+OUTER_CHROME_TAGS = frozenset(["header", "figure"])
+#: Whole class, id and role names of elements that hold no main text.
+COMMENT_NAMES = frozenset(
+    "comment comments comment-list comments-area comment-section commentlist disqus disqus_thread replies reply respond".split()
+)
+CHROME_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs cookie cookies cookie-banner "
+    "cookie-bar cookie-consent cookie-notice consent footer site-footer page-footer masthead menu main-menu modal nav "
+    "navbar navigation main-nav newsletter notice notices pagination popup promo promotion related related-posts search "
+    "search-form share sharing share-buttons sidebar side-bar signup social social-links sponsor sponsored subscribe "
+    "toolbar widget widget-area complementary contentinfo".split()
 )
 
 
-def blocks(page: str | None) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order, each with its place and letters inside links.
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    label: str
+    names: frozenset[str]
 
-    A place is the path of block elements around the text with their class and
-    id names, without digits.  White space in a block is one space.
-    """
-    found: list[tuple[str, str, int]] = []
-    open_tags: list[tuple[str, str]] = []
+
+class Block(NamedTuple):
+    place: str
+    text: str
+    article: bool  # in an article
+    chrome: bool  # in navigation, a form, an advert or the like
+    links: bool  # in a list of links
+
+    def code(self) -> int:
+        """A hash of the text and its place."""
+        return xxhash.xxh3_64_intdigest(f"{self.place}\n{self.text}") - 2**63
+
+
+def _parsed(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
+    """The elements of a page, and its texts with their element, place and letters inside links."""
+    elements = [Element("", 0, "", frozenset())]
+    found: list[tuple[int, str, str, int]] = []
+    opened: list[int] = []
     text: list[str] = []
-    linked, links = 0, 0
-    page = page or ""
+    linked, in_link = 0, False
 
     def end_block() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            found.append(("/".join(label for _, label in open_tags), joined, linked))
+            place = "/".join(elements[i].label for i in opened)
+            found.append((opened[-1] if opened else 0, place, joined, linked))
         text.clear()
         linked = 0
 
@@ -84,12 +106,12 @@ def blocks(page: str | None) -> list[tuple[str, str, int]]:
         at = token.end()
         if piece:
             text.append(piece)
-            linked += len(piece) if links else 0
+            linked += len(piece) if in_link else 0
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if tag == "a":
-            links = 0 if token[2] else 1
+            in_link = not token[2]
         if tag == "br":
             text.append(" ")
         if tag in INLINE or tag == "br":
@@ -98,62 +120,109 @@ def blocks(page: str | None) -> list[tuple[str, str, int]]:
         if tag in VOID:
             continue
         if token[2]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
+            for depth in range(len(opened) - 1, -1, -1):
+                if elements[opened[depth]].tag == tag:
+                    del opened[depth:]
                     break
             continue
-        if open_tags and open_tags[-1][0] == "p":
-            open_tags.pop()
-        if open_tags and open_tags[-1][0] in SELF_CLOSING.get(tag, ()):
-            open_tags.pop()
-        names = sorted(set(WORDS.findall(" ".join(map("".join, NAMES.findall(token[4]))).lower())))
-        open_tags.append((tag, ".".join([tag, *names])))
+        if opened and elements[opened[-1]].tag == "p":
+            opened.pop()
+        if opened and elements[opened[-1]].tag in SELF_CLOSING.get(tag, ()):
+            opened.pop()
+        if opened and elements[opened[-1]].tag == "head" and tag != "title":
+            opened.pop()
+        names = frozenset(NUMBERS.sub("", " ".join(map("".join, NAMES.findall(token[4]))).lower()).split())
+        elements.append(Element(tag, opened[-1] if opened else 0, ".".join([tag, *sorted(names)]), names))
+        opened.append(len(elements) - 1)
     if at < len(page):
         text.append(page[at:])
     end_block()
-    return found
+    return elements, found
 
 
-def _in_article(place: str) -> bool:
-    return any(label.split(".")[0] in ("article", "main") for label in place.split("/"))
+def _around_article(elements: list[Element], letters: list[int]) -> set[int]:
+    """The elements around the longest article and the longest main element.
 
+    One among comments is taken only if there is no other.
+    """
+    comment = [False] * len(elements)
+    for i, element in enumerate(elements):
+        comment[i] = comment[element.parent] or not COMMENT_NAMES.isdisjoint(element.names)
+    around: set[int] = set()
+    for tag in ARTICLE_TAGS:
+        at = max((i for i, e in enumerate(elements) if e.tag == tag), key=lambda i: (not comment[i], letters[i]), default=0)
+        while at:
+            at = elements[at].parent
+            around.add(at)
+    return around
 
-def _is_chrome(place: str) -> bool:
-    inside = False
-    for label in place.split("/"):
-        tag, *names = label.split(".")
-        if tag in CHROME_TAGS or CHROME_NAMES.intersection(names) or (tag == "header" and not inside):
-            return True
-        inside = inside or tag in ("article", "main")
-    return False
 
+def blocks(page: str | None) -> list[Block]:
+    """The text blocks of a page in order.
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wrapper elements of each host, over the pages of one task."""
-    wrappers: dict[tuple[str, str], list] = {}
-    for batch in batches:
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            times: dict[str, int] = {}
-            for place, text, linked in blocks(page.as_py()):
-                print_ = xxhash.xxh3_64_intdigest(text) - 2**63
-                node = wrappers.setdefault((host, place), [0, 0, 0, 0, print_, print_])
-                times[place] = times.get(place, 0) + 1
-                node[2] += len(text)
-                node[3] += linked
-                node[4] = min(node[4], print_)
-                node[5] = max(node[5], print_)
-            for place, n in times.items():
-                node = wrappers[host, place]
-                node[0] += 1
-                node[1] = max(node[1], n)
-    rows = [(*key, *node, _is_chrome(key[1]), _in_article(key[1])) for key, node in wrappers.items()]
-    columns = list(zip(*rows, strict=True)) or [[]] * 10
-    kinds = [pa.string()] * 2 + [pa.int64()] * 6 + [pa.bool_()] * 2
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-        ["host", "place", "pages", "times", "letters", "linked", "low", "high", "chrome", "article"],
+    A place is the path of block elements around the text with their class, id
+    and role names, without numbers.  White space in a block is one space.
+    Names on the page's body, on an article or on what holds the article say
+    nothing about the text inside.
+    """
+    elements, found = _parsed(page or "")
+    letters = [0] * len(elements)
+    in_list, in_links = [0] * len(elements), [0] * len(elements)
+    lists = [e.parent if e.tag in ("li", "dt", "dd") else i for i, e in enumerate(elements)]
+    for at, _, text, linked in found:
+        letters[at] += len(text)
+        in_list[lists[at]] += len(text)
+        in_links[lists[at]] += linked
+    for i in range(len(elements) - 1, 0, -1):
+        letters[elements[i].parent] += letters[i]
+
+    around = _around_article(elements, letters)
+    article, chrome = [False] * len(elements), [False] * len(elements)
+    for i, (tag, parent, _, names) in enumerate(elements):
+        article[i] = article[parent] or tag in ARTICLE_TAGS
+        chrome[i] = (
+            chrome[parent]
+            or (tag in CHROME_TAGS and not (tag == "form" and i in around))
+            or (tag in OUTER_CHROME_TAGS and not article[parent] and i not in around)
+            or (tag not in ("html", "body", *ARTICLE_TAGS) and i not in around and not CHROME_NAMES.isdisjoint(names))
+        )
+    return [
+        Block(place, text, article[at], chrome[at], 2 * in_links[lists[at]] > in_list[lists[at]])
+        for at, place, text, _ in found
+    ]
+
+
+PLACES = pa.list_(
+    pa.struct(
+        [("place", pa.string()), ("times", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("texts", pa.list_(pa.int64()))]
     )
+)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page a hash of its text without chrome, and its places with hashes of their texts."""
+    for batch in batches:
+        prints, places = [], []
+        for page in batch.column(1):
+            found = blocks(page.as_py())
+            own = "\n".join([b.text for b in found if not b.chrome])
+            prints.append(xxhash.xxh3_64_intdigest(own) - 2**63)
+            codes: dict[str, list[int]] = {}
+            outer: dict[str, set[int]] = {}
+            for block in found:
+                code = block.code()
+                codes.setdefault(block.place, []).append(code)
+                if not (block.article or block.chrome):
+                    outer.setdefault(block.place, set()).add(code)
+            places.append(
+                [
+                    {"place": p, "times": len(c), "low": min(c), "high": max(c), "texts": list(outer.get(p, ()))}
+                    for p, c in codes.items()
+                ]
+            )
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(prints, pa.int64()), pa.array(places, PLACES)], ["host", "print", "places"]
+        )
 
 
 def _host(url_col: str) -> Column:
@@ -162,51 +231,53 @@ def _host(url_col: str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host and element of its wrapper that holds text.
+    """One row per host and place that holds text on its pages.
 
     Columns: ``host``, ``place`` (path of the element), ``optional`` and
-    ``repeated``, ``slot`` (its text differs between pages or places),
-    ``link_share`` (share of its letters inside links), ``chrome`` (it stands in
-    navigation, a form, an advert or the like) and ``article`` (in an article).
+    ``repeated``, ``slot`` (its text differs between pages or places) and
+    ``template``, the hashes of texts outside articles that more than half of
+    the pages with that place repeat there, three at least; null if there are none.
     """
     rows = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
-    elements = (
-        rows.mapInArrow(
-            _aligned,
-            "host string, place string, pages long, times long, letters long, linked long, low long, high long, "
-            "chrome boolean, article boolean",
-        )
-        .groupBy("host", "place", "chrome", "article")
-        .agg(
-            *(F.sum(c).alias(c) for c in ("pages", "letters", "linked")),
-            *(F.max(c).alias(c) for c in ("times", "high")),
-            F.min("low").alias("low"),
-        )
+    kind = "array<struct<place: string, times: long, low: long, high: long, texts: array<long>>>"
+    distinct = stored(
+        rows.mapInArrow(_places, f"host string, print long, places {kind}")
+    )
+    places = distinct.select("host", F.explode("places").alias("at")).select("host", "at.*")
+    elements = places.groupBy("host", "place").agg(
+        F.count("*").alias("pages"), F.max("times").alias("times"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    template = (
+        places.select("host", "place", F.explode("texts").alias("text"))
+        .groupBy("host", "place", "text")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= TEMPLATE_PAGES)
+        .join(elements.select("host", "place", "pages"), ["host", "place"])
+        .where("2 * n > pages")
+        .groupBy("host", "place")
+        .agg(F.collect_list("text").alias("template"))
     )
-    counts = rows.groupBy("host").agg(F.count("*").alias("all_pages"))
-    return elements.join(counts, "host").select(
+    counts = distinct.groupBy("host").agg(F.count("*").alias("all_pages"))
+    return elements.join(counts, "host").join(template, ["host", "place"], "left").select(
         "host",
         "place",
         (F.col("pages") < F.col("all_pages")).alias("optional"),
         (F.col("times") > 1).alias("repeated"),
         ((F.col("low") != F.col("high")) | (F.col("pages") < TEMPLATE_PAGES)).alias("slot"),
-        (F.col("linked") / F.col("letters")).alias("link_share"),
-        "chrome",
-        "article",
+        "template",
     )
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, article, rest in zip(*map(batch.column, ("html", "article", "rest")), strict=True):
-            found = blocks(page.as_py())
-            for places in (article, rest):
-                places = set(places.as_py() or [])
-                text = "\n\n".join([text for place, text, _ in found if place in places])
-                if text:
-                    break
-            texts.append(text)
+        for page, template in zip(batch.column("html"), batch.column("template"), strict=True):
+            found = [b for b in blocks(page.as_py()) if not b.chrome]
+            own = [b.text for b in found if b.article]
+            if not own:
+                known = set(template.as_py() or [])
+                own = [b.text for b in found if not b.links and b.code() not in known]
+            texts.append("\n\n".join(own))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page"), batch.column("url"), pa.array(texts, pa.string())], ["page", "url", "text"]
         )
@@ -220,27 +291,23 @@ def main_text(
     Returns the id and url columns and ``text``: the blocks of the article in
     page order, joined by a blank line, with character references decoded and
     white space inside a block turned into one space.  A null or empty page, or
-    one without main text, has an empty text; a page without a host shares a
-    wrapper with others of that kind; an empty table gives no rows; other
+    one without main text, has an empty text; pages without a host are compared
+    like those of one host; an empty table gives no rows; other
     columns are ignored.
     """
-    wrappers = infer_wrappers(pages, url_col, html_col)
-    content = stored(
-        wrappers.where("not chrome and link_share <= 0.5 and (slot or article)")
+    template = stored(
+        infer_wrappers(pages, url_col, html_col)
+        .where("template is not null")
         .groupBy("host")
-        .agg(
-            F.collect_set(F.when(F.col("article"), F.col("place"))).alias("article"),
-            F.collect_set(F.when(~F.col("article"), F.col("place"))).alias("rest"),
-        )
+        .agg(F.flatten(F.collect_list("template")).alias("template"))
     )
-    places = F.array_join(F.concat("article", "rest"), " ")
-    size = content.agg(F.sum(F.length("host") + F.length(places))).first()[0] or 0
+    size = template.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
     rows = pages.select(
         F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), _host(url_col).alias("host")
     )
-    joined = rows.join(F.broadcast(content) if size < BROADCAST_BYTES else content, "host", "left")
+    joined = rows.join(F.broadcast(template) if size < BROADCAST_BYTES else template, "host", "left")
     kind = pages.schema[id_col].dataType.simpleString()
-    found = joined.select("page", "url", "html", "article", "rest").mapInArrow(
+    found = joined.select("page", "url", "html", "template").mapInArrow(
         _extracted, f"page {kind}, url string, text string"
     )
     return found.select(F.col("page").alias(id_col), F.col("url").alias(url_col), "text")

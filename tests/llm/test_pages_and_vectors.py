@@ -37,6 +37,28 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert wrapper["html/body/article/h1"].slot and not wrapper["html/body/article/h1"].optional
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    """The main texts of pages of one host."""
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.main_text(table).orderBy("page_id").collect()]
+
+
+def test_names_around_an_article_do_not_hide_it(spark):
+    """The pages are made up."""
+    figure = "<figure><pre>code</pre><figcaption>Caption</figcaption></figure>"
+    pages = [
+        "<body class='with-sidebar search'><article><p>Text</article>",
+        "<body><div class='content no-sidebar'><p>Text</div>",
+        "<body><article class='post comments-open related'><p>Text</article>",
+        "<body><form id=page><div class='widget search'><article><p>Text</article></div></form>",
+        f"<body><article><p>Text</p>{figure}</article><figure>Logo</figure>",
+        "<head><title>Title</title><body><main class=banner><p>Text</main>",
+        "<main><article><p>Text</article><div id=comments><article class=comment><p>A longer remark</article></div></main>",
+        "<body><div class='sidebar'><p>Aside</div><div><p>Text</div>",
+    ]
+    assert texts_of(spark, pages) == ["Text"] * 4 + ["Text\n\ncode\n\nCaption"] + ["Text"] * 3
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
