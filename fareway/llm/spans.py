@@ -1,9 +1,15 @@
 """Remove passages that repeat across documents, by sliding spans of sentences.
 
-Every run of four consecutive sentences is hashed.  A run found in several
-documents stays in the one with the smallest id, and a run found twice in a
-document stays in its first place; each sentence that another such run covers
-goes.  Sliding by one sentence finds a passage wherever it starts.
+Every run of consecutive sentences with eighteen words or just over is hashed.
+A run found in several documents stays in the one with the smallest id, and a
+run found twice in a document stays in its first place; each sentence that
+another such run covers goes.  Sliding by one sentence finds a passage wherever
+it starts.
+
+Sentences also end inside every window of nine words, at the word with the
+smallest hash.  Away from its first and last eight words a passage is so cut in
+the same places wherever it stands, and one of 51 words or more always holds a
+whole run.  A few words may stay at each end of a passage.
 """
 
 from __future__ import annotations
@@ -19,23 +25,23 @@ from pyspark.sql.types import LongType, StringType, StructType
 from fareway.llm.hashing import ODD, mixed, word_codes
 from fareway.llm.storage import stored
 
-SPAN_SENTENCES = 4
-SPAN_WORDS = 10
-CUT_WORDS = np.uint64(6)
-_POWERS = np.cumprod(np.full(4096, ODD[3], np.uint64))
+SPAN_WORDS = 18
+SHORT_TEXT_WORDS = 10
+CUT_WINDOW = 9
+_BACK = np.uint64(pow(int(ODD[3]), -1, 2**64))
 
 
-def sentence_spans(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Where the sentences of a UTF-8 text start, and a hash for the run from each one on.
+def sentence_spans(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the sentences of a UTF-8 text start, a hash for the run from each one on, and the sentence after it.
 
-    The hash is 0 where fewer than four sentences follow or they have fewer than ten words.  A
-    sentence ends with a stop or its line, and also after words chosen by their
-    hash, one in six: a passage pasted into the middle of a sentence is so
-    cut in the same places wherever it stands.
+    A run goes on until it has eighteen words.  The hash is 0 where the text ends
+    before, but a whole text of ten words or more is a run.  A sentence ends with
+    a stop, its line or the word with the smallest hash among any nine in a row,
+    the last one of equals.
     """
     codes = word_codes(text)
     if not len(codes):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     letters = np.frombuffer(text, np.uint8)
     blank = (letters == 32) | ((letters >= 9) & (letters <= 13))
     before = np.concatenate(([True], blank[:-1]))
@@ -43,36 +49,42 @@ def sentence_spans(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     ends = np.append(np.flatnonzero(blank & ~before), len(letters))[: len(starts)]
     lines = np.cumsum(letters == 10)
     last = letters[ends - 1]
-    stop = (last == 46) | (last == 33) | (last == 63) | (codes % CUT_WORDS == 0)
+    stop = (last == 46) | (last == 33) | (last == 63)
     stop[:-1] |= lines[starts[1:]] > lines[starts[:-1]]
+    if len(codes) >= CUT_WINDOW:
+        windows = np.lib.stride_tricks.sliding_window_view(codes, CUT_WINDOW)
+        stop[np.arange(len(windows)) + CUT_WINDOW - 1 - windows[:, ::-1].argmin(axis=1)] = True
 
     first = np.concatenate(([0], np.flatnonzero(stop[:-1]) + 1))
-    sizes = np.diff(first, append=len(codes))
-    place = np.arange(len(codes)) - np.repeat(first, sizes)
-    sentence = np.add.reduceat(codes * _POWERS[place % len(_POWERS)], first)
-    spans = np.zeros(len(first), np.uint64)
-    runs = len(first) - SPAN_SENTENCES + 1
-    if runs > 0:
-        words = sum(sizes[i : i + runs] for i in range(SPAN_SENTENCES))
-        hashes = mixed(sum(sentence[i : i + runs] * ODD[10 + i] for i in range(SPAN_SENTENCES)))
-        spans[:runs] = np.where(words >= SPAN_WORDS, hashes, 0)
+    edges = np.append(first, len(codes))
+    after = np.searchsorted(edges, first + SPAN_WORDS)
+    if len(codes) >= SHORT_TEXT_WORDS:
+        after[0] = min(after[0], len(first))
+    whole = after < len(edges)
+    after = np.minimum(after, len(first))
+    powers = np.cumprod(np.full(len(codes), ODD[3], np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers)))
+    back = np.cumprod(np.full(len(codes), _BACK, np.uint64))  # makes the sum the same wherever the run starts
+    spans = np.where(whole, mixed((sums[edges[after]] - sums[first]) * back[first]), np.uint64(0))
     bounds = starts[first]
     bounds[0] = 0
-    return bounds, spans.view(np.int64)
+    return bounds, spans.view(np.int64), after
 
 
 def without(text: bytes, gone: np.ndarray) -> tuple[bytes, int, int]:
     """The text without spans in ``gone`` or met before, its sentences and how many went."""
-    bounds, spans = sentence_spans(text)
+    bounds, spans, after = sentence_spans(text)
     if not len(bounds):
         return text, 0, 0
     again = np.ones(len(spans), bool)
     again[np.unique(spans, return_index=True)[1]] = False
-    covered = (again | np.isin(spans, gone)) & (spans != 0)
-    for _ in range(SPAN_SENTENCES - 1):
-        covered[1:] |= covered[:-1]
-    if not covered.any():
+    found = np.flatnonzero((again | np.isin(spans, gone)) & (spans != 0))
+    if not len(found):
         return text, len(bounds), 0
+    change = np.zeros(len(bounds) + 1, np.int64)
+    np.add.at(change, found, 1)
+    np.add.at(change, after[found], -1)
+    covered = np.cumsum(change[:-1]) > 0
     edges = np.append(bounds, len(text))
     left = b"".join(text[edges[i] : edges[i + 1]] for i in np.flatnonzero(~covered))
     return left, len(bounds), int(covered.sum())
@@ -105,8 +117,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     (what is left, otherwise unchanged), ``n_sentences`` (before), ``n_removed``
     and ``rest``, a struct with the input's other columns under their own names.
     Ids are unique integers.  A null text stays null; a copy of an earlier
-    document becomes empty if it has four sentences and ten words or more; an empty table
-    gives no rows.
+    document becomes empty if it has ten words or more; an empty table gives no
+    rows.
 
     Spans are compared by 64-bit hashes: among a trillion different spans one
     in twenty million is taken for another.

@@ -76,6 +76,18 @@ def test_passages_stay_once(spark):
     assert words["cop"] <= 20 and own[2][:200] in left[2]
 
 
+def test_every_long_passage_shares_a_span():
+    """Made-up passages without stops, and with one after every word, between other words."""
+    rng = np.random.default_rng(7)
+    for i in range(4000):
+        end = "." if i % 4 == 0 else ""
+        copied, *around = (" ".join(f"{w}{end}" for w in rng.integers(0, 10**6, n)) for n in (51, 20, 20, 20, 20))
+        one, other = (f"{a} {copied} {b}".encode() for a, b in (around[:2], around[2:]))
+        spans_of_one = spans.sentence_spans(one)[1]
+        left = spans.without(other, spans_of_one[spans_of_one != 0])[0].split()
+        assert len(left) <= 91 - 18 and left[:20] == around[2].encode().split()
+
+
 def test_quality_measures_equal_brute_force(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in quality.quality_report(docs).collect():
