@@ -2,7 +2,8 @@
 
 Each tree splits the vectors of a label again and again along random
 directions, at medians of a bounded sample; vectors close to a split go to both
-sides.  Vectors are compared within leaves only, and a pair found in several
+sides.  Each split parts some close pairs all the same, so deeper forests have
+more trees.  Vectors are compared within leaves only, and a pair found in several
 leaves counts in one of them.  Leaves too large for one task are compared in
 pairs of blocks, so every leaf is compared whole.
 """
@@ -21,7 +22,7 @@ from fareway.llm.components import connected_components
 from fareway.llm.storage import stored
 
 MIN_COSINE = 0.93
-TREES = 4
+LEAST_TREES = 4
 LEAF_VECTORS = 1500
 BLOCK_VECTORS = 2000
 SAMPLE_VECTORS = 20_000
@@ -52,7 +53,7 @@ def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def grow_forest(sample: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Directions and split points of each tree: node n splits into 2n+1 and 2n+2."""
     forest = []
-    for tree in range(TREES if depth else 0):
+    for tree in range(max(LEAST_TREES, depth + 1) if depth else 0):
         directions = np.random.default_rng([tree, depth]).normal(size=(depth, sample.shape[1]))
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         heights = sample @ directions.T
@@ -78,7 +79,7 @@ def leaves_of(units: np.ndarray, forest: list, spill: float) -> list[list[int]]:
             rows = np.concatenate([rows[left], rows[right]])
             node = np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
         for row, leaf in zip(rows.tolist(), node.tolist(), strict=True):
-            found[row].append(leaf * TREES + tree)
+            found[row].append(leaf * len(forest) + tree)
     return found
 
 

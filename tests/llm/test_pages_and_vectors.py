@@ -85,6 +85,19 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert near_vectors.near_vectors(table.limit(0)).collect() == []
 
 
+def test_deep_forests_keep_close_pairs_together():
+    """Pairs just above the threshold, in one large group of near copies."""
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=64) + 0.265 * rng.normal(size=(4000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    forest = near_vectors.grow_forest(units, 11)
+    leaves = near_vectors.leaves_of(units[:800], forest, np.sqrt((1 - near_vectors.MIN_COSINE) / 2 / 64))
+    cosines = (units[:400] * units[400:800]).sum(axis=1)
+    pairs = np.flatnonzero((cosines >= near_vectors.MIN_COSINE) & (cosines < 0.95))
+    assert len(pairs) > 100
+    assert np.mean([not set(leaves[i]).isdisjoint(leaves[i + 400]) for i in pairs]) >= 0.99
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 60)]
     star = [(500, i) for i in range(400, 500)]
