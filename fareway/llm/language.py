@@ -60,13 +60,15 @@ def ngrams(texts: pa.Array, letters: np.ndarray) -> tuple[list[np.ndarray], np.n
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Learn from rows with a text and a label.
 
-    At most about ``DOCS_PER_LANGUAGE`` documents are used for each label,
-    chosen by a hash of their text; their whole texts count.
+    At most about ``DOCS_PER_LANGUAGE`` different texts are used for each label,
+    chosen by their hash; each counts once and whole, however many copies it has.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(DOCS_PER_LANGUAGE) / F.count("*")).alias("share"))
+    code = F.xxhash64("text")
+    share = rows.groupBy("lang").agg((F.lit(DOCS_PER_LANGUAGE) / F.count_distinct(code)).alias("share"))
     # A row for each language, as many as the model has columns: small enough to go to every task.
-    sample = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = rows.join(F.broadcast(share), "lang").where(F.pmod(code, F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    sample = chosen.dropDuplicates(["lang", "text"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, counts = letter_codes(), {}

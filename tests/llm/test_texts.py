@@ -165,6 +165,16 @@ def test_language_on_held_out_documents(spark, data_root, docs):
     assert all(0 <= score <= 1 for _, score in odd.values())
 
 
+def test_languages_of_a_few_texts_are_learned(spark, monkeypatch):
+    """Made-up texts: each language has one text with many copies, and one of them a second text."""
+    monkeypatch.setattr(language, "DOCS_PER_LANGUAGE", 3)
+    rows = [(f"{c * 3} {c * 5}", c) for c in "abcdefgh" for _ in range(400)]
+    model = language.train(spark.createDataFrame([*rows, ("aa", "a")], "text string, lang string"))
+    assert model.languages == list("abcdefgh")
+    once = language.train(spark.createDataFrame([*sorted(set(rows)), ("aa", "a")], "text string, lang string"))
+    assert np.array_equal(model.log_probabilities, once.log_probabilities)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
