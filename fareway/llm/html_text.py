@@ -7,7 +7,7 @@ what most pages of the host repeat word for word in the same place.
 Texts are compared between pages by their place, the path of elements around
 them.  Counting them is a sum in any order, so no task needs all pages of a
 host, and a fixed notice is told from the main text beside it even where both
-have the same place.
+have the same place.  Copies of a page count as one.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+HREF = re.compile(r"(?<![\w-])href\s*=", re.IGNORECASE)
 NUMBERS = re.compile(r"[-_]*\d+")
 
 #: Elements that run inside a line of text.
@@ -111,7 +112,7 @@ def _parsed(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
         if not tag:
             continue
         if tag == "a":
-            in_link = not token[2]
+            in_link = not token[2] and HREF.search(token[4]) is not None
         if tag == "br":
             text.append(" ")
         if tag in INLINE or tag == "br":
@@ -231,7 +232,7 @@ def _host(url_col: str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host and place that holds text on its pages.
+    """One row per host and place that holds text on its pages, copies of a page counted once.
 
     Columns: ``host``, ``place`` (path of the element), ``optional`` and
     ``repeated``, ``slot`` (its text differs between pages or places) and
@@ -241,7 +242,7 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     rows = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
     kind = "array<struct<place: string, times: long, low: long, high: long, texts: array<long>>>"
     distinct = stored(
-        rows.mapInArrow(_places, f"host string, print long, places {kind}")
+        rows.mapInArrow(_places, f"host string, print long, places {kind}").dropDuplicates(["host", "print"])
     )
     places = distinct.select("host", F.explode("places").alias("at")).select("host", "at.*")
     elements = places.groupBy("host", "place").agg(

@@ -59,6 +59,17 @@ def test_names_around_an_article_do_not_hide_it(spark):
     assert texts_of(spark, pages) == ["Text"] * 4 + ["Text\n\ncode\n\nCaption"] + ["Text"] * 3
 
 
+def test_links_and_copies_do_not_hide_text(spark):
+    """The pages are made up."""
+    linked = "<article><ul>" + "<li><a href=/>A link to follow</a>" * 4 + "{}</ul></article>"
+    anchor = "<div><a name=top><p>Text after an anchor</div>"
+    menu = "<ul><li><a href=/a>Here</a><li><a href=/b>There</a><li>or</ul><ul><li>Plain item</ul>"
+    found = texts_of(spark, [linked.format("<li>Plain item"), linked.format(""), anchor, menu])
+    links = ["A link to follow"] * 4
+    assert found == ["\n\n".join([*links, "Plain item"]), "\n\n".join(links), "Text after an anchor", "Plain item"]
+    assert texts_of(spark, ["<h1>Title</h1><div><p>Only text</div>"] * 4) == ["Title\n\nOnly text"] * 4
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
