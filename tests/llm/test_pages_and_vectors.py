@@ -70,6 +70,12 @@ def test_links_and_copies_do_not_hide_text(spark):
     assert texts_of(spark, ["<h1>Title</h1><div><p>Only text</div>"] * 4) == ["Title\n\nOnly text"] * 4
 
 
+def test_a_notice_beside_the_text_is_left_out(spark):
+    """The pages are made up; notice and text have the same place."""
+    page = "<div><p>Prices may change without warning.</div><div><p>Text {0}<p>More {0}</div>"
+    assert texts_of(spark, [page.format(i) for i in "abcd"]) == [f"Text {i}\n\nMore {i}" for i in "abcd"]
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
