@@ -212,12 +212,12 @@ def prefix_tree(
 
     Beginnings are compared by 128-bit hashes.
     """
-    part = lambda c: F.coalesce(F.col(c), F.lit(""))
+    role, text = (F.coalesce(F.col(c), F.lit("")) for c in (role_col, text_col))
     told = turns.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("conv"),
         F.col(turn_col).alias("turn"),
-        F.unhex(F.md5(F.concat(F.length(part(role_col)).cast("string"), F.lit(" "), part(role_col), part(text_col)))).alias("code"),
-        F.octet_length(part(text_col)).cast("long").alias("size"),
+        F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(" "), role, text))).alias("code"),
+        F.octet_length(text).cast("long").alias("size"),
     )
     if ids is not None:
         named = ids.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("conv"))

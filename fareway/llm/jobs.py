@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm import byte_bpe, html_text, language, lines, near_text, near_vectors, packing, quality, spans
+from fareway.llm import (
+    byte_bpe,
+    html_text,
+    language,
+    licences,
+    lines,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    ranked_search,
+    spans,
+)
 from fareway.llm import token_lengths as lengths
 
 
@@ -88,3 +100,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:
     """For every document length, what a context limit of that length keeps and cuts."""
     return lengths.length_histogram(_table(spark, folder, "documents"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences, with the places of the phrases that name the common ones."""
+    found = licences.licence_notices(_table(spark, folder, "documents"))
+    phrases = F.array(*map(F.lit, licences.PHRASES))
+    named = F.filter("notices", lambda n: F.array_contains(phrases, n.phrase))
+    joined = lambda notices: F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+    return found.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.word").alias("first_word"),
+        F.array_max("named.word").alias("last_word"),
+        joined(F.col("named")).alias("base_labels"),
+        joined(F.col("notices")).alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents closest to each benchmark item, to see where it leaked into the corpus."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
