@@ -13,7 +13,7 @@ MONTH_PATTERN = re.compile(r"[0-9]{4}-[0-9]{2}")
 
 # The month of a monthly trip file: the first 'YYYY-MM' directly before '.parquet'.
 SOURCE_MONTH_REGEX = r"([0-9]{4}-[0-9]{2})\.parquet"
-CALENDAR_MONTH_REGEX = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+CALENDAR_MONTH_REGEX = r"[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def validate_months(months: Iterable[str] | None) -> list[str] | None:
@@ -36,6 +36,13 @@ def validate_months(months: Iterable[str] | None) -> list[str] | None:
     return list(dict.fromkeys(chosen))
 
 
+def check_month(month: str) -> str:
+    """A calendar month 'YYYY-MM'; anything else is an error."""
+    if not isinstance(month, str) or not re.fullmatch(CALENDAR_MONTH_REGEX, month):
+        raise ValueError(f"month must be a calendar month 'YYYY-MM', not {month!r}")
+    return month
+
+
 def month_key(ts: Column | str) -> Column:
     """'YYYY-MM' of a wall-clock timestamp, independent of the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -50,7 +57,7 @@ def source_month_or_null(path: Column | str) -> Column:
     """The month a trip file delivers, or null when its name carries none."""
     path = F.col(path) if isinstance(path, str) else path
     found = F.regexp_extract(path, SOURCE_MONTH_REGEX, 1)
-    return F.when(found.rlike(CALENDAR_MONTH_REGEX), found)
+    return F.when(found.rlike(f"^{CALENDAR_MONTH_REGEX}$"), found)
 
 
 def source_month_of(path: Column | str) -> Column:

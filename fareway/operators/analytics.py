@@ -158,7 +158,7 @@ def formatted_kpis(fact: DataFrame, months: Iterable[str] | None = None) -> Data
     )
 
 
-def _zone_label_groups(zones: DataFrame) -> DataFrame:
+def zone_label_groups(zones: DataFrame) -> DataFrame:
     """Zone rows counted per (id, zone name, borough): a repeated id with the
     same labels is one group whose revenue counts once per copy."""
     groups = zones.groupBy(
@@ -167,7 +167,7 @@ def _zone_label_groups(zones: DataFrame) -> DataFrame:
     return groups
 
 
-def _label_zone_revenue(
+def label_zone_revenue(
     by_zone: DataFrame, zones: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Join revenue per pickup zone to the zone labels, one row per label group.
@@ -175,7 +175,7 @@ def _label_zone_revenue(
     Equal to summing ``total_amount`` over trips left-joined to every matching
     zone row, grouped by pickup zone and raw labels.
     """
-    groups = _zone_label_groups(zones)
+    groups = zone_label_groups(zones)
     joined = by_zone.join(groups, by_zone["pulocationid"] == groups["_zone_id"], "left")
     return joined.select(
         *keys,
@@ -194,11 +194,11 @@ def zone_revenue(
     """Revenue (sum of ``total_amount``) of every pickup zone label group, largest first."""
     sel = select_months(fact, months)
     by_zone = sel.groupBy("pulocationid").agg(F.sum("total_amount").alias("_revenue"))
-    out = _label_zone_revenue(by_zone, zones, [])
-    return out.orderBy(*_revenue_order())
+    out = label_zone_revenue(by_zone, zones, [])
+    return out.orderBy(*revenue_order())
 
 
-def _revenue_order() -> list[Column]:
+def revenue_order() -> list[Column]:
     """Largest revenue first (an unknown revenue before all, as in SQL's
     descending order), ties by zone id and labels."""
     return [
@@ -214,7 +214,7 @@ def top_k(df: DataFrame, k: int = TOP_ZONES) -> DataFrame:
 
     Planned as a take-ordered: each task keeps its own top k, one task merges.
     """
-    return df.orderBy(*_revenue_order()).limit(k)
+    return df.orderBy(*revenue_order()).limit(k)
 
 
 def top_zones_by_revenue(
@@ -265,8 +265,8 @@ def top_zones_by_month(
     by_zone = sel.groupBy(F.col("pickup_month").alias("month"), "pulocationid").agg(
         F.sum("total_amount").alias("_revenue")
     )
-    labelled = _label_zone_revenue(by_zone, zones, ["month"])
-    window = Window.partitionBy("month").orderBy(*_revenue_order())
+    labelled = label_zone_revenue(by_zone, zones, ["month"])
+    window = Window.partitionBy("month").orderBy(*revenue_order())
     ranked = labelled.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select(
         "month", "rank", "location_id", "zone_name", "borough", "total_revenue"

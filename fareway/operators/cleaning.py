@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.months import MONTH_PATTERN, month_key, month_start
+from fareway.functions.months import check_month, month_key, month_start
 from fareway.functions.timecols import MICROS_PER_MINUTE, duration_micros
 from fareway.schema import DROPOFF, FEE_COLUMNS, PICKUP
 from fareway.sources.trips import with_source_month
@@ -68,10 +68,7 @@ def rule_conditions(
     ``source_month``.
     """
     if expected_month is not None:
-        if not MONTH_PATTERN.match(expected_month) or not 1 <= int(expected_month[5:7]) <= 12:
-            raise ValueError(
-                f"expected month must be a calendar month 'YYYY-MM': {expected_month!r}"
-            )
+        check_month(expected_month)
         year, mon = int(expected_month[:4]), int(expected_month[5:7])
         nxt = f"{year + 1:04d}-01" if mon == 12 else f"{year:04d}-{mon + 1:02d}"
         in_month = (F.col(PICKUP) >= month_start(expected_month)) & (

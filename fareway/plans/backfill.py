@@ -3,9 +3,9 @@
 Each month is cleaned against its own month and staged by its own Spark job,
 so a missing or unreadable month fails alone and is reported, not fatal.
 The staged months are then published in order: the first one replaces every
-earlier fact row (and writes the static dimensions), later ones append.  The
-zone dimension is loaded last.  A rerun after a stop starts with a replace,
-so it ends with the same fact table.  If no month can be staged the job fails
+earlier fact row (and writes the static dimensions), later ones add theirs.  The
+zone dimension is loaded last.  Publishing a month replaces whatever the table or
+its folder holds of it, so a rerun after a stop ends with the same fact table.  If no month can be staged the job fails
 before touching the fact table.
 """
 
@@ -109,10 +109,11 @@ def backfill_year(
     for month in staged:
         try:
             clean = warehouse.stage([month])
-            first = loaded == 0
-            if first:
+            if not loaded:
                 warehouse.write_static_dimensions()
-            warehouse.load_fact(fact_rows(clean), "replace" if first else "append")
+                warehouse.load_fact(fact_rows(clean), "replace")
+            else:
+                warehouse.reload_month(fact_rows(clean), month)
             outcomes[month] = MonthOutcome(month, "loaded", clean.count(), None)
             loaded += 1
         except Exception as exc:

@@ -25,8 +25,8 @@ from fareway.functions.timecols import duration_minutes, pickup_date, pickup_hou
 from fareway.functions.trips import cost_per_mile, incident_flag
 from fareway.operators.analytics import (
     TOP_ZONES,
-    _label_zone_revenue,
-    _revenue_order,
+    label_zone_revenue,
+    revenue_order,
     select_months,
     top_k,
 )
@@ -99,7 +99,7 @@ def dashboard_sections(
     )
     by_zone = cube.groupBy("pulocationid").agg(F.sum("revenue").alias("_revenue"))
     if zones is not None:
-        labelled = _label_zone_revenue(by_zone, zones, [])
+        labelled = label_zone_revenue(by_zone, zones, [])
     else:
         labelled = by_zone.select(
             F.col("pulocationid").alias("location_id"),
@@ -177,7 +177,7 @@ def dashboard_report(
     )
     ranked = parts["top_zones"].withColumn(
         "_rank",
-        F.row_number().over(Window.orderBy(*_revenue_order())),
+        F.row_number().over(Window.orderBy(*revenue_order())),
     )
     top = ranked.select(
         F.inline(F.array(row("top_zones", F.col("_rank"), F.col("location_id").cast("string"),

@@ -17,12 +17,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway.functions.months import validate_months
-from fareway.operators import analytics
+from fareway.operators import analytics, demand, fleets
 from fareway.operators.joins import enrich_pickup_zone
 from fareway.operators.model import PAYMENT_TYPES, RATE_CODES, payment_type_dim, ratecode_dim
 from fareway.plans.dashboard import dashboard_report as _dashboard_report
-from fareway.plans.result_sql import FACT_CTE
-from fareway.sources.folder import TripFolder
+from fareway.plans.result_sql import FACT_CTE, KEEP_SQL, ZONES_SQL, raw_sql
+from fareway.sources.folder import GREEN, YELLOW, TripFolder
 
 Months = Iterable[str] | None
 
@@ -285,3 +285,57 @@ FROM (SELECT ratecode_id, count(*) AS trips, sum(total_amount) AS total_revenue,
       FROM fact GROUP BY ratecode_id) f
 LEFT JOIN rates r ON r.ratecode_id = f.ratecode_id
 ORDER BY 1 NULLS LAST"""
+
+
+def _clean_fleets(f: TripFolder) -> DataFrame:
+    tables = {"yellow": YELLOW, "green": GREEN}
+    trips = [fleets.fleet_trips(f.stored(table), fleet) for fleet, table in tables.items()]
+    return fleets.union_fleets(map(fleets.clean_fleet_trips, trips))
+
+
+def fleet_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue of yellow and green taxis by pickup zone."""
+    f = TripFolder(spark, folder)
+    return fleets.fleet_share_by_zone(_clean_fleets(f), f.zones())
+
+
+_GREEN_AS_YELLOW = (
+    "SELECT * RENAME (lpep_pickup_datetime AS tpep_pickup_datetime, lpep_dropoff_datetime AS tpep_dropoff_datetime) "
+    f"FROM ({raw_sql('green_trips')}) g"
+)
+
+FLEET_SHARE_BY_ZONE_SQL = f"""
+WITH zones AS ({ZONES_SQL}), trips AS (
+  SELECT 'yellow' AS fleet, PULocationID, total_amount FROM ({raw_sql('yellow_trips')}) y WHERE {KEEP_SQL}
+  UNION ALL SELECT 'green', PULocationID, total_amount FROM ({_GREEN_AS_YELLOW}) g WHERE {KEEP_SQL})
+SELECT PULocationID AS location_id, coalesce(z.zone_name, 'Zona desconocida') AS zone_name,
+  coalesce(z.borough, 'N/A') AS borough,
+  count(*) FILTER (WHERE fleet = 'yellow') AS yellow_trips, count(*) FILTER (WHERE fleet = 'green') AS green_trips,
+  coalesce(sum(total_amount) FILTER (WHERE fleet = 'yellow'), 0) AS yellow_revenue,
+  coalesce(sum(total_amount) FILTER (WHERE fleet = 'green'), 0) AS green_revenue,
+  100.0 * count(*) FILTER (WHERE fleet = 'green') / count(*) AS green_share
+FROM trips LEFT JOIN zones z ON z.location_id = PULocationID
+GROUP BY PULocationID, z.zone_name, z.borough"""
+
+
+def peak_cabs_by_hour(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
+    """How many cabs the trips of each hour kept busy at once."""
+    return demand.peak_cabs_by_hour(*_selected(spark, folder, months))
+
+
+PEAK_CABS_BY_HOUR_SQL = FACT_CTE + """,
+touched AS (
+  SELECT unnest(range(date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime, INTERVAL 1 HOUR)) AS hour_start,
+         tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff
+  FROM fact),
+moves AS (
+  SELECT hour_start, greatest(pickup, hour_start) AS moment, 1 AS change FROM touched
+  UNION ALL SELECT hour_start, dropoff, -1 FROM touched WHERE dropoff < hour_start + INTERVAL 1 HOUR),
+running AS (SELECT hour_start, change, sum(change) OVER (PARTITION BY hour_start ORDER BY moment, change) AS under_way FROM moves)
+SELECT hour_start, count(*) FILTER (WHERE change = 1) AS trips_under_way, CAST(max(under_way) AS BIGINT) AS peak_trips
+FROM running GROUP BY hour_start"""
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest month's trips per date, hour and pickup zone, as forecast and as they happened."""
+    return demand.forecast_zone_demand(TripFolder(spark, folder).fact())

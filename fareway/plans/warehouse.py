@@ -9,11 +9,15 @@ Tables:
   by ``source_month`` (the month of the delivering file).
 * ``clean_rejects``    - rows cleaning dropped, with the first rule they fail.
 
-Month-level maintenance uses partition commands, so it touches only the
-months involved: reloading a month is a static ``INSERT OVERWRITE`` of its
-partition (an empty reload leaves it empty), deleting a year drops its months'
-partitions.  Writes are plain Spark jobs: every task writes its own files and
-the job commits them at the end, so a lost executor only reruns its tasks.
+* ``fleet_stage``      - cleaned trips of all taxi fleets with every column that
+  any file brought, partitioned by ``fleet`` and ``source_month``.
+
+Month-level maintenance touches only the months involved: a load replaces the
+partitions it has rows of, and deleting a year drops its months' partitions.
+Every table is created before it is filled and every replacement can run again,
+so a run that is stopped at any point can simply be repeated.  Tasks write their
+own files and the job commits them at the end, so a lost executor only reruns
+its tasks.
 """
 
 from __future__ import annotations
@@ -22,26 +26,29 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareway.functions.months import MONTH_PATTERN, month_ranges, validate_months
-from fareway.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    clean_trips,
-    rule_conditions,
-    tag_rejects,
-)
+from fareway.functions.months import check_month, month_ranges, validate_months
+from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, tag_rejects
+from fareway.operators.clustering import interleaved
+from fareway.operators.fleets import clean_fleet_trips, union_fleets
 from fareway.operators.model import fact_rows, payment_type_dim, ratecode_dim
 from fareway.schema import (
     FACT_COLUMNS,
     FACT_EXPORT_COLUMNS,
     FACT_EXPORT_SCHEMA,
     FACT_SCHEMA,
+    FLEET_SCHEMA,
+    PAYMENT_DIM_SCHEMA,
     PICKUP,
+    RATECODE_DIM_SCHEMA,
+    REJECTS_SCHEMA,
     STAGE_SCHEMA,
+    ZONE_DIM_SCHEMA,
     ddl,
 )
 from fareway.session import new_work_dir
@@ -49,16 +56,8 @@ from fareway.sources.trips import conform_trips, with_source_month
 
 LOAD_MODES = ("replace", "append")
 
-# The order of a clustered fact table within each month.
-CLUSTER_KEYS = ("payment_type_id", "ratecode_id", "pulocationid", PICKUP)
-
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
-# Table option of every partitioned table: an overwrite that writes partitions
-# (``insertInto(..., overwrite=True)``) replaces only the partitions it writes.
-# Stored with the table, because the writer ignores it as a per-write option.
-_DYNAMIC = ("partitionOverwriteMode", "dynamic")
-
 
 def check_load_mode(mode: str) -> str:
     """'replace' or 'append'; anything else is an error raised before any write."""
@@ -67,14 +66,6 @@ def check_load_mode(mode: str) -> str:
     return mode
 
 
-def _check_month(month: str) -> str:
-    if not isinstance(month, str) or not MONTH_PATTERN.match(month) or not (
-        1 <= int(month[5:7]) <= 12
-    ):
-        raise ValueError(f"month must be a calendar month 'YYYY-MM', not {month!r}")
-    return month
-
-
 def _new_columns(df: DataFrame) -> list[str]:
     """Source columns beyond the standard trip layout."""
     known = {*STAGE_SCHEMA.fieldNames(), "reject_rule"}
@@ -90,6 +81,7 @@ class Warehouse:
     ZONES = "dim_taxi_zone"
     STAGE = "clean_stage"
     REJECTS = "clean_rejects"
+    FLEETS = "fleet_stage"
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not _NAME.fullmatch(database):
@@ -126,42 +118,78 @@ class Warehouse:
 
     def fact_months(self) -> list[str]:
         """Months with a ``fact_trips`` partition (catalog metadata, no data read)."""
-        if not self.exists(self.FACT):
-            return []
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(self.FACT)}").collect()
-        return sorted(r[0].split("=", 1)[1] for r in rows)
+        return sorted(month for (month,) in self.partitions(self.FACT))
 
     # -- staging ---------------------------------------------------------
 
-    def _ensure_partitioned(self, name: str, schema_ddl: str, partition: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema_ddl}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"
-        )
+    def create(self, name: str, schema: StructType, *keys: str) -> None:
+        """Create a Parquet table, partitioned by ``keys``, unless it exists.
 
-    def _overwrite_partition(
-        self, name: str, df: DataFrame, part_col: str, value: str, columns: list[str]
-    ) -> None:
-        """Replace one partition with ``df``'s rows; zero rows leave it empty."""
-        view = f"_fareway_rows_{uuid.uuid4().hex[:12]}"
-        df.createOrReplaceTempView(view)
+        Files that a stopped run left in the table's folder belong to no table:
+        they stay, unread, and the table gets a new folder beside them.
+        """
+        if self.exists(name):
+            return
+        # The option makes an overwrite replace only the partitions it writes.
+        command = f"CREATE TABLE {self.table_name(name)} ({ddl(schema)}) USING parquet"
+        if keys:
+            command += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(keys)})"
         try:
-            cols = ", ".join(f"`{c}`" for c in columns)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.table_name(name)} "
-                f"PARTITION (`{part_col}` = '{value}') SELECT {cols} FROM `{view}`"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+            self.spark.sql(command)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            self.spark.sql(f"{command} LOCATION '{self.folder()}/{name}-{uuid.uuid4().hex[:12]}'")
+
+    def folder(self) -> str:
+        """The folder of the database."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+
+    def location(self, name: str) -> str:
+        """The folder of a table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(name)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def partitions(self, name: str) -> set[tuple[str, ...]]:
+        """The keys of a table's partitions (catalog metadata, no data read)."""
+        if not self.exists(name):
+            return set()
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(name)}").collect()
+        return {tuple(part.split("=", 1)[1] for part in r[0].split("/")) for r in rows}
+
+    def replace_partitions(self, name: str, rows: DataFrame, *keys: str) -> set[tuple[str, ...]]:
+        """Replace the partitions that ``rows`` has rows of, and return their keys.
+
+        The earlier files of a partition stay until the new ones are complete.  One
+        shuffle by the keys lets adaptive execution split a hot partition over
+        several tasks and merge small ones, so files come near the advisory size.
+        """
+        written = Observation()
+        found = rows.observe(written, F.collect_set(F.struct(*keys)).alias("keys"))
+        self._matched(name, found.hint("rebalance", *keys)).write.mode("overwrite").insertInto(self.table_name(name))
+        try:
+            return {tuple(key) for key in written.get["keys"]}
+        except Py4JJavaError:  # Spark plans no observation where it knows that there are no rows
+            if rows.isEmpty():
+                return set()
+            raise
+
+    def drop_partitions(self, name: str, keys: Iterable[tuple[str, ...]], *columns: str) -> None:
+        specs = [
+            "PARTITION (" + ", ".join(f"{c} = '{v}'" for c, v in zip(columns, key, strict=True)) + ")"
+            for key in sorted(keys)
+        ]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.table_name(name)} DROP IF EXISTS {', '.join(specs)}")
 
     def stage_month(self, clean: DataFrame, month: str) -> None:
         """Write one cleaned month to ``clean_stage``, replacing only that month."""
-        month = _check_month(month)
-        self._ensure_partitioned(self.STAGE, ddl(STAGE_SCHEMA), "source_month")
+        month = check_month(month)
+        self.create(self.STAGE, STAGE_SCHEMA, "source_month")
         clean = clean.where(F.col("source_month") == month)
-        rows = self._matched(self.STAGE, conform_trips(clean, keep=(*_new_columns(clean), "source_month")))
-        cols = [c for c in rows.columns if c != "source_month"]
-        self._overwrite_partition(self.STAGE, rows, "source_month", month, cols)
+        rows = conform_trips(clean, keep=(*_new_columns(clean), "source_month"))
+        if not self.replace_partitions(self.STAGE, rows, "source_month"):
+            self.drop_partitions(self.STAGE, [(month,)], "source_month")
 
     def stage(self, months: Iterable[str] | None = None) -> DataFrame:
         """Cleaned trips of the staged months (all by default)."""
@@ -172,35 +200,25 @@ class Warehouse:
         return df.select(*[f.name for f in STAGE_SCHEMA.fields], *_new_columns(df))
 
     def _matched(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` in the column order of a table, which gains the columns it lacks."""
+        """``rows`` in the columns of a table, which gains those it lacks."""
         held = self.table(name).columns
         new = StructType([f for f in rows.schema.fields if f.name not in held])
         if new.fields:
             self.spark.sql(f"ALTER TABLE {self.table_name(name)} ADD COLUMNS ({ddl(new)})")
         present = set(rows.columns)
-        return rows.select(*(c if c in present else F.lit(None).alias(c) for c in self.table(name).columns))
-
-    def _replace_months(
-        self, name: str, rows: DataFrame, all_months: set[str], months_with_rows: set[str]
-    ) -> None:
-        """Replace the ``source_month`` partitions of ``all_months`` with ``rows``.
-
-        Months with rows are written by one dynamic partition overwrite; months
-        without rows are emptied by a static overwrite, because a dynamic
-        overwrite never touches a month it writes no rows for.
-        """
-        if not self.exists(name):
-            rows.hint("rebalance", "source_month").write.option(*_DYNAMIC).partitionBy("source_month").saveAsTable(
-                self.table_name(name)
-            )
-            return
-        rows = self._matched(name, rows)
-        columns = [c for c in rows.columns if c != "source_month"]
-        for month in sorted(all_months - months_with_rows):
-            empty = rows.limit(0)
-            self._overwrite_partition(name, empty, "source_month", _check_month(month), columns)
-        if months_with_rows:
-            rows.hint("rebalance", "source_month").write.mode("overwrite").insertInto(self.table_name(name))
+        columns = []
+        for field in self.table(name).schema.fields:
+            value = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
+            columns.append(value.cast(field.dataType).alias(field.name))
+        return rows.select(*columns)
+
+    def _replace_months(self, name: str, schema: StructType, rows: DataFrame, months: set[str]) -> DataFrame:
+        """Make ``rows`` all that a table holds of ``months``; return its rows of each."""
+        self.create(name, schema, "source_month")
+        written = self.replace_partitions(name, rows, "source_month")
+        self.drop_partitions(name, self.partitions(name) & {(m,) for m in months} - written, "source_month")
+        held = self.table(name).where(F.col("source_month").isin(sorted(months)))
+        return held.groupBy("source_month").agg(F.count("*").alias("n"))
 
     def stage_clean(
         self,
@@ -215,40 +233,50 @@ class Warehouse:
         its rows survive; other months are untouched.  With ``with_rejects`` the
         dropped rows go to ``clean_rejects`` the same way (``with_stage=False``
         writes only those).  Columns that no earlier file had are added to both
-        tables.  Returns the per-month counts (``source_month,
-        rows_in, rows_out``) from one aggregate pass, which also tells which
-        months have no survivors.
+        tables.  Returns the per-month counts (``source_month, rows_in,
+        rows_out``): the first from the file names alone, the second from the
+        written tables, so no rule runs twice.
         """
         if "source_month" not in raw.columns:
             raw = with_source_month(raw)
-        kept = None
-        for _, cond in rule_conditions(raw, rules):
-            kept = cond if kept is None else (kept & cond)
-        counts = (
-            raw.groupBy("source_month")
-            .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(kept).alias("rows_out"))
-            .orderBy("source_month")
-            .collect()
-        )
-        all_months = {r["source_month"] for r in counts}
-        with_survivors = {r["source_month"] for r in counts if r["rows_out"] > 0}
-        with_drops = {r["source_month"] for r in counts if r["rows_in"] > r["rows_out"]}
-
-        if with_stage:
-            survivors = conform_trips(
-                clean_trips(raw, rules=rules), keep=(*_new_columns(raw), "source_month")
-            )
-            self._replace_months(self.STAGE, survivors, all_months, with_survivors)
+        read = {r[0]: r[1] for r in raw.groupBy("source_month").count().collect()}
+        months, new = set(read), _new_columns(raw)
+        kept, dropped = None, None
         if with_rejects:
-            rows = conform_trips(
-                tag_rejects(raw, rules=rules), keep=(*_new_columns(raw), "reject_rule", "source_month")
-            )
-            self._replace_months(self.REJECTS, rows, all_months, with_drops)
+            rows = conform_trips(tag_rejects(raw, rules=rules), keep=(*new, "reject_rule", "source_month"))
+            dropped = dict(self._replace_months(self.REJECTS, REJECTS_SCHEMA, rows, months).collect())
+        if with_stage:
+            rows = conform_trips(clean_trips(raw, rules=rules), keep=(*new, "source_month"))
+            kept = dict(self._replace_months(self.STAGE, STAGE_SCHEMA, rows, months).collect())
         return self.spark.createDataFrame(
-            [(r["source_month"], r["rows_in"], r["rows_out"]) for r in counts],
+            [(m, n, kept.get(m, 0) if with_stage else n - (dropped or {}).get(m, 0)) for m, n in sorted(read.items())],
             "source_month string, rows_in bigint, rows_out bigint",
         )
 
+    def stage_fleets(self, fleets: Iterable[DataFrame]) -> DataFrame:
+        """Stage cleaned trips of several fleets and layouts, keeping every column.
+
+        Each frame holds ``fleet_trips`` rows of one layout.  A fleet's month replaces
+        its earlier stage, also when none of its rows survive; other months and
+        fleets are untouched.  A column that no earlier file had is added to the
+        table and is null elsewhere.  Returns the whole stage.
+        """
+        keys = ("fleet", "source_month")
+        raw = list(fleets)
+        self.create(self.FLEETS, FLEET_SCHEMA, *keys)
+        earlier = self.partitions(self.FLEETS)
+        written = self.replace_partitions(self.FLEETS, union_fleets([clean_fleet_trips(f) for f in raw]), *keys)
+        if earlier - written:  # a month may have lost all its rows
+            delivered = union_fleets([f.select(*keys) for f in raw]).distinct().collect()
+            self.drop_partitions(self.FLEETS, earlier & {tuple(r) for r in delivered} - written, *keys)
+        return self.fleets()
+
+    def fleets(self) -> DataFrame:
+        """``fleet_stage`` in its standard column order, then the columns that later files added."""
+        standard = FLEET_SCHEMA.fieldNames()
+        table = self.table(self.FLEETS)
+        return table.select(*standard, *(c for c in table.columns if c not in standard))
+
     def rejects(self) -> DataFrame:
         """Rows cleaning dropped, values unchanged, with ``source_month`` and
         ``reject_rule``."""
@@ -257,20 +285,18 @@ class Warehouse:
 
     # -- dimensions -------------------------------------------------------
 
+    def _replace_table(self, name: str, schema: StructType, rows: DataFrame) -> None:
+        self.create(name, schema)
+        rows.select(*schema.fieldNames()).write.mode("overwrite").insertInto(self.table_name(name))
+
     def write_static_dimensions(self) -> None:
         """Replace ``dim_payment_type`` and ``dim_ratecode`` with their literal rows."""
-        payment_type_dim(self.spark).write.mode("overwrite").saveAsTable(
-            self.table_name(self.PAYMENT)
-        )
-        ratecode_dim(self.spark).write.mode("overwrite").saveAsTable(
-            self.table_name(self.RATECODE)
-        )
+        self._replace_table(self.PAYMENT, PAYMENT_DIM_SCHEMA, payment_type_dim(self.spark))
+        self._replace_table(self.RATECODE, RATECODE_DIM_SCHEMA, ratecode_dim(self.spark))
 
     def load_zones(self, zones: DataFrame) -> None:
         """Replace ``dim_taxi_zone`` whole with a normalised zone lookup."""
-        zones.select("location_id", "borough", "zone_name", "service_zone").write.mode(
-            "overwrite"
-        ).saveAsTable(self.table_name(self.ZONES))
+        self._replace_table(self.ZONES, ZONE_DIM_SCHEMA, zones)
 
     # -- facts ------------------------------------------------------------
 
@@ -281,46 +307,55 @@ class Warehouse:
         rows without deduplication (loading a month twice doubles it) and
         creates the table when absent.
 
-        One shuffle by month lets adaptive execution split a hot month over
-        several tasks and merge small ones, so a month has files near the
-        advisory size, not one per task.  A replacement first overwrites the
-        months it has and then drops the others, so a load that fails while
-        writing leaves the earlier rows in place.
+        A replacement first writes the months it has and then drops the others, so
+        a load that fails while writing leaves the earlier rows in place, and one
+        that is stopped can be repeated.  An append that is stopped may leave a part
+        of its rows; ``reload_month`` repairs a month.
         """
         check_load_mode(mode)
-        rows = fact.select(*FACT_COLUMNS).hint("rebalance", "pickup_month")
-        table = self.table_name(self.FACT)
-        if not self.exists(self.FACT):
-            rows.write.option(*_DYNAMIC).partitionBy("pickup_month").saveAsTable(table)
-        elif mode == "append":
-            rows.write.insertInto(table)
-        else:
-            loaded = {r[0] for r in fact.select("pickup_month").distinct().collect()}
-            rows.write.mode("overwrite").insertInto(table)
-            self._drop_months([m for m in self.fact_months() if m not in loaded])
-
-    def append_batch(self, fact: DataFrame, batch: str) -> list[str]:
+        self.create(self.FACT, FACT_SCHEMA, "pickup_month")
+        rows, earlier = fact.select(*FACT_COLUMNS), self.partitions(self.FACT)
+        if mode == "append" and earlier:
+            rows.hint("rebalance", "pickup_month").write.insertInto(self.table_name(self.FACT))
+            return
+        written = self.replace_partitions(self.FACT, rows, "pickup_month")
+        self.drop_partitions(self.FACT, earlier - written, "pickup_month")
+
+    def append_batch(self, fact: DataFrame, batch: str) -> str | None:
         """Append fact rows so that running the same batch again changes nothing.
 
-        The earlier rows of the batch's months are first copied to a table named
-        for the batch, which exists only once it is complete.  The months are
-        then written anew from that copy and the batch's rows, so a repeat after
-        a failure starts from the same rows.  Until the batch is done no other
-        job should write these months.  Returns the copy's name if this call
-        made it, for the caller to drop once the batch will not be repeated.
+        The earlier rows of the batch's months are first copied to a folder named
+        for the batch, which counts only once it is complete.  The months are then
+        written anew from that copy and the batch's rows, so a repeat after a stop
+        starts from the same rows.  Until the batch is done no other job should
+        write these months.  Returns the copy's folder if this call made it, for the
+        caller to ``forget`` once the batch will not be repeated.
         """
-        self._ensure_partitioned(self.FACT, ddl(FACT_SCHEMA), "pickup_month")
+        self.create(self.FACT, FACT_SCHEMA, "pickup_month")
         fact = fact.select(*FACT_COLUMNS)
-        before, made = f"{self.FACT}_before_{batch}", []
-        if not self.exists(before):
+        copy, made = f"{self.folder()}/{self.FACT}_before_{batch}", None
+        if not self._path(f"{copy}/_SUCCESS")[1]:
             months = [r[0] for r in fact.select("pickup_month").distinct().collect()]
             earlier = self.fact().where(F.col("pickup_month").isin(months))
-            earlier.write.mode("overwrite").saveAsTable(self.table_name(before))
-            made.append(before)
-        rows = self.table(before).select(*FACT_COLUMNS).union(fact).hint("rebalance", "pickup_month")
-        rows.write.mode("overwrite").insertInto(self.table_name(self.FACT))
+            mark = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            earlier.write.option(*mark).mode("overwrite").parquet(copy)
+            made = copy
+        before = self.spark.read.schema(FACT_SCHEMA).parquet(copy)
+        self.replace_partitions(self.FACT, before.union(fact), "pickup_month")
         return made
 
+    def _path(self, path: str) -> tuple:
+        """A path's file system and handle, the latter None if nothing is there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return system, path if system.exists(path) else None
+
+    def forget(self, copy: str) -> None:
+        """Delete a folder that ``append_batch`` made and returned."""
+        system, path = self._path(copy)
+        if path:
+            system.delete(path, True)
+
     def load_missing_months(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
         """Load the source months of ``raw`` that ``fact_trips`` has no row of.
 
@@ -329,12 +364,11 @@ class Warehouse:
         or absent and the next run completes the table.  Returns ``month``,
         ``status`` ('present' or 'loaded') and ``rows`` (held afterwards).
         """
-        self._ensure_partitioned(self.FACT, ddl(FACT_SCHEMA), "pickup_month")
+        self.create(self.FACT, FACT_SCHEMA, "pickup_month")
         present = {r[0] for r in self.fact().select("pickup_month").distinct().collect()}
         months = {r[0] for r in raw.select("source_month").distinct().collect()}
         missing = raw.where(F.col("source_month").isin(sorted(months - present)))
-        rows = fact_rows(clean_trips(missing, rules=rules)).select(*FACT_COLUMNS)
-        rows.hint("rebalance", "pickup_month").write.mode("overwrite").insertInto(self.table_name(self.FACT))
+        self.replace_partitions(self.FACT, fact_rows(clean_trips(missing, rules=rules)), "pickup_month")
         status = self.spark.createDataFrame(
             [(m, "present" if m in present else "loaded") for m in sorted(months)], "month string, status string"
         )
@@ -345,11 +379,6 @@ class Warehouse:
             .orderBy("month")
         )
 
-    def _drop_months(self, months: list[str]) -> None:
-        if months:
-            specs = ", ".join(f"PARTITION (pickup_month = '{_check_month(m)}')" for m in months)
-            self.spark.sql(f"ALTER TABLE {self.table_name(self.FACT)} DROP IF EXISTS {specs}")
-
     def load_star(
         self,
         clean: DataFrame,
@@ -368,15 +397,31 @@ class Warehouse:
     def reload_month(self, fact: DataFrame, month: str) -> None:
         """Make ``fact``'s rows of ``month`` the only rows of that month.
 
-        A static partition overwrite: other months are untouched, and a
-        month whose rebuild has no rows ends with no rows.
+        Other months are untouched, and a month whose rebuild has no rows ends with
+        no rows.
         """
-        month = _check_month(month)
-        if not self.exists(self.FACT):
-            self.load_fact(fact.where(F.col("pickup_month") == month), "append")
-            return
-        rows = fact.where(F.col("pickup_month") == month)
-        self._overwrite_partition(self.FACT, rows, "pickup_month", month, FACT_COLUMNS[:-1])
+        month = check_month(month)
+        self.create(self.FACT, FACT_SCHEMA, "pickup_month")
+        rows = fact.select(*FACT_COLUMNS).where(F.col("pickup_month") == month)
+        if not self.replace_partitions(self.FACT, rows, "pickup_month"):
+            self.drop_partitions(self.FACT, [(month,)], "pickup_month")
+
+    def remove_repeats(self) -> list[str]:
+        """Keep one row of each trip, in every month; return the months that had repeats.
+
+        Rows are repeats if they agree in all columns, null equal to null.  Months are
+        first searched by hashes of their rows, which shuffle a fraction of the table,
+        and only those with repeats are rewritten, each at once: a stop loses no trip
+        and the next run completes the work.
+        """
+        fact = self.fact()
+        hashes = [F.xxhash64(*FACT_COLUMNS).alias("one"), F.hash(*FACT_COLUMNS).alias("other")]
+        copies = fact.select("pickup_month", *hashes).groupBy("pickup_month", "one", "other").count()
+        months = sorted(r[0] for r in copies.where("count > 1").select("pickup_month").distinct().collect())
+        if months:
+            rows = fact.where(F.col("pickup_month").isin(months)).dropDuplicates(FACT_COLUMNS)
+            self.replace_partitions(self.FACT, rows, "pickup_month")
+        return months
 
     def delete_year(self, year: int) -> list[str]:
         """Drop every ``fact_trips`` partition whose pickup year is ``year``.
@@ -385,7 +430,7 @@ class Warehouse:
         """
         prefix = f"{int(year):04d}-"
         months = [m for m in self.fact_months() if m.startswith(prefix)]
-        self._drop_months(months)
+        self.drop_partitions(self.FACT, [(m,) for m in months], "pickup_month")
         return months
 
     def cluster_fact(
@@ -394,12 +439,11 @@ class Warehouse:
         """Rewrite ``fact_trips`` so filters on pickup time, pickup zone, payment
         type and rate code skip unrelated data; the rows do not change.
 
-        Within each month, rows are ordered by payment type, rate code, pickup
-        zone and time, the keys of few values first, so the statistics of files
-        and row groups let a filter on any of them skip most of a month.  A hot
-        month is split by sampled bounds, never held by one task.  One dynamic
-        partition overwrite replaces the months; until it commits, the earlier
-        files stay.
+        Within each month, rows follow an order that interleaves all four keys (see
+        ``operators.clustering``), so the statistics of files and row groups let a
+        filter on any one of them skip most of a month.  A hot month is split by
+        sampled bounds, never held by one task.  One partition overwrite replaces the
+        months; until it commits, the earlier files stay.
 
         With ``months`` only those partitions are read and rewritten (after a
         monthly load, say), so the shuffle is the size of the new months, not
@@ -411,13 +455,8 @@ class Warehouse:
         chosen = validate_months(months)
         if chosen is not None:
             fact = fact.where(F.col("pickup_month").isin(chosen))
-        shuffled = (
-            fact.repartitionByRange(num_partitions, "pickup_month", *CLUSTER_KEYS)
-            if num_partitions
-            else fact.repartitionByRange("pickup_month", *CLUSTER_KEYS)
-        )
-        clustered = shuffled.sortWithinPartitions("pickup_month", *CLUSTER_KEYS)
-        clustered.select(*FACT_COLUMNS).write.mode("overwrite").insertInto(self.table_name(self.FACT))
+        clustered = interleaved(fact, num_partitions).select(*FACT_COLUMNS)
+        clustered.write.mode("overwrite").insertInto(self.table_name(self.FACT))
 
     def drop_table(self, name: str) -> None:
         """Drop a table of this warehouse if present."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.checks import compare_fact_rows, undescribed_keys
 from fareway.operators.cleaning import clean_trips
+from fareway.operators.fleets import fleet_trips
 from fareway.operators.model import fact_rows, payment_type_dim, ratecode_dim
 from fareway.plans.backfill import TableMonthSource
 from fareway.plans.backfill import backfill_year as _backfill_year
@@ -27,7 +28,7 @@ from fareway.plans.result_sql import (
 )
 from fareway.plans.warehouse import Warehouse, export_fact_csv as _export_fact_csv, read_fact_csv
 from fareway.session import new_work_dir
-from fareway.sources.folder import YELLOW, YELLOW_2022, TripFolder
+from fareway.sources.folder import GREEN, YELLOW, YELLOW_2022, TripFolder
 from fareway.sources.trips import read_trip_table, union_trip_layouts, with_source_month
 from fareway.streaming.ingest import stream_trip_files_to_fact as _stream_to_fact
 
@@ -307,3 +308,42 @@ STAR_KEY_CHECK_SQL = (
     )
     + ") k WHERE dimension_rows <> 1"
 )
+
+
+def stage_all_fleets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the cleaned trips of yellow and green taxis in every layout, with all their columns."""
+    f = TripFolder(spark, folder)
+    layouts = {YELLOW_2022: "yellow", YELLOW: "yellow", GREEN: "green"}
+    return Warehouse.scratch(spark, "fleets").stage_fleets([fleet_trips(f.stored(t), fleet) for t, fleet in layouts.items()])
+
+
+def _fleet_stage_sql(table: str, fleet: str) -> str:
+    """Staged rows of one trip table; ``own`` holds the columns that only some tables have."""
+    own = {"ehail_fee": "NULL", "trip_type": "NULL", "airport_fee": "NULL", "cbd_congestion_fee": "NULL"}
+    times = "tpep"
+    if fleet == "green":
+        own |= {"ehail_fee": nan_null("ehail_fee"), "trip_type": nan_null("trip_type")}
+        times = "lpep"
+    else:
+        own["airport_fee"] = f"coalesce({nan_null('airport_fee')}, 0)"
+    if table != "yellow_trips_2022":
+        own["cbd_congestion_fee"] = f"coalesce({nan_null('cbd_congestion_fee')}, 0)"
+    plain = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
+    return f"""
+SELECT '{fleet}' AS fleet, CAST(VendorID AS BIGINT) AS vendorid, tpep_pickup_datetime AS pickup_datetime,
+  tpep_dropoff_datetime AS dropoff_datetime, CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+  {nan_null('RatecodeID')} AS ratecodeid, store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS pulocationid,
+  CAST(DOLocationID AS BIGINT) AS dolocationid, CAST(payment_type AS DOUBLE) AS payment_type,
+  {', '.join(f'{nan_null(c)} AS {c}' for c in plain)}, CAST({own['ehail_fee']} AS DOUBLE) AS ehail_fee,
+  {nan_null('improvement_surcharge')} AS improvement_surcharge, total_amount, CAST({own['trip_type']} AS DOUBLE) AS trip_type,
+  coalesce({nan_null('congestion_surcharge')}, 0) AS congestion_surcharge, CAST({own['airport_fee']} AS DOUBLE) AS airport_fee,
+  CAST({own['cbd_congestion_fee']} AS DOUBLE) AS cbd_congestion_fee, source_file, source_month
+FROM (SELECT * RENAME ({times}_pickup_datetime AS tpep_pickup_datetime, {times}_dropoff_datetime AS tpep_dropoff_datetime)
+      FROM ({raw_sql(table)}) r) raw
+WHERE {KEEP_SQL}"""
+
+
+STAGE_ALL_FLEETS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_fleet_stage_sql(table, fleet)}) {table}"
+    for table, fleet in (("yellow_trips_2022", "yellow"), ("yellow_trips", "yellow"), ("green_trips", "green"))
+)

@@ -55,6 +55,38 @@ REJECTS_SCHEMA = T.StructType(
     ]
 )
 
+# The stage of all fleets: every column that a layout is known to bring, in the
+# widest type it comes in; partitioned by fleet and source month.
+FLEET_SCHEMA = T.StructType(
+    [
+        T.StructField("fleet", T.StringType()),
+        T.StructField("vendorid", T.LongType()),
+        T.StructField("pickup_datetime", T.TimestampNTZType()),
+        T.StructField("dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("passenger_count", T.DoubleType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("ratecodeid", T.DoubleType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("pulocationid", T.LongType()),
+        T.StructField("dolocationid", T.LongType()),
+        T.StructField("payment_type", T.DoubleType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("ehail_fee", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("trip_type", T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("airport_fee", T.DoubleType()),
+        T.StructField("cbd_congestion_fee", T.DoubleType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_month", T.StringType()),
+    ]
+)
+
 # fact_trips: the fifteen loaded columns, then the partition column.
 FACT_SCHEMA = T.StructType(
     [
@@ -81,6 +113,29 @@ FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 FACT_EXPORT_COLUMNS = FACT_COLUMNS[:-1]
 FACT_EXPORT_SCHEMA = T.StructType(FACT_SCHEMA.fields[:-1])
 
+# dashboard_sums: measures of each month's trips by day of the month, hour and zone of pickup.
+SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("pickup_month", T.StringType()),
+        T.StructField("grain", T.StringType()),
+        T.StructField("member", T.IntegerType()),
+        T.StructField("trips", T.LongType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("total_minutes", T.DoubleType()),
+        T.StructField("incidents", T.LongType()),
+        T.StructField("cost_per_mile_sum", T.DoubleType()),
+    ]
+)
+
+# file_versions: the state of the files that a job has worked in, month by month.
+VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("job", T.StringType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
 ZONE_DIM_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.IntegerType()),

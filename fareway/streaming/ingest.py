@@ -43,12 +43,13 @@ class FactLoader:
         if paths:
             raw = [with_source_month(read_trip_table(self.warehouse.spark, path)) for path in paths]
             rows = fact_rows(clean_trips(union_trip_layouts(raw), rules=self.rules))
-            self.saved += self.warehouse.append_batch(rows, f"{self.stream}_{batch_id}")
+            if copy := self.warehouse.append_batch(rows, f"{self.stream}_{batch_id}"):
+                self.saved.append(copy)
 
     def close(self) -> None:
         """Drop the copies kept for a repeat of the last batch."""
         while self.saved:
-            self.warehouse.drop_table(self.saved.pop())
+            self.warehouse.forget(self.saved.pop())
 
 
 def start_fact_stream(

@@ -18,7 +18,18 @@ from fareway.functions import (
     validate_months,
     zone_label,
 )
-from fareway.functions.months import month_ranges
+from fareway.functions.months import check_month, month_ranges
+from fareway.operators.cleaning import clean_trips
+from tests.trip_rows import boundary_trips
+
+
+@pytest.mark.parametrize("month", ["2025-013", "2025-1", "2025-13", "2025-01' x", "2025-01\n", "", None])
+def test_malformed_months_are_rejected(spark, month):
+    with pytest.raises(ValueError):
+        check_month(month)
+    if month is not None:
+        with pytest.raises(ValueError):
+            clean_trips(boundary_trips(spark), expected_month=month)
 
 
 def test_validate_months():

@@ -77,6 +77,9 @@ JOBS = {
     "reset_tables": (warehouse_jobs.reset_tables, warehouse_jobs.RESET_TABLES_SQL),
     "load_missing_months": (warehouse_jobs.load_missing_months, warehouse_jobs.LOAD_MISSING_MONTHS_SQL),
     "reconcile_fact_table": (warehouse_jobs.reconcile_fact_table, warehouse_jobs.RECONCILE_FACT_TABLE_SQL),
+    "stage_all_fleets": (warehouse_jobs.stage_all_fleets, warehouse_jobs.STAGE_ALL_FLEETS_SQL),
+    "fleet_share_by_zone": (dashboard_jobs.fleet_share_by_zone, dashboard_jobs.FLEET_SHARE_BY_ZONE_SQL),
+    "peak_cabs_by_hour": (dashboard_jobs.peak_cabs_by_hour, dashboard_jobs.PEAK_CABS_BY_HOUR_SQL),
     "star_key_check": (warehouse_jobs.star_key_check, warehouse_jobs.STAR_KEY_CHECK_SQL),
     "row_count_audit": (profiling_jobs.row_count_audit, profiling_jobs.ROW_COUNT_AUDIT_SQL),
     "cleaning_funnel": (profiling_jobs.cleaning_funnel, profiling_jobs.CLEANING_FUNNEL_SQL),

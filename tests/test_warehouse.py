@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 from collections import Counter
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from fareway.sources.folder import TripFolder
 from tests.trip_rows import boundary_trips
 
 
+PICKUP_TIME = "hour(tpep_pickup_datetime), minute(tpep_pickup_datetime), second(tpep_pickup_datetime)"
+
+
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
@@ -113,8 +118,31 @@ def test_cluster_keeps_rows_and_months(wh, odd):
     wh.cluster_fact(num_partitions=6)
     assert bag(wh.fact()) == bag(fact)
     assert wh.fact_months() == months
-    kinds = [r.payment_type_id for r in wh.spark.read.parquet(wh.fact().inputFiles()[0]).collect()]
-    assert kinds == sorted(kinds)
+
+
+def test_clustered_blocks_are_skipped_by_a_filter_on_any_key(wh, spark, data_root):
+    month = "2024-05"
+    one_month = F.expr(f"make_timestamp_ntz(2024, 5, 1 + id % 31, {PICKUP_TIME})")
+    fact = TripFolder(spark, f"{data_root}/sf0.01").fact().withColumn("id", F.monotonically_increasing_id())
+    fact = fact.withColumn("tpep_pickup_datetime", one_month).withColumn("pickup_month", F.lit(month))
+    wh.load_fact(fact)
+    wh.cluster_fact(num_partitions=200)
+    blocks = []
+    for path in wh.fact().inputFiles():
+        footer = pq.ParquetFile(path.removeprefix("file:")).metadata
+        for i in range(footer.num_row_groups):
+            columns = [footer.row_group(i).column(c) for c in range(footer.num_columns)]
+            blocks.append({c.path_in_schema: c.statistics for c in columns})
+    assert len(blocks) == 200
+
+    def touched(column, low, high=None):
+        high = low if high is None else high
+        return sum(b[column].min <= high and b[column].max >= low for b in blocks)
+
+    assert touched("tpep_pickup_datetime", datetime(2024, 5, 9), datetime(2024, 5, 9, 23, 59, 59)) < 200 / 3
+    assert touched("pulocationid", 132) < 200 / 3 and touched("pulocationid", 48) < 200 / 3
+    assert touched("payment_type_id", 2) < 200 / 3 and touched("payment_type_id", 4) < 200 / 3
+    assert touched("ratecode_id", 2.0) < 200 / 3 and touched("ratecode_id", 99.0) < 200 / 3
 
 
 def test_cluster_selected_months_only(wh, odd):
@@ -164,8 +192,6 @@ def test_csv_round_trip(spark, scratch, odd):
 
 
 def test_months_between():
-    from datetime import datetime
-
     from fareway.plans.warehouse import months_between
 
     assert months_between(datetime(2024, 11, 30), datetime(2025, 2, 1)) == [
