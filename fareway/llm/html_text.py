@@ -1,8 +1,9 @@
 """Main text of web pages, with what the pages of a host share left out.
 
-A page's text is that of its article.  A page without one gives all its text
-but navigation, forms, adverts and the like, lists of links, and template text:
-what most pages of the host repeat word for word in the same place.
+Navigation, forms, adverts and the like are never part of it.  If articles hold
+most of the rest, a page's text is that of its articles.  Otherwise it is what
+stands outside of them, but for lists of links and template text: what most pages
+of the host repeat word for word in the same place.
 
 Texts are compared between pages by their place, the path of elements around
 them.  Counting them is a sum in any order, so no task needs all pages of a
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,14 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.storage import stored
+from fareway.llm.storage import stored, written
 
-BROADCAST_BYTES = 8_000_000
 TEMPLATE_PAGES = 3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|textarea|select)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -65,10 +66,14 @@ CHROME_NAMES = COMMENT_NAMES | frozenset(
 )
 
 
+#: Longest path that is kept as it is.
+PLACE_LETTERS = 500
+
+
 class Element(NamedTuple):
     tag: str
     parent: int
-    label: str
+    place: str
     names: frozenset[str]
 
 
@@ -89,6 +94,7 @@ def _parsed(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
     elements = [Element("", 0, "", frozenset())]
     found: list[tuple[int, str, str, int]] = []
     opened: list[int] = []
+    open_tags: Counter[str] = Counter()
     text: list[str] = []
     linked, in_link = 0, False
 
@@ -96,11 +102,15 @@ def _parsed(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            place = "/".join(elements[i].label for i in opened)
-            found.append((opened[-1] if opened else 0, place, joined, linked))
+            around = opened[-1] if opened else 0
+            found.append((around, elements[around].place, joined, linked))
         text.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        open_tags.subtract([elements[i].tag for i in opened[depth:]])
+        del opened[depth:]
+
     at = 0
     for token in TOKEN.finditer(page):
         piece = page[at : token.start()]
@@ -121,20 +131,23 @@ def _parsed(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
         if tag in VOID:
             continue
         if token[2]:
-            for depth in range(len(opened) - 1, -1, -1):
-                if elements[opened[depth]].tag == tag:
-                    del opened[depth:]
-                    break
+            if open_tags[tag]:
+                close(next(d for d in reversed(range(len(opened))) if elements[opened[d]].tag == tag))
             continue
         if opened and elements[opened[-1]].tag == "p":
-            opened.pop()
+            close(-1)
         if opened and elements[opened[-1]].tag in SELF_CLOSING.get(tag, ()):
-            opened.pop()
+            close(-1)
         if opened and elements[opened[-1]].tag == "head" and tag != "title":
-            opened.pop()
+            close(-1)
         names = frozenset(NUMBERS.sub("", " ".join(map("".join, NAMES.findall(token[4]))).lower()).split())
-        elements.append(Element(tag, opened[-1] if opened else 0, ".".join([tag, *sorted(names)]), names))
+        parent = opened[-1] if opened else 0
+        place = "/".join([elements[parent].place, ".".join([tag, *sorted(names)])]).lstrip("/")
+        if len(place) > PLACE_LETTERS:
+            place = f"#{xxhash.xxh3_64_hexdigest(place)}"
+        elements.append(Element(tag, parent, place, names))
         opened.append(len(elements) - 1)
+        open_tags[tag] += 1
     if at < len(page):
         text.append(page[at:])
     end_block()
@@ -162,7 +175,7 @@ def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order.
 
     A place is the path of block elements around the text with their class, id
-    and role names, without numbers.  White space in a block is one space.
+    and role names, without numbers; the beginning of a very long one is hashed.  White space in a block is one space.
     Names on the page's body, on an article or on what holds the article say
     nothing about the text inside.
     """
@@ -274,11 +287,10 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch.column("html"), batch.column("template"), strict=True):
             found = [b for b in blocks(page.as_py()) if not b.chrome]
-            own = [b.text for b in found if b.article]
-            if not own:
-                known = set(template.as_py() or [])
-                own = [b.text for b in found if not b.links and b.code() not in known]
-            texts.append("\n\n".join(own))
+            known = set(template.as_py() or [])
+            inside = [b.text for b in found if b.article]
+            outside = [b.text for b in found if not (b.article or b.links or b.code() in known)]
+            texts.append("\n\n".join(max(inside, outside, key=lambda part: sum(map(len, part)))))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page"), batch.column("url"), pa.array(texts, pa.string())], ["page", "url", "text"]
         )
@@ -289,24 +301,23 @@ def main_text(
 ) -> DataFrame:
     r"""The main text of every page.
 
-    Returns the id and url columns and ``text``: the blocks of the article in
+    Returns the id and url columns and ``text``: the blocks of the main text in
     page order, joined by a blank line, with character references decoded and
     white space inside a block turned into one space.  A null or empty page, or
     one without main text, has an empty text; pages without a host are compared
     like those of one host; an empty table gives no rows; other
     columns are ignored.
     """
-    template = stored(
+    template = written(
         infer_wrappers(pages, url_col, html_col)
         .where("template is not null")
         .groupBy("host")
         .agg(F.flatten(F.collect_list("template")).alias("template"))
     )
-    size = template.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
     rows = pages.select(
         F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), _host(url_col).alias("host")
     )
-    joined = rows.join(F.broadcast(template) if size < BROADCAST_BYTES else template, "host", "left")
+    joined = rows.join(template, "host", "left")
     kind = pages.schema[id_col].dataType.simpleString()
     found = joined.select("page", "url", "html", "template").mapInArrow(
         _extracted, f"page {kind}, url string, text string"

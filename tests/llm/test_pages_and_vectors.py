@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from fareway.llm import components, html_text, near_vectors
 
@@ -76,6 +79,25 @@ def test_a_notice_beside_the_text_is_left_out(spark):
     assert texts_of(spark, [page.format(i) for i in "abcd"]) == [f"Text {i}\n\nMore {i}" for i in "abcd"]
 
 
+def test_teasers_do_not_replace_the_story(spark):
+    """The pages are made up."""
+    teaser = "<div class=more><h2>More stories</h2><article><a href=/x>Teaser</a></article></div>"
+    page = f"<body><div class=content><h1>Story {{0}}</h1><p>What happened {{0}}.<p>And then {{0}}.</div>{teaser}"
+    found = texts_of(spark, [page.format(i) for i in "abcd"])
+    assert found == [f"Story {i}\n\nWhat happened {i}.\n\nAnd then {i}." for i in "abcd"]
+
+
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a \"", "<a '<a \"", "</ ", "<div>x", "<div>x</p>", "<!", "<p class=a>", "<li>", "<ul><li>x", "&amp", "<div><p></div>"]
+)
+def test_broken_pages_take_linear_time(piece):
+    """A megabyte of made-up markup that never ends."""
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    html_text.blocks(page)
+    assert time.process_time() - start < 20
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
