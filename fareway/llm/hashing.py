@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
+#: Bytes of a text whose words are held at once.
+SLICE_BYTES = 4_000_000
+_BLANK = re.compile(rb"[ \t-\r]")
+
 #: Odd factors, the same in every process.
 ODD = np.random.default_rng(20).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HALF = np.uint64(32)
@@ -21,4 +27,11 @@ def word_codes(text: bytes | None) -> np.ndarray:
 
     Words are runs without ASCII white space.
     """
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, (text or b"").lower().split())), np.uint64)
+    text = (text or b"").lower()
+    parts, start = [np.empty(0, np.uint64)], 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + SLICE_BYTES)
+        end = blank.start() if blank else len(text)
+        parts.append(np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text[start:end].split())), np.uint64))
+        start = end
+    return np.concatenate(parts)

@@ -20,7 +20,9 @@ from fareway.llm.word_tokens import slices
 
 BUCKETS = 1 << 16
 NGRAMS = (1, 2, 3)
+LEAD = "\0" * (max(NGRAMS) - 1)
 DOCS_PER_LANGUAGE = 3000
+#: Texts that are scored at once, and code points of a longer text.
 SLICE_BYTES = 500_000
 UNKNOWN = "und"
 
@@ -41,20 +43,31 @@ def letter_codes() -> np.ndarray:
 def ngrams(texts: pa.Array, letters: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Buckets of the n-grams of texts put end to end, each text's start, and the letters.
 
-    Two blanks follow each text, so no n-gram holds letters of two texts.
+    A text begins with two blanks and owns the n-grams from there on, so none holds
+    letters of two texts.
     """
     strings = [t or "" for t in texts.to_pylist()]
-    points = np.frombuffer("".join(s + "\0\0" for s in strings).encode("utf-32-le", "replace"), np.uint32)
+    points = np.frombuffer("".join([*(LEAD + s for s in strings), LEAD]).encode("utf-32-le", "replace"), np.uint32)
     codes = letters[np.minimum(points, len(letters) - 1)]
-    starts = np.cumsum([0, *(len(s) + 2 for s in strings)])[:-1]
+    starts = np.cumsum([0, *(len(s) + len(LEAD) for s in strings)])[:-1]
     rolling, grams = np.zeros(len(codes), np.uint32), []
     for n in range(1, max(NGRAMS) + 1):
         rolling = rolling * np.uint32(0x01000193)
         rolling[: len(codes) - n + 1] += codes[n - 1 :]
         if n in NGRAMS:
             mixed = (rolling + np.uint32(n)) * np.uint32(0x9E3779B1)
-            grams.append(mixed >> np.uint32(32 - BUCKETS.bit_length() + 1))
-    return grams, starts, codes
+            grams.append((mixed >> np.uint32(32 - BUCKETS.bit_length() + 1))[: -len(LEAD)])
+    return grams, starts, codes[: -len(LEAD)]
+
+
+def gram_parts(text: str, letters: np.ndarray) -> Iterator[tuple[list[np.ndarray], bool]]:
+    """A text's n-grams in parts of bounded size, each with whether it has a letter."""
+    for start in range(0, max(1, len(text)), SLICE_BYTES):
+        end = start + SLICE_BYTES
+        grams, _, codes = ngrams(pa.array([text[start : end + len(LEAD)]]), letters)
+        first = len(LEAD) if start else 0  # only the text's own beginning has blanks before it
+        last = len(codes) if end >= len(text) else len(LEAD) + SLICE_BYTES
+        yield [own[first:last] for own in grams], bool(codes.any())
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
@@ -75,8 +88,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                for grams in ngrams(pa.array([text.as_py()]), letters)[0]:
-                    total += np.bincount(grams, minlength=BUCKETS)
+                for grams, _ in gram_parts(text.as_py(), letters):
+                    for own in grams:
+                        total += np.bincount(own, minlength=BUCKETS)
         for lang, total in counts.items():
             held = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -115,11 +129,17 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in batches:
             row = 0
             for texts in slices(batch.column(1), SLICE_BYTES):
-                grams, starts, codes = ngrams(texts, letters)
-                known = np.add.reduceat(codes > 0, starts, dtype=np.int64) > 0
                 best, sure = np.full(len(texts), -1), np.zeros(len(texts))
-                if languages:
+                if len(texts) == 1 and len(texts[0].as_py() or "") > SLICE_BYTES:
+                    sums, known = np.zeros((1, len(languages))), np.zeros(1, bool)
+                    for grams, has_letter in gram_parts(texts[0].as_py(), letters):
+                        sums += sum(table[own].sum(axis=0, dtype=np.float64) for own in grams)
+                        known |= has_letter
+                else:
+                    grams, starts, codes = ngrams(texts, letters)
+                    known = np.add.reduceat(codes > 0, starts, dtype=np.int64) > 0
                     sums = sum(np.add.reduceat(table[g], starts, axis=0, dtype=np.float64) for g in grams)
+                if languages:
                     best = np.where(known, sums.argmax(axis=1), -1)
                     sure = np.where(known, 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
                 names = [languages[i] if i >= 0 else UNKNOWN for i in best]

@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 HASHES = 75
 BAND_ROWS = 5
-BLOCK_DOCS = 500
+#: Shingles of the documents that a task compares with those of another block at once.
+BLOCK_SHINGLES = 250_000
 
 _FACTORS = np.random.default_rng(75).integers(0, 2**63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -143,17 +144,17 @@ def _links_across(
 ) -> DataFrame:
     """Links between documents of a bucket that are still in different components.
 
-    In each bucket the documents outside its most common component ask, and
-    all documents answer.  Both sides are dealt into blocks, so a group holds
-    at most two blocks of documents however large its bucket is.
+    In each bucket the documents outside its largest component ask, and all
+    documents answer.  Both sides are dealt into blocks of as many shingles, so a
+    group stays about as small however large its bucket and the documents are.
     """
     members = (
         buckets.join(firsts, "key")
         .where("doc != first")
         .join(components.withColumnRenamed("node", "doc"), "doc", "left")
-        .select("key", "doc", F.coalesce("component", "doc").alias("component"))
+        .select("key", "doc", "size", F.coalesce("component", "doc").alias("component"))
     )
-    counted = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    counted = members.groupBy("key", "component").agg(F.sum("size").alias("n"))
     mixed = (
         counted.groupBy("key")
         .agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
@@ -161,8 +162,8 @@ def _links_across(
         .select(
             "key",
             F.col("main.component").alias("main"),
-            F.ceil(F.col("n") / BLOCK_DOCS).alias("answer_blocks"),
-            F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCS).alias("ask_blocks"),
+            F.ceil(F.col("n") / BLOCK_SHINGLES).alias("answer_blocks"),
+            F.ceil((F.col("n") - F.col("main.n")) / BLOCK_SHINGLES).alias("ask_blocks"),
         )
     )
     placed = stored(members.join(mixed, "key"))
@@ -211,7 +212,7 @@ def near_duplicates(
     )
     classes = stored(sketches.where("print is not null").groupBy("print").agg(F.min("doc").alias("same")))
     buckets = sketches.join(classes, F.col("doc") == F.col("same"), "leftsemi").select(
-        "doc", F.explode("bands").alias("key")
+        "doc", F.col("n_shingles").alias("size"), F.explode("bands").alias("key")
     )
     firsts = stored(
         buckets.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")

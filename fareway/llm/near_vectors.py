@@ -2,7 +2,8 @@
 
 Each tree splits the vectors of a label again and again along random
 directions, at medians of a bounded sample; vectors close to a split go to both
-sides.  Each split parts some close pairs all the same, so deeper forests have
+sides.  Vectors are placed by their distance from the centre of their label, so
+one set of splits halves every label, wherever it lies.  Each split parts some close pairs all the same, so deeper forests have
 more trees.  Vectors are compared within leaves only, and a pair found in several
 leaves counts in one of them.  Leaves too large for one task are compared in
 pairs of blocks, so every leaf is compared whole.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
@@ -27,6 +28,8 @@ LEAF_VECTORS = 1500
 BLOCK_VECTORS = 2000
 SAMPLE_VECTORS = 20_000
 MOST_SPLITS = 12
+#: Vectors of a label whose mean is taken as its centre.
+CENTRE_VECTORS = 100
 
 
 def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +132,45 @@ def _compare(min_cosine: float):
     return compare
 
 
+def _centre(table: pa.Table) -> pa.Table:
+    units = np.array([np.frombuffer(x) for x in table.column("unit").to_pylist()])
+    return pa.table({"label": table.column("label")[:1], "centre": pa.array([units.mean(axis=0).tobytes()])})
+
+
+def _in_leaves(classes: DataFrame, label: str, min_cosine: float) -> DataFrame:
+    """The leaves of every vector; labels that fit in one leaf need no trees."""
+    total, largest = (
+        classes.groupBy("label").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0)))
+    ).first()
+    depth = min(MOST_SPLITS, max(0, math.ceil(math.log2(max(1, largest) / LEAF_VECTORS))))
+    if not depth:
+        return classes.select("id", "label", F.array(F.lit(0).cast("long")).alias("leaves"))
+    some = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
+    centres = stored(
+        classes.select("label", "unit", some.alias("n"))
+        .where(F.col("n") <= CENTRE_VECTORS)
+        .select("label", "unit")
+        .groupBy("label")
+        .applyInArrow(_centre, f"label {label}, centre binary")
+    )
+    drawn = classes.sample(min(1.0, SAMPLE_VECTORS / total), seed=1).join(centres, "label").select("unit", "centre").toArrow()
+    sample = np.array([np.frombuffer(u) - np.frombuffer(c) for u, c in zip(*(x.to_pylist() for x in drawn.columns), strict=True)])
+    spill = math.sqrt((1 - min_cosine) / 2 / sample.shape[-1])
+    shared = classes.sparkSession.sparkContext.broadcast(grow_forest(sample, depth))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, centres = (np.array([np.frombuffer(x) for x in batch.column(c).to_pylist()]) for c in ("unit", "centre"))
+            leaves = leaves_of(units - centres, shared.value, spill) if len(batch) else []
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("label"), pa.array(leaves, pa.list_(pa.int64()))], ["id", "label", "leaves"]
+            )
+
+    return (
+        classes.join(centres, "label").select("id", "label", "unit", "centre").mapInArrow(place, f"id long, label {label}, leaves array<long>")
+    )
+
+
 def near_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -157,27 +199,7 @@ def near_vectors(
     classes = stored(
         units.dropna().groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    total, largest = (
-        classes.groupBy("label").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0)))
-    ).first()
-    depth = min(MOST_SPLITS, max(0, math.ceil(math.log2(max(1, largest) / LEAF_VECTORS))))
-    drawn = classes.sample(min(1.0, SAMPLE_VECTORS / max(1, total)), seed=1).select("unit").toArrow()
-    sample = np.array([np.frombuffer(x) for x in drawn.column(0).to_pylist()])
-    forest = grow_forest(sample, depth if len(sample) else 0)
-    spill = math.sqrt((1 - min_cosine) / 2 / max(1, sample.shape[-1]))
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = np.array([np.frombuffer(x) for x in batch.column(1).to_pylist()])
-            leaves = leaves_of(own, shared.value, spill)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(leaves, pa.list_(pa.int64()))], ["id", "label", "leaves"]
-            )
-
-    placed = stored(
-        classes.select("id", "unit", "label").mapInArrow(place, f"id long, label {label}, leaves array<long>")
-    )
+    placed = stored(_in_leaves(classes, label, min_cosine))
     members = placed.select("id", "label", "leaves", F.explode("leaves").alias("leaf"))
     blocks = members.groupBy("label", "leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     pairs = (

@@ -124,6 +124,18 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert near_vectors.near_vectors(table.limit(0)).collect() == []
 
 
+def test_leaves_stay_small_where_labels_lie_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF_VECTORS", 100)
+    rng = np.random.default_rng(9)
+    units = np.repeat(2 * rng.normal(size=(6, 24)), 800, axis=0) + rng.normal(size=(4800, 24))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(i, i // 800, u.tobytes()) for i, u in enumerate(units)]
+    classes = spark.createDataFrame(rows, "id long, label int, unit binary")
+    leaves = near_vectors._in_leaves(classes, "int", 0.93).selectExpr("label", "explode(leaves) leaf")
+    sizes = [r[2] for r in leaves.groupBy("label", "leaf").count().collect()]
+    assert max(sizes) < 400 and leaves.groupBy("label").count().count() == 6
+
+
 def test_deep_forests_keep_close_pairs_together():
     """Pairs just above the threshold, in one large group of near copies."""
     rng = np.random.default_rng(6)

@@ -8,9 +8,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fareway.llm import byte_bpe, language, lines, near_text, packing, quality, spans, token_lengths
+from fareway.llm import byte_bpe, hashing, language, lines, near_text, packing, quality, spans, token_lengths
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 BASE = [f"word{i} stands{i % 7} here{i % 5}" for i in range(60)]
@@ -165,6 +166,33 @@ def test_language_on_held_out_documents(spark, data_root, docs):
     assert all(0 <= score <= 1 for _, score in odd.values())
 
 
+def test_long_texts_in_parts_score_as_whole_ones(spark, monkeypatch):
+    """Against naive Bayes by its definition; the texts are made up."""
+    rows = [("the cat and the hat " * 3, "en"), ("der hund und das haus", "de"), ("le chat et la maison é", "fr")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    letters = language.letter_codes()
+    texts = [t for t, _ in rows] + ["und the haus", "...", "a", "é" * 70, "la " * 50 + "\U00020001"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {}
+    for i, text in enumerate(texts):
+        sums = sum(model.log_probabilities[g].sum(axis=0, dtype=float) for g in language.ngrams(pa.array([text]), letters)[0])
+        chances = np.exp(sums - sums.max()) / np.exp(sums - sums.max()).sum()
+        known = any(c.isalpha() for c in text)
+        expected[i] = (model.languages[chances.argmax()], pytest.approx(chances.max())) if known else ("und", 0.0)
+    for size in (500_000, 7, 1):
+        monkeypatch.setattr(language, "SLICE_BYTES", size)
+        assert {r.doc_id: (r.lang_pred, r.score) for r in language.identify(table, model).collect()} == expected
+        again = language.train(spark.createDataFrame(rows, "text string, lang string"))
+        assert np.array_equal(again.log_probabilities, model.log_probabilities)
+
+
+def test_words_of_long_texts_in_slices(monkeypatch):
+    text = " ".join(f"Word{i}\n" for i in range(500)).encode()
+    whole = hashing.word_codes(text)
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 50)
+    assert np.array_equal(hashing.word_codes(text), whole) and len(whole) == 500
+
+
 def test_languages_of_a_few_texts_are_learned(spark, monkeypatch):
     """Made-up texts: each language has one text with many copies, and one of them a second text."""
     monkeypatch.setattr(language, "DOCS_PER_LANGUAGE", 3)
