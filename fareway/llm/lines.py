@@ -47,20 +47,25 @@ def _keys(min_letters: int):
     return keys
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, counts, dropped = [], [], []
-        for text, gone in zip(batch.column("text"), batch.column("gone"), strict=True):
-            text = text.as_py()
-            lines = (text or "").split("\n")
-            gone = {at for positions in gone.as_py() or [] for at in positions}
-            texts.append("\n".join([x for at, x in enumerate(lines) if at not in gone]) if gone else text)
-            counts.append(len(lines))
-            dropped.append(len(gone))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("rest"), pa.array(texts, pa.string()), pa.array(counts), pa.array(dropped)],
-            ["rest", "text", "n_lines", "n_dropped"],
-        )
+def _without_lines(most_lost: float):
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts, dropped = [], [], []
+            for text, gone in zip(batch.column("text"), batch.column("gone"), strict=True):
+                text = text.as_py()
+                lines = (text or "").split("\n")
+                gone = {at for positions in gone.as_py() or [] for at in positions}
+                if sum(len(lines[at]) for at in gone) > most_lost * len(text or ""):
+                    gone = set()
+                texts.append("\n".join([x for at, x in enumerate(lines) if at not in gone]) if gone else text)
+                counts.append(len(lines))
+                dropped.append(len(gone))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rest"), pa.array(texts, pa.string()), pa.array(counts), pa.array(dropped)],
+                ["rest", "text", "n_lines", "n_dropped"],
+            )
+
+    return without
 
 
 def without_shared_lines(
@@ -69,12 +74,15 @@ def without_shared_lines(
     text_col: str = "text",
     min_letters: int = MIN_LETTERS,
     min_docs: int = MIN_DOCS,
+    most_lost: float = 1.0,
 ) -> DataFrame:
     r"""Remove lines found in ``min_docs`` documents or more from all but the first.
 
     Lines end at ``\n`` and are compared without white space at their ends and
     in lower case (A-Z); keys under ``min_letters`` characters always stay.  The
-    document with the smallest id keeps all its lines of a shared key.
+    document with the smallest id keeps all its lines of a shared key.  A document
+    keeps all its lines if more than the share ``most_lost`` of its characters would
+    go: it is a copy as a whole, for near-duplicate removal to find.
 
     Returns ``text`` (the lines left), ``n_lines`` (before), ``n_dropped`` and
     ``rest``, a struct with the input's other columns under their own names.
@@ -97,4 +105,4 @@ def without_shared_lines(
     )
     schema = StructType().add("rest", rows.schema["rest"].dataType).add("text", StringType())
     schema = schema.add("n_lines", LongType()).add("n_dropped", LongType())
-    return rows.join(gone, "doc", "left").select("rest", "text", "gone").mapInArrow(_without_lines, schema)
+    return rows.join(gone, "doc", "left").select("rest", "text", "gone").mapInArrow(_without_lines(most_lost), schema)
