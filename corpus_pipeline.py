@@ -8,10 +8,13 @@ again, so a lost executor never costs more than the current stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareway.llm import lines, near_text, packing, quality, spans
 from fareway.session import new_work_dir
 
+COMMON_LINE_DOCS = 10
+
 
 def _with_text(found: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from a result that holds the new text apart from the rest."""
@@ -24,8 +27,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds."""
-    return _with_text(lines.without_shared_lines(docs), docs)
+    """Drop lines that stand in ten documents or more from all but the first.
+
+    Copies share lines too, but have to stay alike for the next stage to find them.
+    So lines of fewer documents stay, and a document that would lose over a third of
+    its text keeps it.
+    """
+    return _with_text(lines.without_shared_lines(docs, min_docs=COMMON_LINE_DOCS, most_lost=1 / 3), docs)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +43,10 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop passages that an earlier document holds."""
-    return _with_text(spans.without_repeated_passages(docs), docs)
+    """Drop passages that an earlier document holds, and documents of which that leaves too few words."""
+    found = spans.without_repeated_passages(docs)
+    enough = F.size(quality.words(F.col("text"))) >= quality.MIN_WORDS
+    return _with_text(found.where((F.col("n_removed") == 0) | enough), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
