@@ -8,6 +8,10 @@ Commands work on a warehouse database (``--database``, optional ``--location``):
   month's outcome.
 * ``load --files PATH [PATH ...] [--mode replace|append]`` - clean
   files of one layout and load them.
+* ``update --files PATH`` - load only the monthly files that were added or
+  changed since the last update; prints each month's outcome.
+* ``refresh-sums`` - renew the dashboard sums of months whose trips changed.
+* ``remove-repeats`` - keep one row of each trip.
 * ``zones --csv PATH`` - replace the zone dimension.
 * ``report [--months M,M] [--output PATH]`` - the dashboard report, shown or
   written as Parquet.
@@ -45,6 +49,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--files", nargs="+", required=True)
     load.add_argument("--mode", default="replace", choices=["replace", "append"])
 
+    update = sub.add_parser("update", help="load monthly files that were added or changed")
+    update.add_argument("--files", required=True, help="folder or pattern of the monthly files")
+    sub.add_parser("refresh-sums", help="renew the dashboard sums of changed months")
+    sub.add_parser("remove-repeats", help="keep one row of each trip")
+
     zones = sub.add_parser("zones", help="replace the zone dimension")
     zones.add_argument("--csv", required=True)
 
@@ -69,6 +78,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from fareway.operators.cleaning import clean_trips
     from fareway.plans.backfill import FileMonthSource, backfill_year
     from fareway.plans.dashboard import dashboard_report
+    from fareway.plans.updates import load_changed_files, refresh_dashboard_sums
     from fareway.plans.warehouse import Warehouse
     from fareway.sources.trips import read_trip_files
     from fareway.sources.zones import read_zone_csv
@@ -80,6 +90,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "load":
         clean = clean_trips(read_trip_files(spark, args.files))
         wh.load_star(clean, args.mode)
+    elif args.command == "update":
+        outcome = load_changed_files(wh, args.files)
+        outcome.show(outcome.count(), False)
+    elif args.command == "refresh-sums":
+        print("rows of sums:", refresh_dashboard_sums(wh).count())
+    elif args.command == "remove-repeats":
+        print("months with repeats:", ", ".join(wh.remove_repeats()) or "none")
     elif args.command == "zones":
         wh.load_zones(read_zone_csv(spark, args.csv))
     elif args.command == "report":

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.checks import compare_fact_rows, undescribed_keys
+from fareway.operators.checks import undescribed_keys
 from fareway.operators.cleaning import clean_trips
 from fareway.operators.fleets import fleet_trips
 from fareway.operators.model import fact_rows, payment_type_dim, ratecode_dim
@@ -114,20 +114,6 @@ LOAD_STAR_APPEND_SQL = FACT_CTE + (
 )
 
 
-def reload_fact_month(spark: SparkSession, folder: str, month: str = APPEND_MONTH) -> DataFrame:
-    """Starting from a table where the month is doubled, rebuild that month
-    alone from its source so it holds each row once again."""
-    wh, f = _loaded(spark, folder, "reload")
-    again = clean_trips(f.trips().where(F.col("source_month") == month))
-    wh.load_star(again, mode="append", create_dimensions=False)
-    rebuilt = fact_rows(clean_trips(f.trips())).where(F.col("pickup_month") == month)
-    wh.reload_month(rebuilt, month)
-    return wh.fact()
-
-
-RELOAD_FACT_MONTH_SQL = FACT_CTE + "SELECT * FROM fact"
-
-
 BACKFILL_YEAR = 2024
 
 
@@ -231,48 +217,6 @@ UNION ALL SELECT 'dim_taxi_zone', count(*), false FROM zones
 UNION ALL VALUES ('dim_payment_type', 6, false), ('dim_ratecode', 6, false)"""
 
 
-FIRST_YEAR_LOADED = 2024
-
-
-def load_missing_months(spark: SparkSession, folder: str, year: int = FIRST_YEAR_LOADED) -> DataFrame:
-    """Complete a fact table that holds one year; one outcome row per source month."""
-    wh = Warehouse.scratch(spark, "missing")
-    f = TripFolder(spark, folder)
-    wh.load_fact(f.fact().where(F.col("pickup_month").startswith(f"{year}-")))
-    return wh.load_missing_months(f.trips())
-
-
-LOAD_MISSING_MONTHS_SQL = FACT_CTE + f"""
-SELECT m.source_month AS month,
-       CASE WHEN m.source_month LIKE '{FIRST_YEAR_LOADED}-%' AND count(f.pickup_month) > 0
-            THEN 'present' ELSE 'loaded' END AS status,
-       count(f.pickup_month) AS rows
-FROM (SELECT DISTINCT source_month FROM ({raw_sql('yellow_trips')}) raw) m
-LEFT JOIN fact f ON f.pickup_month = m.source_month
-GROUP BY m.source_month"""
-
-
-RECONCILED_WITHOUT_YEAR = 2023
-
-
-def reconcile_fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare a fact table with a doubled month and a deleted year to its source."""
-    wh, f = _loaded(spark, folder, "reconcile")
-    again = clean_trips(f.trips().where(F.col("source_month") == APPEND_MONTH))
-    wh.load_star(again, mode="append", create_dimensions=False)
-    wh.delete_year(RECONCILED_WITHOUT_YEAR)
-    return compare_fact_rows(f.fact(), wh.fact())
-
-
-RECONCILE_FACT_TABLE_SQL = FACT_CTE + f"""
-SELECT pickup_month AS month, count(*) AS expected_rows, count(*) * copies AS stored_rows,
-       CASE WHEN copies = 0 THEN count(*) ELSE 0 END AS missing_rows,
-       CASE WHEN copies = 2 THEN count(*) ELSE 0 END AS surplus_rows
-FROM (SELECT pickup_month, CASE WHEN pickup_month = '{APPEND_MONTH}' THEN 2
-             WHEN pickup_month LIKE '{RECONCILED_WITHOUT_YEAR}-%' THEN 0 ELSE 1 END AS copies FROM fact) f
-GROUP BY pickup_month, copies"""
-
-
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys that no dimension row or more than one describes."""
     f = TripFolder(spark, folder)

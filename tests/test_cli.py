@@ -63,3 +63,7 @@ def test_zones_and_load(spark, data_root, scratch):
     wh = Warehouse(spark, db)
     assert wh.fact_months() == ["2024-06"]
     assert wh.zones().count() == folder.zones().count()
+    rows = wh.fact().count()
+    for command in (["update", "--files", scratch + "/*.parquet"], ["refresh-sums"], ["remove-repeats"]):
+        assert main(base + command, spark) == 0
+    assert 0 < wh.fact().count() <= rows and wh.table("dashboard_sums").count() > 0

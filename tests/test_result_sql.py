@@ -57,7 +57,6 @@ JOBS = {
     "cleaning_rejects": (warehouse_jobs.cleaning_rejects, warehouse_jobs.CLEANING_REJECTS_SQL),
     "load_star_replace": (warehouse_jobs.load_star_replace, warehouse_jobs.LOAD_STAR_REPLACE_SQL),
     "load_star_append": (warehouse_jobs.load_star_append, warehouse_jobs.LOAD_STAR_APPEND_SQL),
-    "reload_fact_month": (warehouse_jobs.reload_fact_month, warehouse_jobs.RELOAD_FACT_MONTH_SQL),
     "load_zone_dimension": (
         warehouse_jobs.load_zone_dimension,
         warehouse_jobs.LOAD_ZONE_DIMENSION_SQL,
@@ -75,8 +74,6 @@ JOBS = {
     ),
     "zone_flows": (dashboard_jobs.zone_flows, dashboard_jobs.ZONE_FLOWS_SQL),
     "reset_tables": (warehouse_jobs.reset_tables, warehouse_jobs.RESET_TABLES_SQL),
-    "load_missing_months": (warehouse_jobs.load_missing_months, warehouse_jobs.LOAD_MISSING_MONTHS_SQL),
-    "reconcile_fact_table": (warehouse_jobs.reconcile_fact_table, warehouse_jobs.RECONCILE_FACT_TABLE_SQL),
     "stage_all_fleets": (warehouse_jobs.stage_all_fleets, warehouse_jobs.STAGE_ALL_FLEETS_SQL),
     "fleet_share_by_zone": (dashboard_jobs.fleet_share_by_zone, dashboard_jobs.FLEET_SHARE_BY_ZONE_SQL),
     "peak_cabs_by_hour": (dashboard_jobs.peak_cabs_by_hour, dashboard_jobs.PEAK_CABS_BY_HOUR_SQL),

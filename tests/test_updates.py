@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fareway.operators.checks import compare_fact_rows
 from fareway.operators.demand import forecast_zone_demand, peak_cabs_by_hour
 from fareway.operators.fleets import fleet_trips
 from fareway.operators.sums import sections_from_sums
@@ -126,3 +127,16 @@ def test_forecast_learns_from_earlier_months_only(folder):
     assert {tuple(r)[:3] + (r.predicted_trips,) for r in found} == {tuple(r)[:3] + (r.predicted_trips,) for r in other}
     assert sum(r.trips for r in other) == 3 * sum(r.trips for r in found)
     assert forecast_zone_demand(latest).collect() == [] and forecast_zone_demand(fact.limit(0)).collect() == []
+
+
+def test_missing_months_and_reconciliation(spark, folder):
+    wh, expected = Warehouse.scratch(spark, "missing_test"), folder.fact()
+    wh.load_fact(expected.where("pickup_month LIKE '2024-%'"))
+    wh.load_fact(expected.where("pickup_month = '2024-05'"), "append")
+    rows = {r.month: r for r in compare_fact_rows(expected, wh.fact()).collect()}
+    assert rows["2024-05"].surplus_rows == rows["2024-05"].expected_rows > 0 == rows["2024-05"].missing_rows
+    assert rows["2025-01"].missing_rows == rows["2025-01"].expected_rows and rows["2024-06"].missing_rows == 0
+    wh.reload_month(expected, "2024-05")
+    status = {r.month: r.status for r in wh.load_missing_months(folder.trips()).collect()}
+    assert {s for m, s in status.items() if m[:4] == "2024"} == {"present"} and status["2025-01"] == "loaded"
+    assert bag(wh.fact()) == bag(expected)
