@@ -16,14 +16,8 @@ _KEYS = len(CODES) + 1
 
 def _spread(rank: Column, place: int) -> Column:
     """The bits of a rank, with room between them for those of the other keys."""
-    bits = [
-        F.shiftleft(F.shiftright(rank, b).bitwiseAND(F.lit(1).cast("long")), b * _KEYS + _KEYS - 1 - place)
-        for b in range(RANK_BITS)
-    ]
-    total = bits[0]
-    for bit in bits[1:]:
-        total = total + bit
-    return total
+    spread = [sum((r >> b & 1) << (b * _KEYS + _KEYS - 1 - place) for b in range(RANK_BITS)) for r in range(2**RANK_BITS)]
+    return F.get(F.lit(spread), rank.cast("int"))
 
 
 def interleaved(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -37,11 +31,13 @@ def interleaved(fact: DataFrame, num_partitions: int | None = None) -> DataFrame
     """
     month = Window.partitionBy("pickup_month")
     cells = fact.groupBy("pickup_month", *CODES).agg(F.count("*").alias("n"))
-    code = F.lit(0).cast("long")
-    for place, key in enumerate(CODES, 1):
+    total, ranks = F.sum("n").over(month), {}
+    for key in CODES:
         below = F.sum("n").over(month.orderBy(key)) - F.sum("n").over(Window.partitionBy("pickup_month", key)) / 2
-        code = code + _spread(F.floor(below * 2**RANK_BITS / F.sum("n").over(month)), place)
-    cells = cells.select(*(F.col(c).alias(f"_{c}") for c in ("pickup_month", *CODES)), code.alias("_code"))
+        ranks[f"_{key}"] = F.floor(below * 2**RANK_BITS / total)
+    ranked = cells.withColumns(ranks)
+    code = sum((_spread(F.col(f"_{key}"), place) for place, key in enumerate(CODES, 1)), F.lit(0))
+    cells = ranked.select(*(F.col(c).alias(f"_{c}") for c in ("pickup_month", *CODES)), code.alias("_code"))
     same = F.col("pickup_month") == F.col("_pickup_month")
     for key in CODES:
         same = same & F.col(key).eqNullSafe(F.col(f"_{key}"))
