@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fareway.operators.checks import compare_fact_rows
+from fareway.operators.checks import compare_fact_rows, months_apart
 from fareway.operators.demand import forecast_zone_demand, peak_cabs_by_hour
 from fareway.operators.fleets import fleet_trips
 from fareway.operators.sums import sections_from_sums
@@ -140,3 +140,28 @@ def test_missing_months_and_reconciliation(spark, folder):
     status = {r.month: r.status for r in wh.load_missing_months(folder.trips()).collect()}
     assert {s for m, s in status.items() if m[:4] == "2024"} == {"present"} and status["2025-01"] == "loaded"
     assert bag(wh.fact()) == bag(expected)
+
+
+def test_months_of_equal_size_are_told_apart(folder):
+    fact = folder.fact().where("pickup_month LIKE '2025-%'").select("*", F.monotonically_increasing_id().alias("id")).persist()
+    first = {r[0]: r[1] for r in fact.groupBy("pickup_month").agg(F.min("id")).collect()}
+    one = F.col("id").isin(first["2025-03"], first["2025-04"])
+    expected = fact.withColumns(
+        {"passenger_count": F.when(one, 2.0).otherwise(F.col("passenger_count")), "ratecode_id": F.when(~one, F.col("ratecode_id"))}
+    )
+    # Made-up faults: a changed total, and a value that moved to the next nullable column.
+    moved = F.col("id") == first["2025-04"]
+    stored = expected.withColumns(
+        {
+            "total_amount": F.when(F.col("id") == first["2025-03"], -1.0).otherwise(F.col("total_amount")),
+            "passenger_count": F.when(~moved, F.col("passenger_count")),
+            "ratecode_id": F.when(moved, 2.0).otherwise(F.col("ratecode_id")),
+        }
+    )
+    found = {r.month: (r.missing_rows, r.surplus_rows) for r in compare_fact_rows(expected, stored).collect()}
+    assert found == {month: (1, 1) if month in ("2025-03", "2025-04") else (0, 0) for month in first}
+    without_month = expected.withColumn("pickup_month", F.lit(None).cast("string"))
+    assert [tuple(r)[3:] for r in compare_fact_rows(without_month, without_month.limit(0)).collect()] == [(fact.count(), 0)]
+    assert compare_fact_rows(expected.limit(0), stored.limit(0)).collect() == []
+    sides = expected.selectExpr("*", "1 AS e", "0 AS s").union(stored.selectExpr("*", "0 AS e", "1 AS s"))
+    assert {r.month for r in months_apart(sides).where("differs").collect()} == {"2025-03", "2025-04"}
