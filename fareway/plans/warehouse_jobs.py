@@ -198,7 +198,9 @@ EXPORT_FACT_CSV_SQL = FACT_CTE + "SELECT * EXCLUDE (pickup_month) FROM fact"
 def stream_trip_files_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed yellow trip files as a stream into ``fact_trips``."""
     checkpoint = new_work_dir(spark, "stream")
-    return _stream_to_fact(Warehouse.scratch(spark, "stream"), folder, checkpoint, file_glob=f"{YELLOW}.parquet")
+    # A pattern matches the table as one file and as a folder of files; a plain path must be a folder.
+    landing = TripFolder(spark, folder).path(f"{{{YELLOW}}}")
+    return _stream_to_fact(Warehouse.scratch(spark, "stream"), landing, checkpoint)
 
 
 STREAM_TRIP_FILES_TO_FACT_SQL = FACT_CTE + "SELECT * FROM fact"

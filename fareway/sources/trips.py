@@ -69,14 +69,14 @@ def _prepare(df: DataFrame, file_path_fallback: bool) -> DataFrame:
     return cast_known_columns(df)
 
 
-def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_table(spark: SparkSession, *paths: str) -> DataFrame:
     """A trip table (one or more Parquet files of one layout) as stored.
 
     Column names are lower-cased and known columns cast to the standard types.
     Rows keep their ``source_file``; a table without one takes the path of the
     file each row was read from.
     """
-    return _prepare(spark.read.parquet(path), file_path_fallback=True)
+    return _prepare(spark.read.parquet(*paths), file_path_fallback=True)
 
 
 def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

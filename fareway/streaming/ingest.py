@@ -13,8 +13,9 @@ watermark: late rows are loaded whenever they pass the month rule.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareway.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
@@ -24,8 +25,16 @@ from fareway.sources.trips import read_trip_table, union_trip_layouts, with_sour
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-#: Files of one micro-batch, each read with its own schema.
-MAX_FILES = 24
+#: Files of one micro-batch.  Each batch writes the months it touches anew, so a few large ones cost least.
+MAX_FILES = 1000
+
+
+def _read_layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Trips of files whose layouts may differ, in one scan for each layout."""
+    layouts = defaultdict(list)
+    for path in paths:
+        layouts[spark.read.parquet(path).schema.json()].append(path)
+    return union_trip_layouts(with_source_month(read_trip_table(spark, *alike)) for alike in layouts.values())
 
 
 class FactLoader:
@@ -41,8 +50,7 @@ class FactLoader:
         self.close()  # a new batch starts only after the one before is recorded
         paths = [row.path for row in files.select("path").collect()]
         if paths:
-            raw = [with_source_month(read_trip_table(self.warehouse.spark, path)) for path in paths]
-            rows = fact_rows(clean_trips(union_trip_layouts(raw), rules=self.rules))
+            rows = fact_rows(clean_trips(_read_layouts(self.warehouse.spark, paths), rules=self.rules))
             if copy := self.warehouse.append_batch(rows, f"{self.stream}_{batch_id}"):
                 self.saved.append(copy)
 
@@ -61,7 +69,7 @@ def start_fact_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the ingest query.
+    """Start the ingest query on a folder, or on a pattern of files and folders.
 
     With ``available_now`` it processes every file present and stops (a
     scheduled incremental load); otherwise it keeps polling the landing

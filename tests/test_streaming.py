@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.cleaning import clean_trips
 from fareway.operators.model import fact_rows
+from fareway.plans import warehouse_jobs
 from fareway.plans.warehouse import Warehouse
 from fareway.sources.folder import TripFolder
 from fareway.sources.trips import union_trip_layouts
@@ -49,3 +50,10 @@ def test_repeated_batch_changes_nothing(spark, data_root):
     assert once == bag(f.fact()) + bag(f.fact().where("pickup_month = '2025-01'"))
     FactLoader(wh, "checkpoint")(files, 0)  # as after a stop before the batch was recorded
     assert bag(wh.fact()) == once
+
+
+def test_table_stored_as_a_folder_of_files(spark, data_root, scratch):
+    f = TripFolder(spark, f"{data_root}/sf0.001")
+    for table in ("yellow_trips", "yellow_trips_2022"):
+        f.stored(table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert bag(warehouse_jobs.stream_trip_files_to_fact(spark, scratch)) == bag(f.fact())
